@@ -21,7 +21,7 @@ from martwright.plans.kpis import customer_engagement, customer_value
 from martwright.plans.layers import DIM_CUSTOMERS, DIM_USER_ACTIVITY, FACT_SALES
 from martwright.settings import AS_OF
 from martwright.sources.change_logs import read_feed
-from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS
+from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS, SALES_FEEDS
 from martwright.sources.records import read_valid
 from martwright.storage.scratch import materialize
 
@@ -67,6 +67,31 @@ def customer_value_engagement(spark: SparkSession, data_dir: str, as_of: date =
     )
 
 
+def customer_value_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers whose sales the value mart understates, with their tier either way.
+
+    The mart sees only sales to a customer's current version, so a change of address resets their
+    spend. Here sales are followed by customer id, across all versions.
+    """
+    warehouse = temporary_star(spark, data_dir, SALES_FEEDS)
+    current = warehouse[DIM_CUSTOMERS].read().where("is_current")
+    keys = current.selectExpr("customer_id", "customer_key AS current_key")
+    sales = lookup(warehouse[FACT_SALES].read(), keys, "customer_id", "inner")
+    in_mart = F.col("customer_key") == F.col("current_key")
+    totals = sales.groupBy("customer_id").agg(
+        F.count_if(~in_mart).alias("hidden_lines"),
+        F.count_distinct(F.when(in_mart, F.col("order_id"))).alias("mart_orders"),
+        total_or_zero(F.when(in_mart, F.col("total_amount"))).alias("mart_spend"),
+        F.count_distinct("order_id").alias("lifetime_orders"),
+        total("total_amount").alias("lifetime_spend"),
+    )
+    tiers = {
+        f"{scope}_tier": customer_tier(F.col(f"{scope}_spend"), F.col(f"{scope}_orders"))
+        for scope in ("mart", "lifetime")
+    }
+    return totals.where("hidden_lines > 0").withColumns(tiers)
+
+
 def customer_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which customers moved up a tier, with spend counted as in the value mart."""
     orders = orders_with_line_counts(spark, data_dir).where("lines IS NOT NULL")

@@ -1,24 +1,14 @@
-"""Whether the feeds agree with each other, and the stored fact with the feeds."""
+"""Whether the feeds agree with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.audits.verdicts import row_verdicts, stands_at_end
 from martwright.functions.money import TOTAL, total, total_or_zero
-from martwright.jobs.star import temporary_star
 from martwright.operators.joins import union_all
 from martwright.operators.validation import valid_rows
-from martwright.plans.layers import FACT_SALES
-from martwright.plans.sales_fact import rebuilt_sales
 from martwright.sources.change_logs import read_feeds
-from martwright.sources.feeds import (
-    CUSTOMERS,
-    ORDER_ITEMS,
-    ORDERS,
-    PRODUCTS,
-    SALES_FEEDS,
-    USER_ACTIVITY,
-)
+from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from martwright.sources.records import read_valid, with_products
 
 # Each link by name: the feed whose records carry an id, and the feed that the id belongs to.
@@ -29,9 +19,6 @@ RELATIONS = {
     "activity_customer": (USER_ACTIVITY, CUSTOMERS),
 }
 
-# The fact columns that a rebuild can restate, in the order in which they are reported.
-DRIFTING = ("customer_id", "gross_amount", "order_date", "product_id", "quantity", "total_amount")
-
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that valid rows name but that are not valid: DELETED, REJECTED or NEVER_SENT."""
@@ -100,29 +87,3 @@ def purchase_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("COUNT_DIFFERS")
     )
     return days.withColumn("status", status)
-
-
-def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines on which the incrementally loaded fact and a full rebuild disagree."""
-    warehouse = temporary_star(spark, data_dir, SALES_FEEDS)
-    return fact_drift(warehouse[FACT_SALES].read(), rebuilt_sales(warehouse))
-
-
-def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Lines that are MISSING from the stored fact, ORPHANED in it, or STALE in named columns."""
-    old = stored.select("order_item_id", F.struct(*DRIFTING).alias("stored"))
-    new = rebuilt.select("order_item_id", F.struct(*DRIFTING).alias("rebuilt"))
-    differing = old.join(new, "order_item_id", "full").where("stored IS DISTINCT FROM rebuilt")
-    issue = (
-        F.when(F.isnull("stored"), "MISSING")
-        .when(F.isnull("rebuilt"), "ORPHANED")
-        .otherwise("STALE")
-    )
-    changed = [F.expr(f"IF(stored.{n} <=> rebuilt.{n}, NULL, '{n}')") for n in DRIFTING]
-    return differing.select(
-        "order_item_id",
-        issue.alias("issue"),
-        F.when(issue == "STALE", F.concat_ws(",", *changed)).alias("changed_columns"),
-        F.col("stored.gross_amount").alias("stored_gross"),
-        F.col("rebuilt.gross_amount").alias("rebuilt_gross"),
-    )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word starts after ASCII white space, or ASCII punctuation other than ', ` and =.
-WORD_START = r"(?<=[\s\p{Punct}&&[^'`=]])"
+# A word ends with ASCII white space, or with ASCII punctuation other than ', ` and =.
+WORD = r"(?s).*?(?:[\s\p{Punct}&&[^'`=]]|\z)"
 
 
 def non_blank(text: Column | str) -> Column:
@@ -23,4 +23,5 @@ def title_case(text: Column | str) -> Column:
     def capitalise(word: Column) -> Column:
         return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
 
-    return F.array_join(F.transform(F.split(F.lower(text), WORD_START), capitalise), "")
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.array_join(F.transform(words, capitalise), "")

@@ -25,7 +25,7 @@ from martwright.storage.warehouse import TableSpec, Warehouse
 DIMENSION_LOADS = {CUSTOMERS: load_customers, PRODUCTS: load_products, ORDERS: load_dates}
 
 
-def process_pending(warehouse: Warehouse, feeds: FeedRows, as_of: date) -> None:
+def process_pending(warehouse: Warehouse, feeds: FeedRows, as_of: date | None = None) -> None:
     """Carry all pending batches through every layer. With none pending, nothing is written."""
     load_star(warehouse, feeds)
     refresh_marts(warehouse, as_of)
@@ -56,6 +56,12 @@ def create_tables(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, [warehouse[table].create for table in ALL_TABLES])
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the 25 tables, as they stand now, available to `spark.sql` under their names."""
+    for table in ALL_TABLES:
+        warehouse[table].read().createOrReplaceTempView(table.name)
+
+
 def table_sizes(warehouse: Warehouse, tables: Iterable[TableSpec] = DERIVED_TABLES) -> DataFrame:
     """Each table's `layer`, `table_name` and `row_count`."""
 

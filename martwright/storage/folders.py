@@ -22,9 +22,14 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and the folders leading to it, unless it exists."""
-        self._files.createNewFile(self._child(name))
+    def record_number(self, number: int) -> None:
+        """Keep a number as the name of an empty file, which no failure can leave half written."""
+        self._files.createNewFile(self._child(f"{number:020d}"))
+
+    def highest_number(self) -> int:
+        """The highest number recorded in the folder, or 0."""
+        in_name_order = self._files.globStatus(self._child("[0-9]*"))
+        return int(in_name_order[-1].getPath().getName()) if in_name_order else 0
 
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends; return its location."""

@@ -19,15 +19,15 @@ def time_of(mark: int) -> datetime | None:
 
 
 class Bookmark:
-    """The time up to which a consumer has finished all batches, kept as names of empty files."""
+    """The time up to which a consumer has finished all batches."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
     def position(self) -> datetime | None:
         """The furthest time recorded; None if there is none."""
-        return time_of(max(map(int, self._folder.find("[0-9]*")), default=START))
+        return time_of(self._folder.highest_number())
 
     def advance(self, time: datetime) -> None:
         """Record that every batch up to and including `time` is finished."""
-        self._folder.touch(str(mark_of(time)))
+        self._folder.record_number(mark_of(time))

@@ -1,4 +1,4 @@
-"""Tables as Parquet folders that only ever gain subfolders.
+"""Tables as Parquet folders that grow by one subfolder per write.
 
 Every write goes to a new subfolder `<number>-<kind>-<mark>-<attempt>` and counts once Spark has put
 its `_SUCCESS` file there. The *mark* says how far into its source the table then is. Rows and
@@ -7,7 +7,9 @@ is skipped. A table has one writer at a time.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +27,9 @@ CREATE, APPEND, REPLACE, COMPACT = "create", "append", "replace", "compact"
 
 COMMITTED = "_SUCCESS"
 
+# What a keyed table stores with each changed row, besides the action that names its folder.
+LOG_TYPES = {"loaded_at": "timestamp_ntz", "is_update": "boolean", "version": "bigint"}
+
 
 @dataclass(frozen=True, order=True)
 class Segment:
@@ -41,12 +46,16 @@ class Table:
     """A table with a fixed schema that is appended to, or replaced whole."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.spark = spark
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._spark = spark
+        self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
         self._folder = Folder(spark, location)
         self._segments = self._find_segments("*")
-        self._written_here: list[Segment] = []
+        self._own_editions: list[Segment] = []
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return list(self._types)
 
     @property
     def mark(self) -> int:
@@ -60,67 +69,66 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan([segment.name for segment in self._live()], self.schema)
+        return self._scan([segment.name for segment in self._live()], self._types)
 
     def create(self) -> None:
         """Store the table's schema, with no rows, unless the table exists."""
         if not self._segments:
-            self._commit(self._scan([], self.schema).write, CREATE, START)
+            self._commit(self.read().write, CREATE, START)
 
     def append(self, rows: DataFrame, mark: int) -> None:
         """Add rows, unless the table has reached `mark` already."""
         if mark > self.mark:
-            self._commit(self._writer(rows, APPEND), APPEND, mark)
+            self._write(rows, APPEND, mark)
 
     def replace(self, rows: DataFrame, mark: int) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
-        self._commit(self._writer(rows, REPLACE), REPLACE, mark)
+        self._write(rows, REPLACE, mark)
+        self._own_editions.append(self._segments[-1])
 
     def compact(self) -> None:
-        """Rewrite a table of many segments as one, in files of even size."""
+        """Rewrite a table of several segments as one, in files of even size."""
         if len(self._live()) > 1:
-            self._commit(self._writer(self.read().hint("rebalance"), COMPACT), COMPACT, self.mark)
+            self._write(self.read().hint("rebalance"), COMPACT, self.mark)
 
     def superseded(self) -> list[str]:
         """The locations of segments that the table's rows no longer depend on."""
-        live = self._live()
-        old = [segment for segment in self._segments if live and segment < live[0]]
+        first_needed = min((segment.number for segment in self._live()), default=START)
+        old = [segment for segment in self._segments if segment.number < first_needed]
         return [f"{self._folder.location}/{segment.name}" for segment in old]
 
     def drop_old_editions(self, keep: int) -> None:
         """Remove the replacements that this very object wrote, but for the latest `keep`."""
-        editions = [segment for segment in self._written_here if segment.kind == REPLACE]
-        for edition in editions[:-keep]:
-            self._folder.remove(edition.name)
-            self._written_here.remove(edition)
+        while len(self._own_editions) > keep:
+            edition = self._own_editions.pop(0)
             self._segments.remove(edition)
+            self._folder.remove(edition.name)
 
     def _changed_rows(self, segment: Segment) -> bool:
         return segment.kind in (APPEND, REPLACE)
 
-    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
-        return rows.select(self.columns).to(StructType.fromDDL(self.schema)).write
+    def _last_number(self) -> int:
+        return self._segments[-1].number if self._segments else START
 
-    def _next_number(self) -> int:
-        return self._segments[-1].number + 1 if self._segments else 1
+    def _live(self) -> list[Segment]:
+        start = max((s.number for s in self._segments if s.kind != APPEND), default=START)
+        return [s for s in self._segments if s.number >= start and s.kind != CREATE]
+
+    def _write(self, rows: DataFrame, kind: str, mark: int) -> None:
+        self._commit(_typed(rows, self._types).write, kind, mark)
 
     def _commit(self, writer: DataFrameWriter, kind: str, mark: int) -> None:
-        name = f"{self._next_number():08d}-{kind}-{mark}-{uuid.uuid4().hex[:8]}"
+        name = f"{self._last_number() + 1:08d}-{kind}-{mark}-{uuid.uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.location}/{name}")
         [segment] = self._find_segments(name)
         self._segments.append(segment)
-        self._written_here.append(segment)
-
-    def _live(self) -> list[Segment]:
-        start = max((s.number for s in self._segments if s.kind != APPEND), default=START)
-        return [s for s in self._segments if s.number >= start and s.kind != CREATE]
 
     def _find_segments(self, pattern: str) -> list[Segment]:
-        contents: dict[str, set[str]] = {}
+        contents = defaultdict(set)
         for path in self._folder.find(f"{pattern}/{{{COMMITTED},change_action=*}}"):
             name, entry = path.split("/")
-            contents.setdefault(name, set()).add(entry.removeprefix("change_action="))
+            contents[name].add(entry.removeprefix("change_action="))
         segments = []
         for name, entries in contents.items():
             if COMMITTED in entries:
@@ -129,14 +137,14 @@ class Table:
                 segments.append(Segment(int(number), kind, int(mark), name, actions))
         return sorted(segments)
 
-    def _scan(self, subfolders: list[str], schema: str) -> DataFrame:
+    def _scan(self, subfolders: list[str], types: dict[str, str]) -> DataFrame:
         if not subfolders:
             # A frame that the optimizer knows to be empty, so it drops joins and unions with it.
-            fields = StructType.fromDDL(schema).fields
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+            return self._spark.sql(f"SELECT {nulls} LIMIT 0")
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         locations = [f"{self._folder.location}/{name}" for name in subfolders]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self._spark.read.schema(schema).parquet(*locations)
 
 
 class KeyedTable(Table):
@@ -149,15 +157,17 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
         super().__init__(spark, location, schema)
         self.key = list(key)
-        self._log_schema = f"{schema}, loaded_at timestamp_ntz, is_update boolean, version bigint"
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows; with `matching`, those equal to one of its rows in its columns."""
-        inserts, deletes = (self._entries(self._live(), action) for action in (INSERT, DELETE))
-        if matching is not None:
-            inserts = inserts.join(matching, matching.columns, "left_semi")
-            deletes = deletes.join(matching, matching.columns, "left_semi")
-        return surviving_rows(inserts, deletes, self.key).select(self.columns)
+
+        def entries(action: str) -> DataFrame:
+            rows = self._entries(self._live(), action)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if not self._holds(INSERT):
+            return self._scan([], self._types)
+        return surviving_rows(entries(INSERT), entries(DELETE), self.key).select(self.columns)
 
     def history(self) -> DataFrame:
         """Every row held since the table was last written whole, with the period it stood for."""
@@ -167,17 +177,16 @@ class KeyedTable(Table):
 
     def log(self) -> DataFrame:
         """The changes that add up to the table. Rows written whole are inserts without a time."""
-        return self._entries(self._live(), INSERT).unionByName(self._entries(self._live(), DELETE))
+        return self._changes_in(self._live())
 
     def changes(self, since_version: int = START) -> DataFrame:
         """The changes made after a version, each with the `version` that it is part of."""
-        later = [s for s in self._segments if s.number > since_version]
+        later = [segment for segment in self._segments if segment.number > since_version]
         if any(segment.kind == REPLACE for segment in later):
             raise LookupError(f"{self._folder.location} was replaced since {since_version}")
-        if len(later) < self._next_number() - 1 - since_version:
+        if len(later) < self._last_number() - since_version:
             raise LookupError(f"{self._folder.location} has lost segments since {since_version}")
-        appended = [segment for segment in later if segment.kind == APPEND]
-        return self._entries(appended, INSERT).unionByName(self._entries(appended, DELETE))
+        return self._changes_in([segment for segment in later if segment.kind == APPEND])
 
     def merge(self, upserts: DataFrame, mark: int | None, set_once: Sequence[str] = ()) -> None:
         """Insert, overwrite and delete rows as the upserts say."""
@@ -198,25 +207,32 @@ class KeyedTable(Table):
         """
         if mark is not None and mark <= self.mark:
             return
-        new_mark = self.mark if mark is None else mark
-        if not any(segment.actions for segment in self._live()):
-            self._commit(self._writer(work_out(self.read(), incoming), APPEND), APPEND, new_mark)
-            return
-        with cached(incoming):
+        with cached(incoming) if self._holds(INSERT) else nullcontext():
             stored = self.read(matching=incoming.select(*(match_on or self.key)))
-            self._commit(self._writer(work_out(stored, incoming), APPEND), APPEND, new_mark)
+            self._write(work_out(stored, incoming), APPEND, mark or self.mark)
 
     def _changed_rows(self, segment: Segment) -> bool:
         return segment.kind == REPLACE or (segment.kind == APPEND and bool(segment.actions))
 
-    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+    def _holds(self, action: str) -> bool:
+        return any(action in segment.actions for segment in self._live())
+
+    def _write(self, rows: DataFrame, kind: str, mark: int) -> None:
+        constants = {"version": self._last_number() + 1}
         if kind != APPEND:
-            whole = {"change_action": INSERT, "is_update": False, "loaded_at": None}
-            rows = rows.withColumns({name: F.lit(value) for name, value in whole.items()})
-        schema = StructType.fromDDL(f"{self._log_schema}, change_action string")
-        logged = rows.withColumn("version", F.lit(self._next_number()))
-        return logged.select(schema.names).to(schema).write.partitionBy("change_action")
+            constants |= {"change_action": INSERT, "is_update": False, "loaded_at": None}
+        logged = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
+        typed = _typed(logged, self._types | LOG_TYPES | {"change_action": "string"})
+        self._commit(typed.write.partitionBy("change_action"), kind, mark)
+
+    def _changes_in(self, segments: list[Segment]) -> DataFrame:
+        return self._entries(segments, INSERT).unionByName(self._entries(segments, DELETE))
 
     def _entries(self, segments: list[Segment], action: str) -> DataFrame:
         subfolders = [f"{s.name}/change_action={action}" for s in segments if action in s.actions]
-        return self._scan(subfolders, self._log_schema).withColumn("change_action", F.lit(action))
+        entries = self._scan(subfolders, self._types | LOG_TYPES)
+        return entries.withColumn("change_action", F.lit(action))
+
+
+def _typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])

@@ -32,7 +32,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self._resets = Folder(spark, f"{location}/resets")
-        self._generation = max(map(int, self._resets.find("[0-9]*")), default=0)
+        self._generation = self._resets.highest_number()
         self._tables: dict[TableSpec, Table] = {}
         self._lock = Lock()
 
@@ -64,7 +64,7 @@ class Warehouse:
         Nothing is removed: the old generation's folder stays until its owner deletes it.
         """
         with self._lock:
-            self._resets.touch(str(self._generation + 1))
+            self._resets.record_number(self._generation + 1)
             self._generation += 1
             self._tables.clear()
 
