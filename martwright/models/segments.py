@@ -18,22 +18,30 @@ MEASURES = {"recency_days": -1, "frequency": 1, "monetary": 1}
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each buyer's k-means segment, numbered from 0 for the least valuable upwards."""
+    """Each buyer's k-means segment, numbered from 0 for the least valuable upwards.
+
+    A buyer's point is log(1 + measure) for each measure, scaled to mean 0 and variance 1.
+    """
     buyers = materialize(buyer_measures(spark, data_dir, as_of))
-    if buyers.isEmpty():
+    axes = _standardised_logs(buyers)
+    if not axes:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = buyers.withColumn("features", array_to_vector(F.array(_standardised_logs(buyers))))
+    points = buyers.withColumn("features", array_to_vector(F.array(*axes.values())))
     # One seeding step per segment finds them all, even when most buyers share a point.
     model = KMeans(k=SEGMENTS, initSteps=SEGMENTS, maxIter=100, tol=5e-3, seed=0).fit(points)
-    worth = [center @ list(MEASURES.values()) for center in model.clusterCenters()]
+    worth = [center @ [MEASURES[measure] for measure in axes] for center in model.clusterCenters()]
     by_worth = F.lit(sorted(range(len(worth)), key=worth.__getitem__))
     segment = F.array_position(by_worth, F.col("prediction")) - 1
     return model.transform(points).select(*buyers.columns, segment.cast("int").alias("segment"))
 
 
-def _standardised_logs(buyers: DataFrame) -> list[Column]:
-    """log(1 + measure) for each measure, scaled to mean 0 and variance 1; 0 if it is constant."""
-    logs = [F.log1p(measure) for measure in MEASURES]
-    moments = buyers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    return [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
+def _standardised_logs(buyers: DataFrame) -> dict[str, Column]:
+    """The scaled logarithm of each measure in which buyers differ at all."""
+    logs = {measure: F.log1p(measure) for measure in MEASURES}
+    moments = [F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs.values()]
+    return {
+        measure: (logs[measure] - mean) / spread
+        for measure, (mean, spread, varies) in zip(logs, buyers.agg(*moments).first())
+        if varies
+    }

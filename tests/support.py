@@ -3,15 +3,20 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.definitions import definition
 from martwright.sources.feeds import FEEDS
+from martwright.storage.tables import Table
+from martwright.storage.warehouse import Warehouse
 
 # Columns whose values are the library's own choice, so that SQL cannot state them.
 SURROGATE_KEYS = {"customer_key", "product_key", "activity_key"}
@@ -83,3 +88,22 @@ def settings(spark: SparkSession, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def fails_after_writing(table: Table):
+    """Expect a stream to die just after it has written the table, before Spark records that."""
+    commit = table._commit
+
+    def commit_and_fail(*arguments):
+        commit(*arguments)
+        raise OSError("power cut")
+
+    with patch.object(table, "_commit", commit_and_fail):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            yield
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same storage as a new process would find it."""
+    return Warehouse(warehouse.spark, warehouse.location)
