@@ -114,7 +114,7 @@ def customer_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each buyer's recency, frequency and spend, scored 1 to 5 by the share of buyers doing worse."""
+    """Each buyer's recency, frequency and spend, scored 1 to 5 by the share who do worse."""
     buyers = materialize(buyer_measures(spark, data_dir, as_of))
     merits = [F.expr(merit).cast(TOTAL).alias(score) for score, merit in RFM_MERITS.items()]
     entries = buyers.unpivot(buyers.columns, merits, "score", "merit")
@@ -128,7 +128,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def buyer_measures(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """`recency_days`, `frequency` and `monetary` of the valid customers who ordered before `as_of`."""
+    """`recency_days`, `frequency` and `monetary` of valid customers, from orders before `as_of`."""
     customers, orders = (read_valid(spark, data_dir, feed) for feed in (CUSTOMERS, ORDERS))
     past_orders = orders.where(F.col("order_date") < as_of)
     measures = past_orders.groupBy("customer_id").agg(
@@ -140,7 +140,7 @@ def buyer_measures(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each signup month and each month after it, how many of its customers buy, and how much."""
+    """Per signup month and month since, how many of its customers buy, and how much."""
     customers, orders = (read_valid(spark, data_dir, feed) for feed in (CUSTOMERS, ORDERS))
     members = customers.select("customer_id", month_start("signup_date").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))

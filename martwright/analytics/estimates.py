@@ -7,7 +7,7 @@ from martwright.functions.dates import month_label
 from martwright.functions.text import non_blank
 from martwright.operators.joins import union_all
 from martwright.sources.change_logs import read_feed
-from martwright.sources.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY, Feed
+from martwright.sources.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from martwright.sources.records import read_sales, read_valid
 from martwright.storage.scratch import materialize
 
@@ -30,6 +30,9 @@ HOT_COUNTERS = 10_000
 HOT_SHARE = 0.00375
 MOST_HOT_VALUES = 400
 
+# The sketches of all input splits are merged in this many groups first, and not by one task.
+SKETCH_SHARDS = 512
+
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and buyers by month, year or all time, and by category or all together.
@@ -95,21 +98,28 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and products that dominate the raw feeds: shared accounts and default articles."""
-
-    def hot_values(feed: Feed, field: str) -> DataFrame:
-        values = read_feed(spark, data_dir, feed).select(non_blank(field).alias("value")).dropna()
-        source = F.lit(f"{feed.name}.{field}").alias("source")
-        return dominant_values(values).select(source, "*")
-
-    return union_all(*[hot_values(feed, field) for feed, field in WATCHED_FIELDS.items()])
+    sources = [
+        read_feed(spark, data_dir, feed).select(
+            F.lit(f"{feed.name}.{field}").alias("source"), non_blank(field).alias("value")
+        )
+        for feed, field in WATCHED_FIELDS.items()
+    ]
+    return dominant_values(union_all(*sources).dropna())
 
 
 def dominant_values(values: DataFrame) -> DataFrame:
-    """The frequent entries of the column `value`, from one pass that shuffles only sketches."""
-    summary = values.selectExpr(
-        f"approx_top_k(value, {MOST_HOT_VALUES}, {HOT_COUNTERS}) AS top", "count(*) AS source_rows"
+    """Each `source`'s frequent entries of `value`, from one pass that shuffles only sketches."""
+    sharded = values.withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS)
+    sketches = sharded.groupBy("source", "shard").agg(
+        F.expr(f"approx_top_k_accumulate(value, {HOT_COUNTERS}) AS sketch"),
+        F.count("*").alias("rows"),
+    )
+    combined = sketches.groupBy("source").agg(
+        F.expr(f"approx_top_k_combine(sketch, {HOT_COUNTERS}) AS sketch"),
+        F.sum("rows").alias("source_rows"),
     )
-    counts = summary.selectExpr("inline(top) AS (hot_id, approx_rows)", "source_rows")
+    commonest = f"inline(approx_top_k_estimate(sketch, {MOST_HOT_VALUES})) AS (hot_id, approx_rows)"
+    counts = combined.selectExpr("source", commonest, "source_rows")
     return counts.where(F.col("approx_rows") >= F.col("source_rows") * HOT_SHARE)
 
 

@@ -66,7 +66,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that a product has had, which its dimension overwrites, with the units sold at it.
+    """Every price a product has had, which its dimension overwrites, with the units sold at it.
 
     A product's first price also takes the orders dated before it was loaded.
     """

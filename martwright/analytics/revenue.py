@@ -112,7 +112,8 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     and customers to cities, and each distinct count is a plain sum from there on.
     """
     customers, products, orders, lines = (read_valid(spark, data_dir, f) for f in SALES_FEEDS)
-    sold = with_products(lines, products).selectExpr("*", "quantity AS units", "0 AS grouping_level")
+    priced = with_products(lines, products)
+    sold = priced.selectExpr("*", "quantity AS units", "0 AS grouping_level")
     measures = ["units", "gross"]
     by_order = _with_subtotals(sold, ["order_id"], "category", measures)
 

@@ -5,4 +5,4 @@ FROM valid_lines
 JOIN (SELECT *, year(order_date)::INT AS year FROM valid_orders) o USING (order_id)
 LEFT JOIN valid_products USING (product_id)
 LEFT JOIN valid_customers c ON c.customer_id = o.customer_id
-GROUP BY CUBE (year, category, city)
+GROUP BY CUBE (year, category, city) HAVING count(*) > 0

@@ -94,7 +94,7 @@ def fact_sales_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 
 
 def raw_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contents of the keyless raw orders table, rebuilt from its log: rows with their copies."""
+    """The keyless raw orders table, rebuilt from its log: each row with its number of copies."""
     log = read_feed(spark, data_dir, ORDERS)
     entries = log.select("change_seq", *ORDERS.columns, "change_action").distinct()
     contents = entries.groupBy(ORDERS.columns).agg(F.sum(change_sign()).alias("copies"))

@@ -68,7 +68,7 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rebuilt from today's valid tables, with dropped lines back and stale ones restated."""
+    """The fact rebuilt from the valid tables, with dropped lines back and stale ones restated."""
     warehouse = Warehouse.temporary(spark)
     load_dimensions(warehouse, read_feeds(spark, data_dir, SALES_FEEDS))
     rebuild_sales(warehouse)

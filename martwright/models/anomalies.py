@@ -40,7 +40,7 @@ def unusual_activity_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     is_valid = F.isnotnull("name").alias("is_valid_customer")
     measured = materialize(accounts.select("customer_id", is_valid, *SIGNALS))
 
-    quantiles = [F.percentile_approx(F.nullifzero(name), [0.5, 0.9]).alias(name) for name in SIGNALS]
+    quantiles = [F.percentile_approx(F.nullifzero(s), [0.5, 0.9]).alias(s) for s in SIGNALS]
     compared = measured.withColumn("typical", measured.agg(F.struct(quantiles)).scalar())
     worst = F.greatest(*[F.struct(_excess(name), F.lit(name).alias("signal")) for name in SIGNALS])
     return compared.withColumn("worst", worst).select(

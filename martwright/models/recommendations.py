@@ -33,7 +33,8 @@ MIN_SIGHTINGS = 2
 MIN_CONFIDENCE = 0.01
 EVIDENCE_PADDING = 10
 
-# Rules are averaged over a customer's products, padded alike, and weigh this much beside popularity.
+# Rules are averaged over a customer's products, whose number is padded in the same way. The average
+# weighs this many times as much as popularity.
 HISTORY_PADDING = 4
 RULE_WEIGHT = 2
 
@@ -52,7 +53,8 @@ def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
 
     # From here on a product goes by its place in the chart of best sellers.
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = materialize(running_totals(buyers, [F.desc("buyers"), "product_id"], {"place": F.lit(1)}))
+    most_bought_first = [F.desc("buyers"), "product_id"]
+    chart = materialize(running_totals(buyers, most_bought_first, {"place": F.lit(1)}))
     sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("owns"))
     owned = materialize(lookup(lookup(purchases, chart, "product_id"), sizes, "customer_id"))
 

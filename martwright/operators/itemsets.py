@@ -1,6 +1,7 @@
 """Exact frequent sets of items, for baskets of any size.
 
-Pairing everything in a basket would be quadratic in a bulk order. Three things avoid that:
+The input, `contents`, has one row for each `basket` and `item` in it. Pairing everything in a
+basket would be quadratic in a bulk order. Three things avoid that:
 
 - Items in too few baskets are dropped first.
 - Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): two items that share `t` baskets still
@@ -20,12 +21,6 @@ from martwright.storage.scratch import materialize
 SMALL_BASKET = 32
 
 
-def frequent_items(contents: DataFrame, min_support: int) -> DataFrame:
-    """Each `item` with its `support`, if in enough baskets. `contents`: distinct basket and item."""
-    supports = contents.groupBy("item").agg(F.count("*").alias("support"))
-    return supports.where(F.col("support") >= min_support)
-
-
 def frequent_pairs(contents: DataFrame, min_support: int) -> DataFrame:
     """Pairs in enough `baskets`: `item_1` and `item_2`, with `support_1` and `support_2`."""
     occurrences = _pair_occurrences(contents, min_support)
@@ -54,9 +49,9 @@ def _frequent(occurrences: DataFrame, columns: list[str], min_support: int) -> D
 
 def _pair_occurrences(contents: DataFrame, min_support: int) -> DataFrame:
     """One row per basket of every pair that may be frequent."""
-    entries = lookup(contents, frequent_items(contents, min_support), "item", "inner")
+    entries = lookup(contents, _frequent(contents, ["item"], min_support), "item", "inner")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    named = entries.withColumnsRenamed({"item": "item_1", "support": "support_1"})
+    named = entries.withColumnsRenamed({"item": "item_1", "baskets": "support_1"})
     sized = materialize(lookup(named, sizes, "basket", "inner"))
 
     is_large = F.col("size") > SMALL_BASKET
@@ -75,12 +70,14 @@ def _pairs_in_slices(entries: DataFrame) -> DataFrame:
     slices = F.ceil(F.col("size") / SMALL_BASKET)
     everywhere = entries.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     sliced = entries.withColumn("slice", F.pmod(F.xxhash64("item_1"), slices))
-    return _extend(everywhere, sliced, 1, ["basket", "slice"])
+    # The planner does not see how far the slices multiply the rows, and might broadcast them.
+    return _extend(everywhere, sliced.hint("merge"), 1, ["basket", "slice"])
 
 
 def _in_skipped(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataFrame:
     """The occurrences of pairs in baskets that one of their items skipped."""
-    ends = pairs.distinct().selectExpr("*", "stack(2, item_1, item_2, item_2, item_1) AS (one, other)")
+    both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (one, other)"
+    ends = pairs.distinct().selectExpr("*", both_ways)
     possible = lookup(ends, skipped.toDF("one", "basket"), "one", "inner")
     members = large.selectExpr("basket", "item_1 AS other")
     found = lookup(possible, members, ["basket", "other"], "left_semi")

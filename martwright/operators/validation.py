@@ -16,7 +16,9 @@ PARSED_IN_QUARANTINE = ("signup_date",)
 def classify(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add each field's parsed value, and `record_status`: VALID or the first failed rule."""
     parsed = {f"parsed_{field.name}": field.parse(F.col(field.name)) for field in feed.fields}
-    failures = [F.when(rule.fails(F.col(f"parsed_{rule.field}")), rule.reason) for rule in feed.rules]
+    failures = [
+        F.when(rule.fails(F.col(f"parsed_{rule.field}")), rule.reason) for rule in feed.rules
+    ]
     # Behind a generator, a filter on the status cannot be pushed below the parsing and repeat it.
     status = F.explode(F.array(F.coalesce(*failures, F.lit(VALID))))
     return rows.withColumns(parsed).withColumn("record_status", status)

@@ -28,4 +28,5 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_products(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Add each line's product, and `gross`: its quantity times that product's price."""
-    return lookup(lines, products, "product_id", how).withColumn("gross", F.expr("quantity * price"))
+    priced = lookup(lines, products, "product_id", how)
+    return priced.withColumn("gross", F.expr("quantity * price"))

@@ -11,12 +11,12 @@ from martwright.functions.grades import ENGAGEMENT_LIMITS, engagement_status
 from martwright.operators.changes import is_removal, merge_changes
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.validation import accepted
-from martwright.sources.change_logs import stream_feeds, unstack
-from martwright.sources.feeds import USER_ACTIVITY
+from martwright.sources.feeds import USER_ACTIVITY, FeedRows
 from martwright.storage.progress import mark_of
+from martwright.storage.scratch import materialize
 from martwright.storage.tables import KeyedTable
 from martwright.storage.warehouse import TableSpec, Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 ENGAGEMENT = TableSpec(
     "live",
@@ -39,12 +39,11 @@ def start_engagement_status(
     """Keep each customer's status up to date, and append an event whenever it changes."""
     customers, events = warehouse[ENGAGEMENT], warehouse[STATUS_EVENTS]
 
-    def apply(rows: DataFrame, through: datetime) -> None:
-        _update_statuses(customers, unstack(rows, USER_ACTIVITY), through)
+    def apply(feeds: FeedRows, through: datetime) -> None:
+        _update_statuses(customers, feeds[USER_ACTIVITY], through)
         events.append(_status_events(customers.changes(events.mark)), customers.version)
 
-    source = stream_feeds(warehouse.spark, data_dir, [USER_ACTIVITY])
-    return start_stream(warehouse, "engagement_status", source, apply, every)
+    return start_feed_stream(warehouse, "engagement", data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_engagement_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +53,23 @@ def stream_engagement_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _update_statuses(customers: KeyedTable, rows: DataFrame, through: datetime) -> None:
     """Review the customers who were active in these batches, or whose status has run out."""
-    first_batch = rows.agg(F.min("loaded_at")).first()[0]
+    next_batches = materialize(_next_batches(rows))
+    first_batch = next_batches.agg(F.min("due_at")).first()[0]
 
     def recalled(stored: DataFrame) -> DataFrame:
         return stored.drop("engagement_status").withColumn("loaded_at", moment(first_batch))
 
     def review(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        reviews = _reviews(union_all(sightings, recalled(stored)), _next_batches(rows))
+        reviews = _reviews(union_all(sightings, recalled(stored)), next_batches)
         upserts = reviews.withColumns(
             {"engagement_status": _status_at(F.col("loaded_at")), "is_delete": F.lit(False)}
         )
         return merge_changes(stored, upserts, customers.key)
 
     active = accepted(rows.where(~is_removal()), USER_ACTIVITY)
-    seen = active.selectExpr("customer_id", "loaded_at", "activity_time AS last_activity_time")
+    seen = active.groupBy("customer_id", "loaded_at").agg(
+        F.max("activity_time").alias("last_activity_time")
+    )
     lapsed = customers.read().where(_status_at(moment(through)) != F.col("engagement_status"))
     customers.update(union_all(seen, recalled(lapsed)), review, mark_of(through))
 

@@ -15,11 +15,10 @@ from martwright.functions.dates import hour_start
 from martwright.operators.changes import change_sign, diff_states
 from martwright.plans.layers import valid_table
 from martwright.plans.validation import validate_feed
-from martwright.sources.change_logs import stream_feeds, unstack
-from martwright.sources.feeds import USER_ACTIVITY
+from martwright.sources.feeds import USER_ACTIVITY, FeedRows
 from martwright.storage.tables import KeyedTable
 from martwright.storage.warehouse import TableSpec, Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 CUSTOMER_HOURS = TableSpec(
     "live",
@@ -43,8 +42,8 @@ def start_hourly_activity(
     valid = warehouse[valid_table(USER_ACTIVITY)]
     by_customer, by_hour = warehouse[CUSTOMER_HOURS], warehouse[HOURLY_ACTIVITY]
 
-    def apply(rows: DataFrame, through: datetime) -> None:
-        validate_feed(warehouse, unstack(rows, USER_ACTIVITY), USER_ACTIVITY)
+    def apply(feeds: FeedRows, through: datetime) -> None:
+        validate_feed(warehouse, feeds[USER_ACTIVITY], USER_ACTIVITY)
 
         events = valid.changes(by_customer.mark)
         hours = events.withColumn("hour_start", hour_start("activity_time"))
@@ -53,8 +52,7 @@ def start_hourly_activity(
         weights = {"activities": F.col("activities"), "customers": F.lit(1)}
         _add_up(by_hour, by_customer.changes(by_hour.mark), weights, by_customer.version, through)
 
-    source = stream_feeds(warehouse.spark, data_dir, [USER_ACTIVITY])
-    return start_stream(warehouse, "hourly_activity", source, apply, every)
+    return start_feed_stream(warehouse, "hourly_activity", data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import MONEY
 from martwright.operators.changes import diff_states, insert_unseen, is_removal
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.validation import accepted
-from martwright.sources.change_logs import FEED_ORDER, stream_feeds, unstack
-from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed
+from martwright.sources.change_logs import FEED_ORDER
+from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed, FeedRows
 from martwright.storage.progress import mark_of
 from martwright.storage.warehouse import TableSpec, Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 FIRST_ORDERS = TableSpec(
     "live",
@@ -45,30 +45,34 @@ def start_line_matching(
     """Match new and waiting lines with the orders seen so far."""
     orders, matches = warehouse[FIRST_ORDERS], warehouse[LINE_MATCHES]
 
-    def apply(rows: DataFrame, through: datetime) -> None:
-        add_unseen = partial(insert_unseen, key=orders.key)
-        orders.update(_first_sent(rows, ORDERS, "order_loaded_at"), add_unseen, mark_of(through))
+    def apply(feeds: FeedRows, through: datetime) -> None:
+        sent_orders = _first_sent(feeds[ORDERS], ORDERS, "order_loaded_at")
+        orders.update(sent_orders, partial(insert_unseen, key=orders.key), mark_of(through))
 
-        def match(known: DataFrame, lines: DataFrame) -> DataFrame:
-            waiting = matches.read().where("matched_at IS NULL")
-            new = lines.join(known, matches.key, "left_anti")
-            unmatched = new.select(LINE_COLUMNS).unionByName(waiting.select(LINE_COLUMNS))
-            return diff_states(waiting, _with_order(unmatched, orders.read()), matches.key, through)
+        def match(stored: DataFrame, lines: DataFrame) -> DataFrame:
+            new = lines.join(stored, matches.key, "left_anti")
+            waiting = lines.where("is_waiting")
+            # After the first load, the lines at hand name only a small part of the stored orders.
+            named = lines.select("order_id").distinct() if matches.version else None
+            tried = _with_order(union_all(new, waiting), orders.read(matching=named))
+            return diff_states(waiting.select(matches.columns), tried, matches.key, through)
 
-        matches.update(_first_sent(rows, ORDER_ITEMS, "line_loaded_at"), match, mark_of(through))
+        sent_lines = _first_sent(feeds[ORDER_ITEMS], ORDER_ITEMS, "line_loaded_at")
+        unmatched = matches.read().where("matched_at IS NULL").withColumn("is_waiting", F.lit(True))
+        matches.update(union_all(sent_lines, unmatched), match, mark_of(through))
 
-    source = stream_feeds(warehouse.spark, data_dir, [ORDERS, ORDER_ITEMS])
-    return start_stream(warehouse, "line_matching", source, apply, every)
+    sources = [ORDERS, ORDER_ITEMS]
+    return start_feed_stream(warehouse, "line_matching", data_dir, apply, every, sources)
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line as first sent, with its order as first sent, when they met and whether it waited."""
+    """Each line with its order, both as first sent; when they met and whether the line waited."""
     return drained(spark, start_line_matching, data_dir)[LINE_MATCHES].read()
 
 
-def _first_sent(stacked: DataFrame, feed: Feed, arrival: str) -> DataFrame:
+def _first_sent(rows: DataFrame, feed: Feed, arrival: str) -> DataFrame:
     """Each id's first accepted row that is no delete, with its batch time also named `arrival`."""
-    sent = accepted(unstack(stacked, feed).where(~is_removal()), feed)
+    sent = accepted(rows.where(~is_removal()), feed)
     first = F.min(F.struct(*FEED_ORDER, *feed.attributes))
     records = sent.groupBy(feed.key).agg(first.alias("first"))
     return records.selectExpr(feed.key, "first.*", f"first.loaded_at AS {arrival}")
@@ -77,4 +81,5 @@ def _first_sent(stacked: DataFrame, feed: Feed, arrival: str) -> DataFrame:
 def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     waited = F.col("order_loaded_at") > F.col("line_loaded_at")
     met_at = F.when(F.isnotnull(waited), F.greatest("order_loaded_at", "line_loaded_at"))
-    return lookup(lines, orders, "order_id").withColumns({"matched_at": met_at, "waited": waited})
+    found = lookup(lines.select(LINE_COLUMNS), orders, "order_id")
+    return found.withColumns({"matched_at": met_at, "waited": waited})

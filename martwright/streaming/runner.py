@@ -1,6 +1,7 @@
 """Exactly-once micro-batches on top of `foreachBatch`, which by itself is at-least-once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import TICK, moment
-from martwright.sources.change_logs import latest_batch
+from martwright.sources.change_logs import latest_batch, stream_feeds, unstack
+from martwright.sources.feeds import FEEDS, Feed, FeedRows
 from martwright.storage.scratch import cached
 from martwright.storage.warehouse import Warehouse
 
@@ -22,32 +24,49 @@ def start_stream(
     source: DataFrame,
     apply: Callable[[DataFrame, datetime], None],
     every: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Call `apply(rows, through)` for the new rows of each trigger, which may span many batches.
 
     `through` is the time of their last batch. It grows from call to call, and is recorded before
     the call so that a replay gets the same one: a table written with it as its mark takes each
     micro-batch once. Rows of a batch that is already finished are not dropped, but become a batch
-    of their own, one tick after the last. `prepare` is applied before the rows are cached.
+    of their own, one tick after the last.
     """
 
-    def on_micro_batch(arrived: DataFrame, epoch: int) -> None:
+    def on_micro_batch(rows: DataFrame, epoch: int) -> None:
         finished = warehouse.bookmark(f"{name}/{epoch - 1}").position() or datetime.min
-        earliest, bookmark = finished + TICK, warehouse.bookmark(f"{name}/{epoch}")
-        with cached(prepare(arrived)) as rows:
-            latest = latest_batch(rows)
-            through = bookmark.position() or (max(latest, earliest) if latest else finished)
-            bookmark.advance(through)
-            if latest:
-                clamped = F.least(F.greatest("loaded_at", moment(earliest)), moment(through))
-                apply(rows.withColumn("loaded_at", clamped), through)
+        earliest, latest = finished + TICK, latest_batch(rows)
+        bookmark = warehouse.bookmark(f"{name}/{epoch}")
+        through = bookmark.position() or (max(latest, earliest) if latest else finished)
+        bookmark.advance(through)
+        if latest:
+            clamped = F.least(F.greatest("loaded_at", moment(earliest)), moment(through))
+            apply(rows.withColumn("loaded_at", clamped), through)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.foreachBatch(on_micro_batch).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.checkpoint_location(name)).start()
 
 
+def start_feed_stream(
+    warehouse: Warehouse,
+    name: str,
+    data_dir: str,
+    apply: Callable[[FeedRows, datetime], None],
+    every: str | None,
+    feeds: Sequence[Feed] = FEEDS,
+) -> StreamingQuery:
+    """`start_stream` over the change logs in a folder, with the new rows handed over by feed."""
+
+    def apply_by_feed(rows: DataFrame, through: datetime) -> None:
+        # No filter reaches the files of a micro-batch, so each feed's readers would scan all feeds.
+        with cached(rows) if len(feeds) > 1 else nullcontext():
+            apply({feed: unstack(rows, feed) for feed in feeds}, through)
+
+    source = stream_feeds(warehouse.spark, data_dir, feeds)
+    return start_stream(warehouse, name, source, apply_by_feed, every)
+
+
 def drained(spark: SparkSession, start: Callable[..., StreamingQuery], source: str) -> Warehouse:
     """A temporary warehouse into which a stream has carried everything in the folder `source`."""
     warehouse = Warehouse.temporary(spark)

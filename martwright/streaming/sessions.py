@@ -1,6 +1,6 @@
 """Grouping each customer's activity into visits that end after thirty idle minutes."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import moment
 from martwright.operators.changes import change_type, diff_states, insert_unseen
 from martwright.operators.validation import accepted
-from martwright.sources.change_logs import stream_feeds, unstack
-from martwright.sources.feeds import USER_ACTIVITY
+from martwright.sources.feeds import USER_ACTIVITY, FeedRows
 from martwright.storage.progress import mark_of
 from martwright.storage.warehouse import TableSpec, Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 IDLE_MINUTES = 30
 
@@ -37,8 +36,8 @@ def start_sessions(
     """Fold events not seen before into their customers' stored sessions."""
     seen, sessions = warehouse[SEEN_EVENTS], warehouse[SESSIONS]
 
-    def apply(rows: DataFrame, through: datetime) -> None:
-        inserts = unstack(rows, USER_ACTIVITY).where(change_type() == "INSERT")
+    def apply(feeds: FeedRows, through: datetime) -> None:
+        inserts = feeds[USER_ACTIVITY].where(change_type() == "INSERT")
         events = accepted(inserts, USER_ACTIVITY).select(seen.key).distinct()
         stamped = events.withColumn("loaded_at", moment(through))
         seen.update(stamped, partial(insert_unseen, key=seen.key), mark_of(through))
@@ -50,8 +49,7 @@ def start_sessions(
         spells = spells_of(seen.changes(sessions.mark))
         sessions.update(spells, extend, seen.version, match_on=["customer_id"])
 
-    source = stream_feeds(warehouse.spark, data_dir, [USER_ACTIVITY])
-    return start_stream(warehouse, "sessions", source, apply, every)
+    return start_feed_stream(warehouse, "sessions", data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,8 @@ def spells_of(events: DataFrame) -> DataFrame:
 
     That leaves at most 48 rows a day of even the busiest account for `join_spells` to sort.
     """
-    minutes = F.timestamp_diff("MINUTE", moment(date.min), "activity_time")
+    minute_of_day = F.hour("activity_time") * 60 + F.minute("activity_time")
+    half_hour = F.struct(F.to_date("activity_time"), F.floor(minute_of_day / IDLE_MINUTES))
     single = events.selectExpr(
         "*",
         "activity_time AS session_start",
@@ -73,7 +72,7 @@ def spells_of(events: DataFrame) -> DataFrame:
         "int(activity_type = 'view') AS views",
         "int(activity_type = 'purchase') AS purchases",
     )
-    return _combine(single, F.floor(minutes / IDLE_MINUTES))
+    return _combine(single, half_hour)
 
 
 def join_spells(spells: DataFrame) -> DataFrame:

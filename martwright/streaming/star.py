@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.joins import lookup
 from martwright.plans.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_SALES
 from martwright.plans.runs import load_star
-from martwright.sources.change_logs import stream_feeds, unstack
-from martwright.sources.feeds import FEEDS
+from martwright.sources.feeds import FeedRows
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 
 def start_curation(
@@ -19,11 +18,10 @@ def start_curation(
 ) -> StreamingQuery:
     """Validate new rows and apply their changes to the four dimensions and the fact."""
 
-    def apply(rows: DataFrame, _through: datetime) -> None:
-        load_star(warehouse, {feed: unstack(rows, feed) for feed in FEEDS})
+    def apply(feeds: FeedRows, _through: datetime) -> None:
+        load_star(warehouse, feeds)
 
-    source = stream_feeds(warehouse.spark, data_dir)
-    return start_stream(warehouse, "curation", source, apply, every)
+    return start_feed_stream(warehouse, "curation", data_dir, apply, every)
 
 
 def sales_through_keys(warehouse: Warehouse) -> DataFrame:

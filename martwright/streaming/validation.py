@@ -12,11 +12,11 @@ from martwright.operators.joins import union_all
 from martwright.plans.layers import invalid_table, valid_table
 from martwright.plans.validation import validate_feed
 from martwright.session import run_together
-from martwright.sources.change_logs import loaded_after, stream_feeds, unstack
-from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.change_logs import loaded_after, stack
+from martwright.sources.feeds import Feed, FeedRows
 from martwright.storage.progress import mark_of, time_of
 from martwright.storage.warehouse import TableSpec, Warehouse
-from martwright.streaming.runner import EVERY_MINUTE, drained, start_stream
+from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
 # Each count in the log, and the event that it counts.
 LOGGED_EVENTS = {
@@ -39,19 +39,17 @@ def start_validation(
 ) -> StreamingQuery:
     """Keep the valid and quarantine tables up to date. A feed without new rows is left alone."""
 
-    def apply(rows: DataFrame, through: datetime) -> None:
-        steps = [partial(validate_feed, warehouse, unstack(rows, feed), feed) for feed in FEEDS]
+    def apply(feeds: FeedRows, through: datetime) -> None:
+        steps = [partial(validate_feed, warehouse, rows, feed) for feed, rows in feeds.items()]
         run_together(warehouse.spark, steps)
 
         log = warehouse[VALIDATION_LOG]
-        reads = rows.selectExpr("feed", "loaded_at", "'READ' AS event")
-        events = union_all(reads, *[_outcomes(warehouse, feed) for feed in FEEDS])
+        events = stack(feeds, partial(_events, warehouse))
         counts = [F.count_if(F.col("event") == e).alias(name) for name, e in LOGGED_EVENTS.items()]
         entries = loaded_after(events, time_of(log.mark)).groupBy("feed", "loaded_at").agg(*counts)
         log.append(entries, mark_of(through))
 
-    source = stream_feeds(warehouse.spark, data_dir)
-    return start_stream(warehouse, "validation", source, apply, every)
+    return start_feed_stream(warehouse, "validation", data_dir, apply, every)
 
 
 def validation_log(warehouse: Warehouse) -> DataFrame:
@@ -66,12 +64,11 @@ def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_log(drained(spark, start_validation, data_dir))
 
 
-def _outcomes(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """One event per quarantined row and per change to the valid table."""
-    rejects = warehouse[invalid_table(feed)].read()
-    changes = warehouse[valid_table(feed)].log()
-    events = union_all(
+def _events(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> DataFrame:
+    """One event per row read, per quarantined row and per change to the valid table."""
+    rejects, changes = warehouse[invalid_table(feed)].read(), warehouse[valid_table(feed)].log()
+    return union_all(
+        rows.selectExpr("loaded_at", "'READ' AS event"),
         rejects.selectExpr("load_timestamp AS loaded_at", "'REJECT' AS event"),
         changes.select("loaded_at", change_type().alias("event")),
     )
-    return events.withColumn("feed", F.lit(feed.name))

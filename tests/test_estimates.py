@@ -4,7 +4,7 @@ import pytest
 
 from martwright.analytics import estimates
 from martwright.definitions import definition
-from tests.support import connect, defined_rows
+from tests.support import connect, defined_rows, settings
 
 
 @pytest.fixture(params=["messy_dir", "medium_dir"])
@@ -61,7 +61,17 @@ def test_hot_keys_are_found_and_cold_ones_are_not(spark, data_dir):
 
 def test_hot_values_stand_out_among_far_more_values_than_counters(spark):
     values = spark.range(0, 1_000_000, numPartitions=16).selectExpr(
-        "CASE WHEN id % 200 = 0 THEN 'hot' WHEN id % 401 = 1 THEN 'warm' ELSE string(id) END value"
+        "'test' AS source",
+        "CASE WHEN id % 200 = 0 THEN 'hot' WHEN id % 401 = 1 THEN 'warm' ELSE string(id) END value",
     )
-    [row] = estimates.dominant_values(values).collect()
-    assert row == ("hot", pytest.approx(5_000, abs=1_000), 1_000_000)
+    mostly_empty_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, mostly_empty_partitions):
+        [row] = estimates.dominant_values(values).collect()
+    assert row == ("test", "hot", pytest.approx(5_000, abs=1_000), 1_000_000)
+
+
+def test_empty_feeds_have_no_hot_keys(spark, empty_dir):
+    assert estimates.approx_hot_keys(spark, empty_dir).collect() == []

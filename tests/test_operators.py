@@ -105,7 +105,8 @@ def test_running_totals_carry_over_between_ranges(spark, rng, many_partitions):
 
 def test_standings_count_the_rows_strictly_ahead(spark, rng, many_partitions):
     rows = [(rng.choice("ab"), rng.choice([0, rng.randrange(60)])) for _ in range(400)]
-    places = standings(frame(spark, rows, "kind string, score int"), "kind", "score", F.asc("score"))
+    scores = frame(spark, rows, "kind string, score int")
+    places = standings(scores, "kind", "score", F.asc("score"))
     expected = {(k, s, sum(r[0] == k and r[1] < s for r in rows)) for k, s in rows}
     assert bag(places.collect()) == bag(expected)
 
