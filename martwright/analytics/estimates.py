@@ -9,13 +9,19 @@ from martwright.operators.joins import union_all
 from martwright.sources.change_logs import read_feed
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from martwright.sources.records import read_sales, read_valid
-from martwright.storage.scratch import materialize
+from martwright.storage.warehouse import TableSpec, Warehouse
 
 ALL = "ALL"
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 LOG_REGISTERS = 14
 
+MONTHLY_SKETCHES = TableSpec(
+    "analytics",
+    "monthly_sketches",
+    "month string, category string, line_count bigint, orders binary, buyers binary",
+)
+
 ACTIVE_WINDOWS = (1, 7, 30)
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -39,7 +45,9 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sales are read once, into a stored summary per month and category; totals combine those.
     """
-    return combine_sketches(materialize(monthly_sketches(read_sales(spark, data_dir))))
+    summaries = Warehouse.temporary(spark)[MONTHLY_SKETCHES]
+    summaries.replace(monthly_sketches(read_sales(spark, data_dir)))
+    return combine_sketches(summaries.read())
 
 
 def monthly_sketches(sales: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def pending(options: argparse.Namespace) -> None:
 
 def sizes(options: argparse.Namespace) -> None:
     """Show how many rows each table has."""
-    table_sizes(_open(options)).show(SHOWN_ROWS, truncate=False)
+    table_sizes(_open(options)).orderBy("layer", "table_name").show(SHOWN_ROWS, truncate=False)
 
 
 def sql(options: argparse.Namespace) -> None:

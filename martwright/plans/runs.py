@@ -4,14 +4,13 @@ Every table records its own progress, so any of these functions may be stopped a
 called again. The tables end up the same however the batches are divided among the calls.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import union_all
 from martwright.plans.dimensions import load_activity, load_customers, load_dates, load_products
 from martwright.plans.layers import ALL_TABLES, DERIVED_TABLES
 from martwright.plans.marts import refresh_marts
@@ -62,11 +61,11 @@ def register_views(warehouse: Warehouse) -> None:
         warehouse[table].read().createOrReplaceTempView(table.name)
 
 
-def table_sizes(warehouse: Warehouse, tables: Iterable[TableSpec] = DERIVED_TABLES) -> DataFrame:
+def table_sizes(warehouse: Warehouse, tables: Collection[TableSpec] = DERIVED_TABLES) -> DataFrame:
     """Each table's `layer`, `table_name` and `row_count`."""
-
-    def size(table: TableSpec) -> DataFrame:
-        names = F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name")
-        return warehouse[table].read().agg(*names, F.count("*").alias("row_count"))
-
-    return union_all(*map(size, tables))
+    zeros = ", ".join(f"('{table.layer}', '{table.name}', 0)" for table in tables)
+    tally = warehouse.spark.sql(f"VALUES {zeros} AS tally(layer, table_name, rows)")
+    for table in tables:
+        ones = warehouse[table].read().select(F.lit(table.layer), F.lit(table.name), F.lit(1))
+        tally = tally.union(ones)
+    return tally.groupBy("layer", "table_name").agg(F.sum("rows").alias("row_count"))

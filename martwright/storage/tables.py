@@ -1,7 +1,7 @@
 """Tables as Parquet folders that grow by one subfolder per write.
 
-Every write goes to a new subfolder `<number>-<kind>-<mark>-<attempt>` and counts once Spark has put
-its `_SUCCESS` file there. The *mark* says how far into its source the table then is. Rows and
+Every write goes to a new subfolder, a *segment*, and counts once Spark has put its `_SUCCESS` file
+there. The segment's name holds the table's *mark*: how far into its source it then is. Rows and
 progress therefore appear together or not at all, a failed write is never seen, and a replayed one
 is skipped. A table has one writer at a time.
 """
@@ -33,11 +33,12 @@ LOG_TYPES = {"loaded_at": "timestamp_ntz", "is_update": "boolean", "version": "b
 
 @dataclass(frozen=True, order=True)
 class Segment:
-    """The subfolder that one finished write left, and the change actions that occur in it."""
+    """A finished subfolder `<number>-<kind>-<mark>-<prior version>-<attempt>`."""
 
     number: int
     kind: str
     mark: int
+    prior_version: int
     name: str
     actions: frozenset[str]
 
@@ -64,8 +65,11 @@ class Table:
 
     @property
     def version(self) -> int:
-        """A number that grows whenever the rows change. Tables fed by this one use it as mark."""
-        return max((s.number for s in self._segments if self._changed_rows(s)), default=START)
+        """The number of the last write that changed rows. Tables fed by this one use it as mark."""
+        if not self._segments:
+            return START
+        last = self._segments[-1]
+        return last.number if self._changed_rows(last) else last.prior_version
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -81,21 +85,21 @@ class Table:
         if mark > self.mark:
             self._write(rows, APPEND, mark)
 
-    def replace(self, rows: DataFrame, mark: int) -> None:
+    def replace(self, rows: DataFrame, mark: int = START) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
         self._write(rows, REPLACE, mark)
         self._own_editions.append(self._segments[-1])
 
-    def compact(self) -> None:
-        """Rewrite a table of several segments as one, in files of even size."""
-        if len(self._live()) > 1:
+    def compact(self, max_segments: int = 1) -> None:
+        """Rewrite the table as one segment, in files of even size, if it has too many."""
+        if len(self._live()) > max_segments:
             self._write(self.read().hint("rebalance"), COMPACT, self.mark)
 
     def superseded(self) -> list[str]:
-        """The locations of segments that the table's rows no longer depend on."""
+        """The locations of older writes, finished or not, that the rows no longer depend on."""
         first_needed = min((segment.number for segment in self._live()), default=START)
-        old = [segment for segment in self._segments if segment.number < first_needed]
-        return [f"{self._folder.location}/{segment.name}" for segment in old]
+        old = [name for name in self._folder.find("[0-9]*") if name < f"{first_needed:08d}"]
+        return [f"{self._folder.location}/{name}" for name in old]
 
     def drop_old_editions(self, keep: int) -> None:
         """Remove the replacements that this very object wrote, but for the latest `keep`."""
@@ -107,8 +111,8 @@ class Table:
     def _changed_rows(self, segment: Segment) -> bool:
         return segment.kind in (APPEND, REPLACE)
 
-    def _last_number(self) -> int:
-        return self._segments[-1].number if self._segments else START
+    def _next_number(self) -> int:
+        return self._segments[-1].number + 1 if self._segments else 1
 
     def _live(self) -> list[Segment]:
         start = max((s.number for s in self._segments if s.kind != APPEND), default=START)
@@ -118,7 +122,10 @@ class Table:
         self._commit(_typed(rows, self._types).write, kind, mark)
 
     def _commit(self, writer: DataFrameWriter, kind: str, mark: int) -> None:
-        name = f"{self._last_number() + 1:08d}-{kind}-{mark}-{uuid.uuid4().hex[:8]}"
+        number = f"{self._next_number():08d}"
+        if self._find_segments(f"{number}-*"):
+            raise RuntimeError(f"{self._folder.location} was written to since it was opened")
+        name = f"{number}-{kind}-{mark}-{self.version}-{uuid.uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.location}/{name}")
         [segment] = self._find_segments(name)
@@ -132,9 +139,9 @@ class Table:
         segments = []
         for name, entries in contents.items():
             if COMMITTED in entries:
-                number, kind, mark, _ = name.split("-")
+                number, kind, mark, prior, _ = name.split("-")
                 actions = frozenset(entries - {COMMITTED})
-                segments.append(Segment(int(number), kind, int(mark), name, actions))
+                segments.append(Segment(int(number), kind, int(mark), int(prior), name, actions))
         return sorted(segments)
 
     def _scan(self, subfolders: list[str], types: dict[str, str]) -> DataFrame:
@@ -165,7 +172,7 @@ class KeyedTable(Table):
             rows = self._entries(self._live(), action)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if not self._holds(INSERT):
+        if not self._has_data():
             return self._scan([], self._types)
         return surviving_rows(entries(INSERT), entries(DELETE), self.key).select(self.columns)
 
@@ -181,12 +188,15 @@ class KeyedTable(Table):
 
     def changes(self, since_version: int = START) -> DataFrame:
         """The changes made after a version, each with the `version` that it is part of."""
-        later = [segment for segment in self._segments if segment.number > since_version]
-        if any(segment.kind == REPLACE for segment in later):
-            raise LookupError(f"{self._folder.location} was replaced since {since_version}")
-        if len(later) < self._last_number() - since_version:
-            raise LookupError(f"{self._folder.location} has lost segments since {since_version}")
-        return self._changes_in([segment for segment in later if segment.kind == APPEND])
+        appends = {segment.number: segment for segment in self._segments if segment.kind == APPEND}
+        unread, version = [], self.version
+        while version > since_version:
+            if version not in appends:
+                location = self._folder.location
+                raise LookupError(f"version {version} of {location} replaced it or was deleted")
+            unread.append(appends[version])
+            version = appends[version].prior_version
+        return self._changes_in(unread)
 
     def merge(self, upserts: DataFrame, mark: int | None, set_once: Sequence[str] = ()) -> None:
         """Insert, overwrite and delete rows as the upserts say."""
@@ -207,18 +217,18 @@ class KeyedTable(Table):
         """
         if mark is not None and mark <= self.mark:
             return
-        with cached(incoming) if self._holds(INSERT) else nullcontext():
+        with cached(incoming) if self._has_data() else nullcontext():
             stored = self.read(matching=incoming.select(*(match_on or self.key)))
             self._write(work_out(stored, incoming), APPEND, mark or self.mark)
 
     def _changed_rows(self, segment: Segment) -> bool:
         return segment.kind == REPLACE or (segment.kind == APPEND and bool(segment.actions))
 
-    def _holds(self, action: str) -> bool:
-        return any(action in segment.actions for segment in self._live())
+    def _has_data(self) -> bool:
+        return any(segment.actions for segment in self._live())
 
     def _write(self, rows: DataFrame, kind: str, mark: int) -> None:
-        constants = {"version": self._last_number() + 1}
+        constants = {"version": self._next_number()}
         if kind != APPEND:
             constants |= {"change_action": INSERT, "is_update": False, "loaded_at": None}
         logged = rows.withColumns({name: F.lit(value) for name, value in constants.items()})

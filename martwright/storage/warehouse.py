@@ -50,6 +50,11 @@ class Warehouse:
                 self._tables[spec] = table
             return self._tables[spec]
 
+    def tables_in_use(self) -> list[Table]:
+        """The tables that this instance has been asked for."""
+        with self._lock:
+            return list(self._tables.values())
+
     def bookmark(self, consumer: str) -> Bookmark:
         """The stored progress of a named consumer."""
         return Bookmark(Folder(self.spark, self._locate("progress", consumer)))

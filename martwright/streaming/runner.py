@@ -17,6 +17,9 @@ from martwright.storage.warehouse import Warehouse
 EVERY_MINUTE = "1 minute"
 EVERY_TWO_MINUTES = "2 minutes"
 
+# Each micro-batch adds a segment to the tables it changes; beyond this many, they are compacted.
+MAX_SEGMENTS = 100
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -42,6 +45,8 @@ def start_stream(
         if latest:
             clamped = F.least(F.greatest("loaded_at", moment(earliest)), moment(through))
             apply(rows.withColumn("loaded_at", clamped), through)
+        for table in warehouse.tables_in_use():
+            table.compact(MAX_SEGMENTS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.foreachBatch(on_micro_batch).trigger(**trigger)

@@ -1,5 +1,6 @@
 """However a load is divided, interrupted or tidied up, it ends with the same tables and keys."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,7 +42,10 @@ def test_a_load_in_steps_with_compaction_equals_one_at_once(warehouse, feeds, ex
     for step in (1, 3, 5):
         load_star(reopened(warehouse), loaded_before(feeds, MESSY_BATCHES[step]))
         if step == 3:
-            assert maintenance.compact(reopened(warehouse))
+            superseded = maintenance.compact(reopened(warehouse))
+            assert superseded
+            for folder in superseded:
+                shutil.rmtree(folder)
     process_pending(reopened(warehouse), feeds, AS_OF)
     assert contents(warehouse) == expected
 

@@ -1,5 +1,6 @@
 """Stored tables, bookmarks and scratch space."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -79,6 +80,28 @@ def test_compaction_keeps_rows_progress_and_unread_changes(warehouse, upserts):
     assert not any(folder in files_read for folder in prices.superseded())
 
 
+def test_superseded_folders_may_be_deleted_once_their_changes_are_read(warehouse, upserts):
+    for day, price in enumerate([1, 2, 2], start=1):
+        warehouse[PRICES].merge(upserts(day, a=price), mark=day)
+    warehouse[PRICES].compact()
+    for folder in warehouse[PRICES].superseded():
+        shutil.rmtree(folder)
+
+    prices = reopened(warehouse)[PRICES]
+    assert (prices.mark, prices.version) == (3, 2)
+    prices.merge(upserts(4, b=1), mark=4)
+    assert shown(prices.changes(since_version=2), "id") == ["b"]
+    with pytest.raises(LookupError, match="deleted"):
+        prices.changes(since_version=1)
+
+
+def test_a_writer_that_is_out_of_date_is_refused(spark, warehouse):
+    out_of_date = reopened(warehouse)[NOTES]
+    warehouse[NOTES].append(spark.range(1), mark=1)
+    with pytest.raises(RuntimeError, match="since it was opened"):
+        out_of_date.append(spark.range(1), mark=1)
+
+
 def test_a_reader_of_changes_is_told_of_a_replacement(warehouse, upserts):
     warehouse[PRICES].merge(upserts(1, a=1), mark=1)
     warehouse[PRICES].replace(upserts(2, b=2), mark=1)

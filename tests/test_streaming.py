@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from martwright.plans.layers import DIM_CUSTOMERS, valid_table
-from martwright.sources.feeds import CUSTOMERS, ORDERS
+from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import engagement, hourly_activity, marts, order_lines, sessions, star
 from martwright.streaming.validation import VALIDATION_LOG, start_validation, validation_log
@@ -26,7 +26,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_a_replayed_micro_batch_change_no_result(spark, tmp_path, name):
+def test_restarts_replays_and_compaction_change_no_result(spark, tmp_path, monkeypatch, name):
     start, table = STREAMS[name]
     location, history = str(tmp_path / "warehouse"), messy_feeds()
 
@@ -39,6 +39,7 @@ def test_restarts_and_a_replayed_micro_batch_change_no_result(spark, tmp_path, n
         start(doomed, data_dir, every=None).awaitTermination()
 
     write_feeds(tmp_path / "feeds", between(history, 5, 7))
+    monkeypatch.setattr("martwright.streaming.runner.MAX_SEGMENTS", 1)
     warehouse = Warehouse(spark, location)
     start(warehouse, data_dir, every=None).awaitTermination()
 
@@ -63,6 +64,21 @@ def test_a_running_stream_takes_new_files_and_drops_no_straggler(warehouse, tmp_
     assert warehouse[valid_table(ORDERS)].mark == 0
 
 
+def test_a_line_waits_for_its_order_and_is_matched_once(warehouse, tmp_path):
+    wednesday = datetime(2024, 1, 3)
+    deliveries = [
+        {ORDER_ITEMS: batch(MONDAY, "early,o,p,1;alone,never,p,1")},
+        {ORDERS: batch(TUESDAY, "o,c,2024-01-01,5"), ORDER_ITEMS: batch(TUESDAY, "early,o,p,9")},
+        {ORDERS: batch(wednesday, "o,c,2024-01-01,6"), ORDER_ITEMS: batch(wednesday, "late,o,p,2")},
+    ]
+    for delivery in deliveries:
+        data_dir = write_feeds(tmp_path / "feeds", delivery)
+        order_lines.start_line_matching(warehouse, data_dir, every=None).awaitTermination()
+    emitted = warehouse[order_lines.LINE_MATCHES].changes().where("matched_at IS NOT NULL")
+    columns = ["order_item_id", "quantity", "total_amount", "waited"]
+    assert shown(emitted, *columns) == ["early|1|5.00|True", "late|2|5.00|False"]
+
+
 def test_a_stream_may_start_before_there_is_any_row(warehouse, tmp_path):
     for delivery in ({}, {ORDERS: batch(MONDAY, "1,c,2020-01-01,5;2,c,,5")}):
         data_dir = write_feeds(tmp_path / "feeds", delivery)
