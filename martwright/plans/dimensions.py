@@ -22,6 +22,8 @@ from martwright.plans.layers import (
     valid_table,
 )
 from martwright.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, USER_ACTIVITY
+from martwright.storage.progress import START
+from martwright.storage.tables import ids_to_look_up
 from martwright.storage.warehouse import TableSpec, Warehouse
 
 # Which upserts need a new key: those that add a record, or those that open a version of one.
@@ -68,7 +70,8 @@ def load_activity(warehouse: Warehouse) -> None:
     if dimension.mark >= valid.version:
         return
     upserts = _keyed_upserts(warehouse, valid_table(USER_ACTIVITY), DIM_USER_ACTIVITY, ADDS_RECORD)
-    tied = tie_to_customer(upserts, warehouse[DIM_CUSTOMERS].read())
+    named = ids_to_look_up(valid.changes(dimension.mark), "customer_id", dimension.mark > START)
+    tied = tie_to_customer(upserts, warehouse[DIM_CUSTOMERS].read(matching=named))
     dimension.merge(tied, valid.version, set_once=["activity_key"])
 
 
@@ -120,9 +123,10 @@ def _keyed_upserts(
     """
     valid, dimension, ledger = warehouse[source], warehouse[target], warehouse[key_ledger(target)]
     if ledger.mark < valid.version:
-        used_up_to = ledger.version and ledger.read().agg(F.max("last_key")).first()[0]
+        last_key = F.zeroifnull(F.max("last_key"))
+        used_up_to = ledger.read().agg(last_key).first()[0] if ledger.mark > START else 0
         unreserved = as_upserts(valid.changes(ledger.mark)).where(needs_key)
-        ledger.append(reserve_blocks(unreserved, used_up_to or 0), valid.version)
+        ledger.append(reserve_blocks(unreserved, used_up_to), valid.version)
 
     [record_id], surrogate_key = valid.key, dimension.columns[0]
     upserts = as_upserts(valid.changes(dimension.mark))

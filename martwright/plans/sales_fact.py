@@ -1,5 +1,7 @@
 """The sales fact: one row per order line, with its order's date and total and dimension keys."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from martwright.plans.dimensions import tie_to_customer
 from martwright.plans.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, valid_table
 from martwright.plans.validation import batch_clock
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS
+from martwright.storage.progress import START
 from martwright.storage.scratch import materialize
+from martwright.storage.tables import ids_to_look_up
 from martwright.storage.warehouse import Warehouse
 
 # A fact row for an order line has this record type, and the key ORD-<order id>-<line id>.
@@ -39,8 +43,9 @@ def load_sales(warehouse: Warehouse) -> None:
     arrived, identity = changes.where(~is_removal()), [*fact.key, "loaded_at"]
     # The old half of an update removes a row only if the line moved to another order.
     departed = changes.where(is_removal()).join(arrived.where("is_update"), identity, "left_anti")
+    rows = _fact_rows(warehouse, arrived, is_increment=fact.mark > START)
     upserts = union_all(
-        _fact_rows(warehouse, arrived).withColumn("is_delete", F.lit(False)),
+        rows.withColumn("is_delete", F.lit(False)),
         departed.select(*identity, F.lit(True).alias("is_delete")),
     )
     fact.merge(upserts, lines.version, set_once=["created_at"])
@@ -49,7 +54,8 @@ def load_sales(warehouse: Warehouse) -> None:
 def rebuilt_sales(warehouse: Warehouse) -> DataFrame:
     """What the fact would hold had every valid line come in the latest batch."""
     lines = warehouse[valid_table(ORDER_ITEMS)].read()
-    return _fact_rows(warehouse, lines.withColumn("loaded_at", moment(batch_clock(warehouse))))
+    as_one_batch = lines.withColumn("loaded_at", moment(batch_clock(warehouse)))
+    return _fact_rows(warehouse, as_one_batch, is_increment=False)
 
 
 def rebuild_sales(warehouse: Warehouse) -> None:
@@ -74,19 +80,21 @@ def repair_sales(warehouse: Warehouse) -> DataFrame:
     return mended
 
 
-def _fact_rows(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def _fact_rows(warehouse: Warehouse, lines: DataFrame, is_increment: bool) -> DataFrame:
     """Join lines to their order, customer and product as these stood after each line's batch."""
-    batch = F.col("loaded_at")
-    orders = warehouse[valid_table(ORDERS)].history().drop("load_timestamp")
-    products = warehouse[DIM_PRODUCTS].history().withColumnRenamed("created_at", "product_from")
+    named = partial(ids_to_look_up, is_increment=is_increment)
+    orders = warehouse[valid_table(ORDERS)].history(matching=named(lines, "order_id"))
+    customers = warehouse[DIM_CUSTOMERS].read(matching=named(orders, "customer_id"))
+    products = warehouse[DIM_PRODUCTS].history(matching=named(lines, "product_id"))
 
-    ordered = lookup_as_of(lines, orders, "order_id", batch, "inner")
-    bought = tie_to_customer(ordered, warehouse[DIM_CUSTOMERS].read())
-    priced = lookup_as_of(bought, products, "product_id", batch)
+    batch = F.col("loaded_at")
+    ordered = lookup_as_of(lines, orders.drop("load_timestamp"), "order_id", batch, "inner")
+    priced = lookup_as_of(tie_to_customer(ordered, customers), products, "product_id", batch)
     derived = {
         "fact_order_key": F.concat_ws("-", F.lit(KEY_PREFIX), "order_id", "order_item_id"),
         "record_type": F.lit(ORDER_RECORD),
         "product_id": F.expr("IF(product_key IS NULL, NULL, product_id)"),
+        "product_from": F.col("created_at"),
         "gross_amount": gross_amount(F.col("quantity"), F.col("price")),
         "created_at": batch,
         "updated_at": batch,

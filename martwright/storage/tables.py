@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.changes import DELETE, INSERT, merge_changes, row_periods, surviving_rows
 from martwright.storage.folders import Folder
 from martwright.storage.progress import START
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import cached, materialize
 
 # The kinds of write. All but an append hold the whole table, and supersede the writes before them.
 CREATE, APPEND, REPLACE, COMPACT = "create", "append", "replace", "compact"
@@ -167,19 +167,13 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows; with `matching`, those equal to one of its rows in its columns."""
-
-        def entries(action: str) -> DataFrame:
-            rows = self._entries(self._live(), action)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
         if not self._has_data():
             return self._scan([], self._types)
-        return surviving_rows(entries(INSERT), entries(DELETE), self.key).select(self.columns)
+        return surviving_rows(*self._inserts_and_deletes(matching), self.key).select(self.columns)
 
-    def history(self) -> DataFrame:
+    def history(self, matching: DataFrame | None = None) -> DataFrame:
         """Every row held since the table was last written whole, with the period it stood for."""
-        inserts, deletes = (self._entries(self._live(), action) for action in (INSERT, DELETE))
-        periods = row_periods(inserts, deletes, self.key)
+        periods = row_periods(*self._inserts_and_deletes(matching), self.key)
         return periods.select(*self.columns, "valid_from", "valid_to")
 
     def log(self) -> DataFrame:
@@ -235,6 +229,12 @@ class KeyedTable(Table):
         typed = _typed(logged, self._types | LOG_TYPES | {"change_action": "string"})
         self._commit(typed.write.partitionBy("change_action"), kind, mark)
 
+    def _inserts_and_deletes(self, matching: DataFrame | None) -> list[DataFrame]:
+        entries = [self._entries(self._live(), action) for action in (INSERT, DELETE)]
+        if matching is None:
+            return entries
+        return [rows.join(matching, matching.columns, "left_semi") for rows in entries]
+
     def _changes_in(self, segments: list[Segment]) -> DataFrame:
         return self._entries(segments, INSERT).unionByName(self._entries(segments, DELETE))
 
@@ -244,5 +244,14 @@ class KeyedTable(Table):
         return entries.withColumn("change_action", F.lit(action))
 
 
+def ids_to_look_up(rows: DataFrame, column: str, is_increment: bool) -> DataFrame | None:
+    """What to match when reading a table in which the rows' `column` is to be looked up.
+
+    An increment names few ids. Their true size is made known, so that they filter the table before
+    any shuffle. A full load needs nearly all of the table, and gets no filter.
+    """
+    return materialize(rows.select(column).distinct()) if is_increment else None
+
+
 def _typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])

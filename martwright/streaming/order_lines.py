@@ -17,7 +17,8 @@ from martwright.operators.joins import lookup, union_all
 from martwright.operators.validation import accepted
 from martwright.sources.change_logs import FEED_ORDER
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed, FeedRows
-from martwright.storage.progress import mark_of
+from martwright.storage.progress import START, mark_of
+from martwright.storage.tables import ids_to_look_up
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
@@ -52,8 +53,7 @@ def start_line_matching(
         def match(stored: DataFrame, lines: DataFrame) -> DataFrame:
             new = lines.join(stored, matches.key, "left_anti")
             waiting = lines.where("is_waiting")
-            # After the first load, the lines at hand name only a small part of the stored orders.
-            named = lines.select("order_id").distinct() if matches.version else None
+            named = ids_to_look_up(lines, "order_id", is_increment=matches.mark > START)
             tried = _with_order(union_all(new, waiting), orders.read(matching=named))
             return diff_states(waiting.select(matches.columns), tried, matches.key, through)
 

@@ -1,5 +1,7 @@
 """Every query whose result is fixed, against its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.analytics import activity, baskets, customers, products, revenue
@@ -78,8 +80,8 @@ REPORTS = {
     activity.activity_before_order: "activity_before_orders",
 }
 
-# The streaming tests feed these the messy feeds, piece by piece.
-STREAMS = {
+# The streaming and landing tests give these messy input, piece by piece.
+FILE_READERS = {
     stream_validate: "validation_log",
     stream_curate: "sales_through_keys",
     stream_refresh_marts: "trend_editions",
@@ -87,19 +89,37 @@ STREAMS = {
     stream_activity_sessions: "activity_sessions",
     stream_order_line_match: "line_matches",
     stream_engagement_status: "status_events",
+    feed_audits.landing_load_report: "file_outcomes",
+}
+
+# Each case by name: the query, its definition, and the fixture that gives the feeds.
+CASES = {
+    f"{query.__name__} on {folder}": (query, name, folder)
+    for folder, queries in [("messy_dir", LOADS | REPORTS), ("small_dir", REPORTS | FILE_READERS)]
+    for query, name in queries.items()
 }
 
-LANDING = {feed_audits.landing_load_report: "file_outcomes"}
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time because each alone leaves most cores idle."""
+
+    def compare(query, name, data_dir):
+        assert_matches_definition(query(spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize(("query", "name"), (LOADS | REPORTS).items())
-def test_query_on_messy_feeds(spark, messy_dir, query, name):
-    assert_matches_definition(query(spark, messy_dir), name, messy_dir)
+    selected = " ".join(item.name for item in request.session.items)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        case: pool.submit(compare, query, name, request.getfixturevalue(folder))
+        for case, (query, name, folder) in CASES.items()
+        if f"[{case}]" in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "name"), (REPORTS | STREAMS | LANDING).items())
-def test_query_on_supplied_feeds(spark, small_dir, query, name):
-    assert_matches_definition(query(spark, small_dir), name, small_dir)
+@pytest.mark.parametrize("case", CASES)
+def test_query_matches_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
 def test_empty_feeds_give_twenty_empty_tables(spark, empty_dir):
