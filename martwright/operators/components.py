@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     mergers = []
     while not links.isEmpty():
-        mergers.append(materialize(_choose_groups(links, seed=len(mergers))))
+        mergers.append(_choose_groups(links, seed=len(mergers)))
         links = materialize(_contract(links, mergers[-1]))
 
     components = links.selectExpr("a AS node", "a AS component").limit(0)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,9 +30,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps at once, so that small jobs use the executors a large one leaves idle.
 
-    The steps inherit the caller's job group and tags. All of them have ended by the time this
-    returns their results or raises the first failure.
+    The steps inherit the caller's job group, tags and context variables. All of them have ended by
+    the time this returns their results or raises the first failure.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -43,6 +43,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove a subfolder. Callers pass only folders that they wrote in this run."""
         self._files.delete(self._child(name), True)
+        self._files.cancelDeleteOnExit(self._child(name))
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

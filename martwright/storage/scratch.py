@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from martwright.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -26,8 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    """A new folder inside the shared one, until the `scratch_scope` or the application ends."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}"
+    location = shared.make_temporary(name)
+    if scope := _scope.get():
+        scope.callback(shared.remove, name)
+    return location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import TICK, moment
 from martwright.sources.change_logs import latest_batch, stream_feeds, unstack
 from martwright.sources.feeds import FEEDS, Feed, FeedRows
-from martwright.storage.scratch import cached
+from martwright.storage.scratch import cached, scratch_scope
 from martwright.storage.warehouse import Warehouse
 
 EVERY_MINUTE = "1 minute"
@@ -44,7 +44,8 @@ def start_stream(
         bookmark.advance(through)
         if latest:
             clamped = F.least(F.greatest("loaded_at", moment(earliest)), moment(through))
-            apply(rows.withColumn("loaded_at", clamped), through)
+            with scratch_scope():
+                apply(rows.withColumn("loaded_at", clamped), through)
         for table in warehouse.tables_in_use():
             table.compact(MAX_SEGMENTS)
 

@@ -80,6 +80,22 @@ def test_outcomes_cover_ninety_days_from_the_cutoff(spark, tmp_path):
     assert spent == ["a|0.00", "b|5.00", "c|5.00", "d|0.00"]
 
 
+def test_models_fit_without_activity_and_with_a_dominant_account(spark, tmp_path):
+    """Regulars order monthly and the others once, so the examples separate perfectly."""
+    months = {f"regular{n}": range(1, 11) for n in range(20)} | {f"once{n}": [2] for n in range(20)}
+    months["guest"] = [*range(1, 11)] * 300
+    orders = [f"{c}-{n},{c},2023-{m:02}-15,10" for c in months for n, m in enumerate(months[c])]
+    customers = [f"{customer},name,,2020-01-01" for customer in months]
+    feeds = {CUSTOMERS: batch(NOW, ";".join(customers)), ORDERS: batch(NOW, ";".join(orders))}
+    data_dir = write_feeds(tmp_path, feeds)
+
+    churn = dict(churn_prediction(spark, data_dir).drop("churned").collect())
+    assert 0 <= churn["guest"] < churn["regular0"] < 0.2 and 0.8 < churn["once0"] <= 1
+    spend = dict(customer_spend_prediction(spark, data_dir).drop("actual_spend").collect())
+    assert spend["once0"] < spend["regular0"] == pytest.approx(30, rel=0.5)
+    assert spend["guest"] == pytest.approx(9_000, rel=0.5)
+
+
 def test_segments_are_compact_and_settled(spark, medium_dir):
     buyers = customer_segments(spark, medium_dir).toPandas()
     logs = np.log1p(buyers[["recency_days", "frequency", "monetary"]].astype(float))

@@ -4,12 +4,14 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.session import run_together
 from martwright.storage.progress import mark_of, time_of
-from martwright.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from martwright.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from martwright.storage.warehouse import TableSpec
 from tests.support import files_in, frame, reopened, shown
 
@@ -133,6 +135,17 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in rows.inputFiles())
 
 
+def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
+    def new_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = new_file()
+    with scratch_scope():
+        inside = [new_file(), *run_together(spark, [new_file])]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, new_file())] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(configuration):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
