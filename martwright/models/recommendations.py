@@ -58,17 +58,17 @@ def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
     sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("owns"))
     owned = materialize(lookup(lookup(purchases, chart, "product_id"), sizes, "customer_id"))
 
+    suggestions = lookup(_rules(owned), chart.withColumnRenamed("place", "suggested"), "suggested")
     signals = union_all(
-        _votes(owned, _rules(owned)),
-        _best_sellers_on_offer(owned, per_customer),
-        owned.selectExpr("customer_id", "place", "true AS is_owned"),
+        _votes(owned, suggestions),
+        lookup(_best_sellers_on_offer(owned, per_customer), chart, "place", "inner"),
+        owned.withColumn("is_owned", F.lit(True)),
     )
-    tallies = signals.groupBy("customer_id", "place").agg(
+    tallies = signals.groupBy("customer_id", "place", "product_id", "buyers").agg(
         F.zeroifnull(F.sum("vote")).alias("votes"), F.count("is_owned").alias("times_owned")
     )
     popularity = F.col("buyers") / chart.agg(F.sum("buyers")).scalar()
-    candidates = lookup(tallies.where("times_owned = 0"), chart, "place", "inner")
-    scored = candidates.withColumn("score", popularity + F.col("votes"))
+    scored = tallies.where("times_owned = 0").withColumn("score", popularity + F.col("votes"))
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     ranked = scored.withColumn("position", F.row_number().over(best_first))
@@ -83,9 +83,11 @@ def _rules(owned: DataFrame) -> DataFrame:
     following = F.collect_list("place").over(in_order.rowsBetween(1, CONTEXT))
     neighbours = owned.select("place", following.alias("following"))
     pairs = neighbours.select("place", F.explode("following").alias("next"))
-    both_ways = pairs.selectExpr("stack(2, place, next, next, place) AS (place, suggested)")
+    unordered = pairs.groupBy(F.least(*pairs.columns), F.greatest(*pairs.columns)).count()
+    sightings = unordered.toDF("a", "b", "sightings").selectExpr(
+        "stack(2, a, b, b, a) AS (place, suggested)", "sightings"
+    )
 
-    sightings = both_ways.groupBy("place", "suggested").agg(F.count("*").alias("sightings"))
     evidence = sightings.groupBy("place").agg(F.sum("sightings").alias("evidence"))
     repeated = lookup(sightings.where(F.col("sightings") >= MIN_SIGHTINGS), evidence, "place")
     confidence = F.col("sightings") / (F.col("evidence") + EVIDENCE_PADDING)
@@ -95,9 +97,8 @@ def _rules(owned: DataFrame) -> DataFrame:
 def _votes(owned: DataFrame, rules: DataFrame) -> DataFrame:
     """What each owned product adds to others' scores; decimal, so sums do not depend on order."""
     vote = F.col("confidence") * RULE_WEIGHT / (F.col("owns") + HISTORY_PADDING)
-    return lookup(owned, rules, "place", "inner").select(
-        "customer_id", F.col("suggested").alias("place"), vote.cast("decimal(8,8)").alias("vote")
-    )
+    applied = lookup(owned.select("customer_id", "owns", "place"), rules, "place", "inner")
+    return applied.withColumns({"place": F.col("suggested"), "vote": vote.cast("decimal(8,7)")})
 
 
 def _best_sellers_on_offer(owned: DataFrame, wanted: int) -> DataFrame:

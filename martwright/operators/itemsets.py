@@ -20,49 +20,61 @@ from martwright.storage.scratch import materialize
 # Baskets up to this size are cheaper to pair than to skip. Larger ones are paired in slices of it.
 SMALL_BASKET = 32
 
+PAIR = ["item_1", "item_2", "support_1", "support_2"]
+
 
 def frequent_pairs(contents: DataFrame, min_support: int) -> DataFrame:
     """Pairs in enough `baskets`: `item_1` and `item_2`, with `support_1` and `support_2`."""
-    occurrences = _pair_occurrences(contents, min_support)
-    return _frequent(occurrences, ["item_1", "item_2", "support_1", "support_2"], min_support)
+    frequent, _ = _find_pairs(contents, min_support)
+    return frequent
 
 
 def frequent_sets(contents: DataFrame, min_support: int, max_size: int) -> DataFrame:
     """Sets of two to `max_size` items in enough `baskets`, each as the sorted array `items`."""
-    occurrences = _pair_occurrences(contents, min_support)
+    frequent, occurrences = _find_pairs(contents, min_support)
     levels = []
-    for size in range(2, max_size + 1):
-        items = [f"item_{place}" for place in range(1, size + 1)]
-        frequent = _frequent(occurrences, items, min_support)
-        if size < max_size:
-            kept = materialize(lookup(occurrences, frequent, items, "inner"))
-            frequent = kept.select(*items, "baskets").distinct()
-            occurrences = _extend(kept, kept, size, ["basket"])
-        levels.append(frequent.select(F.sort_array(F.array(items)).alias("items"), "baskets"))
-    return union_all(*levels)
+    for size in range(2, max_size):
+        items = _items(size)
+        kept = materialize(lookup(occurrences, frequent.select(*items, "baskets"), items, "inner"))
+        levels.append(_as_sets(kept, size).distinct())
+        occurrences = _extend(kept, kept, size, ["basket"])
+        frequent = _count(occurrences, _items(size + 1)).where(F.col("baskets") >= min_support)
+    return union_all(*levels, _as_sets(frequent, max_size))
+
+
+def _as_sets(rows: DataFrame, size: int) -> DataFrame:
+    return rows.select(F.sort_array(F.array(_items(size))).alias("items"), "baskets")
+
+
+def _items(size: int) -> list[str]:
+    return [f"item_{place}" for place in range(1, size + 1)]
 
 
-def _frequent(occurrences: DataFrame, columns: list[str], min_support: int) -> DataFrame:
-    counted = occurrences.groupBy(columns).agg(F.count("*").alias("baskets"))
-    return counted.where(F.col("baskets") >= min_support)
+def _count(occurrences: DataFrame, columns: list[str]) -> DataFrame:
+    return occurrences.groupBy(columns).agg(F.count("*").alias("baskets"))
 
 
-def _pair_occurrences(contents: DataFrame, min_support: int) -> DataFrame:
-    """One row per basket of every pair that may be frequent."""
-    entries = lookup(contents, _frequent(contents, ["item"], min_support), "item", "inner")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    named = entries.withColumnsRenamed({"item": "item_1", "baskets": "support_1"})
-    sized = materialize(lookup(named, sizes, "basket", "inner"))
+def _find_pairs(contents: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs, and one row per basket of every pair that might have been frequent."""
+    is_frequent = F.col("baskets") >= min_support
+    supports = _count(contents, ["item"]).where(is_frequent).toDF("item", "support_1")
+    sizes = _count(contents, ["basket"]).toDF("basket", "size").where("size > 1")
+    sized = lookup(lookup(contents, supports, "item", "inner"), sizes, "basket", "inner")
+    entries = materialize(sized.withColumnRenamed("item", "item_1"))
 
     is_large = F.col("size") > SMALL_BASKET
-    large = sized.where(is_large)
+    small, large = entries.where(~is_large), entries.where(is_large)
     largest_first = Window.partitionBy("item_1").orderBy(F.desc("size"), "basket")
     ranked = large.select("item_1", "basket", F.row_number().over(largest_first).alias("place"))
     skipped = ranked.where(F.col("place") < min_support).drop("place")
-    proposing = union_all(sized.where(~is_large), large.join(skipped, skipped.columns, "left_anti"))
 
-    proposed = _pairs_in_slices(proposing)
-    return union_all(proposed, _in_skipped(proposed.drop("basket"), skipped, large))
+    proposed = _pairs_in_slices(union_all(small, large.join(skipped, skipped.columns, "left_anti")))
+    counted = _count(proposed, PAIR)
+    overlooked = _in_skipped(counted, skipped, large)
+    recounted = overlooked.groupBy(PAIR).agg((F.max("baskets") + F.count("*")).alias("baskets"))
+    either = union_all(counted, recounted).where(is_frequent)
+    frequent = either.groupBy(PAIR).agg(F.max("baskets").alias("baskets"))
+    return frequent, union_all(proposed, overlooked.drop("baskets"))
 
 
 def _pairs_in_slices(entries: DataFrame) -> DataFrame:
@@ -77,7 +89,7 @@ def _pairs_in_slices(entries: DataFrame) -> DataFrame:
 def _in_skipped(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataFrame:
     """The occurrences of pairs in baskets that one of their items skipped."""
     both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (one, other)"
-    ends = pairs.distinct().selectExpr("*", both_ways)
+    ends = pairs.selectExpr("*", both_ways)
     possible = lookup(ends, skipped.toDF("one", "basket"), "one", "inner")
     members = large.selectExpr("basket", "item_1 AS other")
     found = lookup(possible, members, ["basket", "other"], "left_semi")
@@ -86,7 +98,7 @@ def _in_skipped(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataF
 
 def _extend(sets: DataFrame, others: DataFrame, size: int, same: list[str]) -> DataFrame:
     """Join occurrences of sets that differ in their last item only, the rarer one first."""
-    items = [f"item_{place}" for place in range(1, size + 2)]
+    items = _items(size + 1)
     *prefix, last, added = items
     support, added_support = f"support_{size}", f"support_{size + 1}"
     additions = others.selectExpr(
