@@ -118,8 +118,8 @@ def _keyed_upserts(
 ) -> DataFrame:
     """The source's changes that the target has yet to apply, with fresh keys where needed.
 
-    Blocks are entered in the ledger before they are used, so a key is never issued twice, not even
-    after its row is deleted.
+    The key is the target's first column. Blocks are entered in the ledger before they are used, so
+    a key is never issued twice, not even after its row is deleted.
     """
     valid, dimension, ledger = warehouse[source], warehouse[target], warehouse[key_ledger(target)]
     if ledger.mark < valid.version:

@@ -9,7 +9,6 @@ is skipped. A table has one writer at a time.
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.changes import DELETE, INSERT, merge_changes, row_periods, surviving_rows
 from martwright.storage.folders import Folder
 from martwright.storage.progress import START
-from martwright.storage.scratch import cached, materialize
+from martwright.storage.scratch import materialize, scratch_scope
 
 # The kinds of write. All but an append hold the whole table, and supersede the writes before them.
 CREATE, APPEND, REPLACE, COMPACT = "create", "append", "replace", "compact"
@@ -206,12 +205,15 @@ class KeyedTable(Table):
         """Store the changes `work_out(stored, incoming)`, unless the table has reached `mark`.
 
         `stored` holds only the rows that the incoming ones match, by key or by `match_on`. The
-        incoming rows are measured first, so that a small batch filters the table where it lies
-        and only the rows it touches are shuffled. Without a mark, progress stays as it is.
+        incoming rows are written out first, so that Spark knows their size: a small batch filters
+        the table where it lies, and only the rows it touches are shuffled. Without a mark,
+        progress stays as it is.
         """
         if mark is not None and mark <= self.mark:
             return
-        with cached(incoming) if self._has_data() else nullcontext():
+        with scratch_scope():
+            if self._has_data():
+                incoming = materialize(incoming)
             stored = self.read(matching=incoming.select(*(match_on or self.key)))
             self._write(work_out(stored, incoming), APPEND, mark or self.mark)
 
