@@ -2,7 +2,8 @@
 
 In each pass every node joins the neighbour, or itself, with the lowest hash, and the groups become
 the nodes of a smaller graph. A constant share of the nodes is expected to go each time, so even one
-long chain takes a logarithmic number of passes. No component is ever gathered in one task.
+long chain takes a logarithmic number of passes. Each hash serves two passes, which is enough to
+collapse a star of any size. No component is ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     mergers = []
     while not links.isEmpty():
-        mergers.append(_choose_groups(links, seed=len(mergers)))
+        mergers.append(materialize(_choose_groups(links, seed=len(mergers) // 2)))
         links = materialize(_contract(links, mergers[-1]))
 
     components = links.selectExpr("a AS node", "a AS component").limit(0)
