@@ -5,7 +5,8 @@ tokens that speak clearly for toxicity form a lexicon. All others are pooled int
 is slightly negative. A linear scan then finds every maximal segment, however long the text around
 it. Segment scores in clean text follow an extreme-value law, which is fitted and gives each segment
 a p-value that allows for the length of its text. A document's significant segments add up to its
-evidence, and a logistic curve turns that into a probability.
+evidence, and a logistic curve turns that into a probability. The law and the curve are fitted on
+training texts scored by lexicons that were learned without them.
 """
 
 import math
@@ -29,38 +30,46 @@ from martwright.storage.scratch import materialize, scratch_scope
 # The longest token in the lexicon gives the score.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# The weight of the Dirichlet prior in documents per token, shared as the classes' sizes are.
-PRIOR_DOCUMENTS = 1.0
+# A document adds one to a token's count for each different word that has it, up to this many, so
+# that no single rant makes a token toxic.
+MOST_PER_DOCUMENT = 5
+
+# The weight of the Dirichlet prior in counts per token, shared as the classes' sizes are.
+PRIOR_COUNT = 1.0
 
 # A token enters the lexicon if it is this many times likelier in toxic text, and so surely that
-# chance would let in no more than the second number of all tokens.
-LEAST_ODDS = 4.0
-CHANCE_TOKENS = 10
+# chance would let in less than one of all tokens.
+LEAST_ODDS = 8.0
+
+N_FOLDS = 5
 
 # Texts with the same lowest hash among their word sequences of this length are taken for copies.
 FAMILY_WORDS = 3
 
 CURVE_PENALTY = 0.1
 
-PASSAGES = "n_words bigint, passages array<struct<start: bigint, end: bigint, score: double>>"
+PASSAGES = """
+    n_words bigint,
+    passages array<struct<start: bigint, end: bigint, n_hits: bigint, score: double>>
+"""
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Token hashes with their log-odds, and the log-odds of any other word.
 
-    Row 2 of `log_odds` is for new text. Rows 0 and 1 leave out one clean or one toxic document,
-    and so score a training document as if it had not been seen. NaN marks too little evidence.
+    Row `i` of `log_odds` was learned without fold `i` of the training texts, and the last row from
+    all of them. NaN marks too little evidence.
     """
 
     tokens: np.ndarray
     log_odds: np.ndarray
     ordinary: float
 
-    def word_scores(self, words: Words, left_out: np.ndarray) -> np.ndarray:
-        """The log-odds of each word. `left_out` names the row of `log_odds` for each text."""
+    def word_scores(self, words: Words, folds: np.ndarray) -> np.ndarray:
+        """The log-odds of each word. `folds` names the row of `log_odds` for each text."""
         scores = np.full(len(words.starts), self.ordinary)
-        row = np.repeat(left_out, words.counts)
+        row = np.repeat(folds, words.counts)
         for places, tokens in _tokens(words):
             entry = pc.index_in(tokens, pa.array(self.tokens)).fill_null(-1).to_numpy()
             places, entry = places[entry >= 0], entry[entry >= 0]
@@ -68,11 +77,10 @@ class Lexicon:
             scores[places] = np.where(np.isnan(found), scores[places], found)
         return scores
 
-    def passages(self, texts: pa.Array, labels: pa.Array | None = None) -> list:
+    def passages(self, texts: pa.Array, folds: pa.Array) -> list:
         """The number of words of each text, and its maximal segments by character."""
         words = _words(texts)
-        left_out = np.full(len(texts), 2) if labels is None else labels.to_numpy()
-        scores = self.word_scores(words, left_out)
+        scores = self.word_scores(words, folds.to_numpy())
         continuations = np.flatnonzero(words.texts.values >> 6 == 2)
 
         def characters(start: int, end: int) -> int:
@@ -84,11 +92,11 @@ class Lexicon:
             first_word, origin = words.bounds[text], words.texts.offsets[text]
             own = scores[first_word : words.bounds[text + 1]]
             totals, gains = np.append(0, np.cumsum(own)), np.flatnonzero(own > 0)
-            steps = zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist())
+            steps = zip(range(len(gains)), totals[gains].tolist(), totals[gains + 1].tolist())
             for first, last, before, after in maximal_segments(steps):
-                start = characters(origin, words.starts[first_word + first])
-                end = characters(origin, words.ends[first_word + last])
-                found[text].append((start, end, after - before))
+                start = characters(origin, words.starts[first_word + gains[first]])
+                end = characters(origin, words.ends[first_word + gains[last]])
+                found[text].append((start, end, last - first + 1, after - before))
         return [words.counts, found]
 
 
@@ -101,9 +109,10 @@ class ExtremeValueLaw:
     significance: float
 
     def assess(self, rows: DataFrame) -> DataFrame:
-        """Keep the significant `passages`, with their `p_value`, and add up their `evidence`.
+        """Keep the significant `passages`, with their `p_value`, and sum up their `evidence`.
 
-        A text with none has the lesser evidence of its best segment.
+        That is a constant, their total of `-ln(p_value)` (for a text with none, that of its best
+        segment), and their hits beyond the first, since one word alone is often innocent.
         """
 
         def with_p_value(passage: Column) -> Column:
@@ -112,19 +121,20 @@ class ExtremeValueLaw:
 
         significant = F.filter("passages", lambda p: p["p_value"] <= self.significance)
         total = F.aggregate(significant, F.lit(0.0), lambda so_far, p: so_far - F.ln(p["p_value"]))
-        best = -F.ln(F.array_min("passages.p_value"))
+        surprise = F.greatest(total, -F.ln(F.array_min("passages.p_value")))
+        further_hits = F.aggregate(significant, F.lit(0.0), lambda n, p: n + p["n_hits"] - 1)
+        evidence = F.array(F.lit(1.0), F.log1p(surprise), F.log1p(further_hits))
         tested = rows.withColumn("passages", F.transform("passages", with_p_value))
-        return tested.withColumns({"passages": significant, "evidence": F.greatest(total, best)})
+        return tested.withColumns({"passages": significant, "evidence": evidence})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its chance segments, and the curve from evidence to probability."""
+    """A lexicon, the law of its chance segments, and the weight of each kind of evidence."""
 
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
-    slope: float
+    weights: tuple[float, float, float]
 
 
 def train_toxicity(
@@ -145,13 +155,13 @@ def train_toxicity(
         drawn = F.broadcast(sample_labels(labels, max_rows_per_label))
         sample = _one_per_family(documents.select("doc_id", "text").join(drawn, "doc_id"))
         lexicon = _learn_lexicon(sample, max_tokens)
-        inputs = [F.col("text"), F.col("label")]
+        inputs = [F.col("text"), F.col("fold")]
         scanned = annotate(sample, inputs, lexicon.passages, PASSAGES, ["label", "weight"])
         scanned = materialize(scanned)
         law = _fit_law(scanned.where("label = 0"), significance)
         if not len(lexicon.tokens):
-            return ToxicityModel(lexicon, law, -math.inf, 0.0)
-        return ToxicityModel(lexicon, law, *_fit_curve(law.assess(scanned)))
+            return ToxicityModel(lexicon, law, (-math.inf, 0.0, 0.0))
+        return ToxicityModel(lexicon, law, _fit_curve(law.assess(scanned)))
 
 
 def score_toxicity(
@@ -164,7 +174,7 @@ def score_toxicity(
 
     The struct has `score` (the probability of being toxic), `predicted` (1 from `threshold` up),
     `n_words`, and the significant `passages`: `start` and exclusive `end` in characters from 0,
-    `score` and `p_value`. Of tied segments the shorter is reported.
+    `n_hits` (words in the lexicon), `score` and `p_value`. Of tied segments the shorter is reported.
 
     Null and empty texts have no passage and the lowest score. Texts of any length are scanned
     whole, each on its own: repeated rows give repeated results, and no rows give no rows. Columns
@@ -185,8 +195,9 @@ def _scored(
 ) -> DataFrame:
     kept = renamed_apart(keep)
     texts = documents.select(*kept.values(), text_or_empty().alias("text"))
-    scanned = annotate(texts, [F.col("text")], model.lexicon.passages, PASSAGES, list(kept))
-    score = sigmoid(model.intercept + model.slope * F.log1p("evidence"))
+    inputs = [F.col("text"), F.lit(N_FOLDS)]
+    scanned = annotate(texts, inputs, model.lexicon.passages, PASSAGES, list(kept))
+    score = sigmoid(sum(weight * F.col("evidence")[i] for i, weight in enumerate(model.weights)))
     predicted = (score >= threshold).cast("int").alias("predicted")
     toxicity = F.struct(score.alias("score"), predicted, "n_words", "passages")
     return model.law.assess(scanned).select(*kept, toxicity.alias("toxicity"))
@@ -220,30 +231,39 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     sample = sample.withColumn("text", text_or_empty())
     sample = annotate(sample, [F.col("text")], family, "family bigint", sample.columns)
     first = F.min(F.struct("doc_id", "text", "weight")).alias("first")
-    return materialize(sample.groupBy("label", "family").agg(first).select("label", "first.*"))
+    chosen = sample.groupBy("label", "family").agg(first).select("label", "first.*")
+    return materialize(chosen.withColumn("fold", F.pmod(F.hash("doc_id"), N_FOLDS)))
 
 
-def _count_tokens(texts: pa.Array, labels: pa.Array) -> list:
+def _count_tokens(texts: pa.Array, labels: pa.Array, folds: pa.Array) -> list:
     words = _words(texts)
-    places, tokens = map(np.concatenate, zip(*_tokens(words)))
-    pairs = pa.table({"token": tokens, "text": ragged.owners(words.counts)[places]})
-    pairs = pairs.group_by(["token", "text"], use_threads=False).aggregate([])
-    distinct, which = np.unique(pairs["token"].to_numpy(), return_inverse=True)
-    is_toxic = labels.to_numpy()[pairs["text"].to_numpy()] == 1
-    counts = (np.bincount(which[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
-    return [distinct, *counts]
+    kinds = _tokens(words)
+    places, tokens = map(np.concatenate, zip(*kinds))
+    owner = ragged.owners(words.counts)
+    is_new_word = np.zeros(len(owner), bool)
+    is_new_word[np.unique(kinds[-1][1] + owner, return_index=True)[1]] = True
+
+    uses = pa.table({"token": tokens, "text": owner[places]}).filter(is_new_word[places])
+    counted = uses.group_by(["token", "text"], use_threads=False).aggregate([([], "count_all")])
+    token, text, n = (counted[name].to_numpy() for name in ("token", "text", "count_all"))
+    return [token, labels.take(text), folds.take(text), np.minimum(n, MOST_PER_DOCUMENT)]
 
 
 def _learn_lexicon(sample: DataFrame, max_tokens: int) -> Lexicon:
-    """Tokens are counted once per document, so that no single rant makes a word toxic."""
-    partial_counts = map_chunks(
-        sample.select("text", "label"), _count_tokens, "token bigint, toxic bigint, clean bigint"
+    def counts_without_each_fold(label: int) -> Column:
+        others = [(F.col("label") == label) & (F.col("fold") != i) for i in range(N_FOLDS + 1)]
+        return F.array([F.sum(F.when(counted, F.col("n")).otherwise(0)) for counted in others])
+
+    schema = "token bigint, label int, fold int, n int"
+    counts = materialize(
+        map_chunks(sample.select("text", "label", "fold"), _count_tokens, schema)
+        .groupBy("token")
+        .agg(counts_without_each_fold(1).alias("toxic"), counts_without_each_fold(0).alias("clean"))
     )
-    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counts = materialize(partial_counts.groupBy("token").agg(*totals))
-    n_toxic, n_clean, n_tokens = counts.agg(*totals, F.count("*")).first()
+    versions = [(F.col("toxic")[i], F.col("clean")[i]) for i in range(N_FOLDS + 1)]
+    n_toxic, n_clean, n_tokens = counts.agg(*map(F.sum, versions[-1]), F.count("*")).first()
     if not n_toxic or not n_clean:
-        return Lexicon(np.empty(0, np.int64), np.empty((3, 0)), 0.0)
+        return Lexicon(np.empty(0, np.int64), np.empty((len(versions), 0)), 0.0)
     share = n_toxic / (n_toxic + n_clean)
 
     def surprise(toxic: Column, clean: Column) -> Column:
@@ -252,24 +272,24 @@ def _learn_lexicon(sample: DataFrame, max_tokens: int) -> Lexicon:
         return sum(F.when(n > 0, n * F.ln(n / (toxic + clean) / p)).otherwise(0) for n, p in sides)
 
     def log_odds(toxic: Column, clean: Column) -> Column:
-        odds = (toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS)
-        is_sure = surprise(toxic, clean) >= math.log(n_tokens / CHANCE_TOKENS)
-        return F.when(is_sure & (odds >= LEAST_ODDS), F.ln(odds))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    versions = {
-        "without_clean": log_odds(toxic, F.greatest(clean - 1, F.lit(0))),
-        "without_toxic": log_odds(toxic - 1, clean),
-        "with_all": log_odds(toxic, clean),
-    }
-    telling = counts.where("toxic > 0").withColumns(versions).where(F.isnotnull("without_clean"))
-    table = telling.orderBy(surprise(toxic, clean).desc(), "token").limit(max_tokens).toArrow()
-    other_toxic = n_toxic - table["toxic"].to_numpy().sum() + PRIOR_DOCUMENTS * share
-    other_clean = n_clean - table["clean"].to_numpy().sum() + PRIOR_DOCUMENTS * (1 - share)
+        odds = (toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT)
+        is_telling = (odds >= LEAST_ODDS) & (surprise(toxic, clean) >= math.log(n_tokens))
+        return F.when(is_telling, F.ln(odds))
+
+    scores = {f"log_odds_{i}": log_odds(*version) for i, version in enumerate(versions)}
+    table = (
+        counts.withColumns(scores | dict(zip(("toxic", "clean"), versions[-1])))
+        .dropna("all", subset=list(scores))
+        .orderBy(surprise(F.col("toxic"), F.col("clean")).desc(), "token")
+        .limit(max_tokens)
+        .toArrow()
+    )
+    other_toxic = n_toxic - table["toxic"].to_numpy().sum() + PRIOR_COUNT * share
+    other_clean = n_clean - table["clean"].to_numpy().sum() + PRIOR_COUNT * (1 - share)
     return Lexicon(
         table["token"].to_numpy(),
-        np.array([table[name].to_numpy() for name in versions]),
-        math.log(other_toxic / n_toxic) - math.log(other_clean / n_clean),
+        np.array([table[name].to_numpy() for name in scores]),
+        min(0.0, math.log(other_toxic / n_toxic) - math.log(other_clean / n_clean)),
     )
 
 
@@ -283,10 +303,11 @@ def _fit_law(clean: DataFrame, significance: float) -> ExtremeValueLaw:
     return ExtremeValueLaw(n_segments * math.exp(decay * floor) / n_words, decay, significance)
 
 
-def _fit_curve(assessed: DataFrame) -> tuple[float, float]:
+def _fit_curve(assessed: DataFrame) -> tuple[float, float, float]:
+    """The weights of a logistic fit in which more evidence never lowers the probability."""
     rows = assessed.select("label", "weight", "evidence").toPandas()
-    inputs = np.column_stack([np.ones(len(rows)), np.log1p(rows["evidence"])])
-    signs = 2 * rows[["label"]].to_numpy() - 1
-    weights = (rows["weight"] / rows["weight"].mean()).to_numpy()
-    intercept, slope = fit_logistic(signs * inputs, weights, CURVE_PENALTY)
-    return float(intercept), max(0.0, float(slope))
+    signed = np.stack(rows["evidence"]) * (2 * rows[["label"]].to_numpy() - 1)
+    row_weights = (rows["weight"] / rows["weight"].mean()).to_numpy()
+    while (weights := fit_logistic(signed, row_weights, CURVE_PENALTY))[1:].min() < 0:
+        signed[:, 1 + weights[1:].argmin()] = 0
+    return tuple(weights.tolist())
