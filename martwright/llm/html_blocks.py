@@ -41,6 +41,7 @@ FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 
+TAG_START = re.compile(r"<[A-Za-z/!]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -78,9 +79,11 @@ class _OpenTag:
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's block elements, the root first and parents before children, and its blocks."""
+    if cut_off := TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     reader = _BlockReader()
     # Some versions of the parser raise on a marked section, which browsers take as a comment.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     for element in reversed(reader.elements[1:]):
