@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.alignment import is_similar, spanning_links
+from martwright.llm.link_classes import least_connected_nodes
 from martwright.llm.order_minhash import Shingles
 from martwright.llm.steps import broadcast_if_few, result_of
 from martwright.llm.texts import annotate, literal_column, text_or_empty
-from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize
 
@@ -100,18 +100,17 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     copies = lookup(sketched, nodes.select("digest", "node"), "digest", "inner")
     copy_links = copies.where("doc_id != node").selectExpr("doc_id AS a", "node AS b")
 
-    members = materialize(_bucket_members(nodes))
-    sequences = materialize(_shingle_sequences(texts, members, similarity))
+    candidates = materialize(_candidates(nodes))
+    members = materialize(_with_leaders(candidates))
+    sequences = materialize(_shingle_sequences(texts, candidates, similarity))
     leader_links = _leader_links(members, sequences, similarity.threshold)
-    led = materialize(connected_components(copy_links.union(leader_links)))
+    led = least_connected_nodes(copy_links.union(leader_links))
 
     followers = _relabel(members.where("node != leader").withColumn("class", F.col("node")), led)
-    tile_links = _tile_links(materialize(followers), sequences, similarity.threshold)
+    tiled = least_connected_nodes(_tile_links(followers, sequences, similarity.threshold))
     ids = sketched.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    classed = _relabel(ids.withColumn("class", F.col("doc_id")), led)
-    classed = materialize(_relabel(classed, connected_components(tile_links)))
-    names = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return lookup(classed, names, "class").select("doc_id", "class_id", "n_rows")
+    classed = _relabel(_relabel(ids.withColumn("class", F.col("doc_id")), led), tiled)
+    return classed.selectExpr("doc_id", "class AS class_id", "n_rows")
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -126,16 +125,17 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> list:
     return [np.diff(shingles.bounds), buckets]
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Every `node` of every `bucket` that has several, with the bucket's `leader`."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Each `node` that shares `buckets`, with its `company`: the sum of their sizes."""
     placed = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").count().where("count > 1")
-    ranked = materialize(
-        lookup(placed, sizes, "bucket", "inner")
-        .groupBy("node", "length")
-        .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
-        .select("node", "length", "company", F.explode("buckets").alias("bucket"))
-    )
+    shared = lookup(placed, sizes, "bucket", "inner").groupBy("node", "length")
+    return shared.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+
+
+def _with_leaders(candidates: DataFrame) -> DataFrame:
+    """Every `node` of every shared `bucket`, with the bucket's `leader`."""
+    ranked = candidates.select("node", "length", "company", F.explode("buckets").alias("bucket"))
     best = F.min(F.struct(-F.col("company"), "node", "length"))
     leaders = ranked.groupBy("bucket").agg(
         best["node"].alias("leader"), best["length"].alias("leader_length")
@@ -143,15 +143,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(ranked.drop("company"), leaders, "bucket", "inner")
 
 
-def _shingle_sequences(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `shingles` of each node that shares a bucket, at four bytes each."""
+def _shingle_sequences(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `shingles` of each of the nodes, at four bytes each."""
 
     def pack(chunk: pa.Array) -> list[list[bytes]]:
         shingles = Shingles.of(chunk, similarity.shingle_words)
         sequences = np.split(shingles.hashes.astype("<u4"), shingles.bounds[1:-1])
         return [[sequence.tobytes() for sequence in sequences]]
 
-    wanted = broadcast_if_few(materialize(members.selectExpr("node AS doc_id").distinct()))
+    wanted = broadcast_if_few(nodes.selectExpr("node AS doc_id"))
     candidates = texts.where(F.isnotnull("text")).join(wanted, "doc_id", "left_semi")
     packed = annotate(candidates, [text_or_empty()], pack, "shingles binary", ["doc_id"])
     return packed.withColumnRenamed("doc_id", "node").distinct()
