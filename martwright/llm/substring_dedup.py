@@ -75,14 +75,14 @@ def without_repeated_passages(documents: DataFrame, window_words: int = 50) -> D
 
     A document that loses all its words goes. In one that loses some, `n_chars` is counted anew.
     """
-    cut = _cut_documents(documents, window_words, documents.columns)
-    columns = {name: F.col(alias) for name, alias in zip(documents.columns, cut.columns)}
-    for name, new in ("text", F.col("text")), ("n_chars", F.length("text")):
-        if name in columns:
-            typed = new.cast(documents.schema[name].dataType)
-            columns[name] = F.when(F.col("n_removed") > 0, typed).otherwise(columns[name])
+    others = [name for name in documents.columns if name != "text"]
+    cut = _cut_documents(documents, window_words, others)
+    columns = dict(zip(others, map(F.col, cut.columns)), text=F.col("text"))
+    if "n_chars" in columns:
+        recounted = F.length("text").cast(documents.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, recounted).otherwise(columns["n_chars"])
     remaining = cut.where("n_removed = 0 OR n_removed < n_words")
-    return remaining.select(*columns.values()).toDF(*columns)
+    return remaining.select([columns[name].alias(name) for name in documents.columns])
 
 
 def _cut_documents(documents: DataFrame, window_words: int, keep: Sequence[str]) -> DataFrame:
