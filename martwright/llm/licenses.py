@@ -57,7 +57,8 @@ EQUIVALENT_PHRASES = {"copyright owner": "copyright holder"}
 # A line that claims copyright: the word or the sign, then a sign, a year or a placeholder. A line
 # of the terms that happens to begin with "copyright notice" or "(c) you" is none.
 COPYRIGHT_LINE = (
-    r"^[^\p{L}\p{N}©(]*+(?:©|\(c\)\s*(?:\d{4}|copyright)|copyright\s*:?\s*(?:©|\(c\)|\d{4}|[<\[{]))"
+    r"(?i)^[^\p{L}\p{N}©(]*+"
+    r"(?:©|\(c\)\s*(?:\d{4}|copyright)|copyright\s*:?\s*(?:©|\(c\)|\d{4}|[<\[{]))"
 )
 # Such a line is short. A longer one holds more than the claim, and stays.
 LONGEST_COPYRIGHT_LINE = 200
@@ -69,7 +70,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     The result has `doc_id`, the `digest` of the entire canonical text, the `license_id` whose text
     that is (of tied ids the first, null if none), and the sorted `license_ids` that the entire
-    text, a paragraph or a line matches. Only digests are shuffled, never texts.
+    text matches or, failing that, its paragraphs and lines. Only digests are shuffled.
 
     Null and empty texts, and texts of nothing but punctuation and copyright lines, have the digest
     of the empty text and match nothing. Known texts like that, or without an id, are ignored.
@@ -91,16 +92,17 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
         F.posexplode_outer("digests").alias("place", "part"),
     )
     matched = lookup(candidates, catalogue, "part").where("place = 0 OR license_id IS NOT NULL")
+    entire = F.collect_set(F.when(F.col("place") == 0, F.col("license_id")))
+    held = F.when(F.size(entire) > 0, entire).otherwise(F.collect_set("license_id"))
     return matched.groupBy("doc_id", "digest").agg(
-        F.min(F.when(F.col("place") == 0, F.col("license_id"))).alias("license_id"),
-        F.sort_array(F.collect_set("license_id")).alias("license_ids"),
+        F.array_min(entire).alias("license_id"), F.sort_array(held).alias("license_ids")
     )
 
 
 def _canonical(rows: DataFrame, key: str) -> DataFrame:
     """The canonical `lines`, `paragraphs` and `whole` of each row's text."""
     raw_lines = F.split(F.replace(text_or_empty(), F.lit("&"), F.lit(" and ")), r"\n")
-    terms = F.filter(F.transform(raw_lines, F.lower), lambda line: ~_claims_copyright(line))
+    terms = F.filter(raw_lines, lambda line: ~_claims_copyright(line))
     lined = rows.select(key, F.transform(terms, _canonical_line).alias("lines"))
 
     # The reservation belongs to a copyright line, unless it is all that a text says.
@@ -122,9 +124,10 @@ def _claims_copyright(line: Column) -> Column:
 
 def _canonical_line(line: Column) -> Column:
     usual = F.create_map(*[F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair])
-    words = F.regexp_extract_all(line, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Word by word, most of the lower-casing takes Spark's fast path for ASCII.
+    words = F.transform(F.split(line, r"[^\p{L}\p{M}\p{N}]+"), F.lower)
     equated = F.transform(words, lambda w: F.when(w.isin(*EQUIVALENT_WORDS), usual[w]).otherwise(w))
-    return F.array_join(equated, " ")
+    return F.trim(F.array_join(equated, " "))
 
 
 def _equate_phrases(text: Column) -> Column:
