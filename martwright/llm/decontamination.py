@@ -9,8 +9,6 @@ long enough on both sides, and then the stretch there is compared with the windo
 
 import math
 import string
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +17,8 @@ from martwright.llm.steps import broadcast_if_few, result_of
 from martwright.operators.joins import lookup, union_all
 from martwright.storage.scratch import materialize
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # What a row of the index takes in memory besides its window's text.
 INDEX_ROW_BYTES = 100
@@ -61,13 +59,13 @@ def find_contamination(
     index_bytes, widths = windows.agg(
         F.sum(row_bytes * F.col("prefix_length")), F.collect_set("width")
     ).first()
-    corpus = _corpus_shingles(documents, sorted(widths) or [shingle_words])
+    corpus = _corpus_shingles(documents, sorted(widths) or [1], shingle_words)
 
     n_parts = max(1, math.ceil((index_bytes or 0) / max_index_bytes))
     parts = [windows.where(F.pmod(F.xxhash64("window"), n_parts) == i) for i in range(n_parts)]
-    most_shingles = window_words - shingle_words + 1
-    found = [_occurrences(corpus, _prefix_index(part, corpus), most_shingles) for part in parts]
-    with_items = lookup(union_all(*map(materialize, found)), item_windows, "window")
+    indexes = (_prefix_index(part, corpus, shingle_words) for part in parts)
+    found = [materialize(_verified(_candidates(corpus, index))) for index in indexes]
+    with_items = lookup(union_all(*found), item_windows, "window")
     return _per_document(with_items, min_hit_percent)
 
 
@@ -84,26 +82,26 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(rejected, same_id & same_text, "left_anti")
 
 
-def _words(text: str) -> Column:
-    # One byte-wise replace per letter is several times faster than `translate`.
-    lowered = reduce(
-        lambda column, letter: F.replace(column, F.lit(letter), F.lit(letter.lower())),
-        string.ascii_uppercase,
-        F.coalesce(F.col(text), F.lit("")),
-    )
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
+
+
+def _ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _shingle(place: Column, width: Column) -> Column:
-    return F.xxhash64(F.slice("words", place + 1, width))
+def _shingle(place: Column, width: Column, shingle_words: int) -> Column:
+    """A hash that ignores all case. That is far cheaper than A to Z alone, and loses no match."""
+    words = [F.when(width > i, F.lower(F.get("words", place + i))) for i in range(shingle_words)]
+    return F.xxhash64(*words)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", _words(_ascii_lower("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
     placed = items.select("item_id", "words", F.explode(starts).alias("start"))
-    return placed.select("item_id", window.alias("window")).distinct()
+    return placed.select("item_id", window.alias("window")).where("window != ''").distinct()
 
 
 def _distinct_windows(item_windows: DataFrame, shingle_words: int, share: float) -> DataFrame:
@@ -118,31 +116,31 @@ def _distinct_windows(item_windows: DataFrame, shingle_words: int, share: float)
     )
 
 
-def _corpus_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
+def _corpus_shingles(documents: DataFrame, widths: list[int], shingle_words: int) -> DataFrame:
     """A row for each word and shingle width, and for a text without words one at place 0.
 
-    All that follows up to the comparison stays in one generated loop, where `words` is a reference
+    All that follows up to the candidates stays in one generated loop, where `words` is a reference
     and not a copy. The outer explode keeps Spark from splitting each text twice.
     """
     texts = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words")
+        "doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
     )
     return (
         texts.select("*", F.posexplode_outer("words").alias("place", "word"))
         .withColumn("place", F.coalesce("place", F.lit(0)))
         .withColumn("shingle_width", F.explode_outer(F.lit(widths)))
-        .withColumn("shingle", _shingle(F.col("place"), F.col("shingle_width")))
+        .withColumn("shingle", _shingle(F.col("place"), F.col("shingle_width"), shingle_words))
         .select("doc_id", "text_hash", "words", "place", "shingle")
     )
 
 
-def _prefix_index(windows: DataFrame, corpus: DataFrame) -> DataFrame:
+def _prefix_index(windows: DataFrame, corpus: DataFrame, shingle_words: int) -> DataFrame:
     """Each window under its rarest shingles, by their counts in the whole corpus."""
     offsets = F.sequence(F.lit(0), F.col("length") - F.col("width"))
     shingles = (
         windows.withColumn("words", F.split("window", " "))
         .withColumn("offset", F.explode(offsets))
-        .withColumn("shingle", _shingle(F.col("offset"), F.col("width")))
+        .withColumn("shingle", _shingle(F.col("offset"), F.col("width"), shingle_words))
         .drop("words")
     )
     wanted = F.broadcast(shingles.select("shingle").distinct())
@@ -153,26 +151,34 @@ def _prefix_index(windows: DataFrame, corpus: DataFrame) -> DataFrame:
     return prefixes.selectExpr("shingle AS token", "offset", "window", "length", "width", "needed")
 
 
-def _occurrences(corpus: DataFrame, index: DataFrame, most_shingles: int) -> DataFrame:
-    """The verified occurrences, and for each text at least one row, with or without a window."""
+def _candidates(corpus: DataFrame, index: DataFrame) -> DataFrame:
+    """The `stretch` of text where each window could occur. Every text has a row that `opens` it."""
     start = F.col("place") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.size("words"))
-
-    def is_in_place(i: int) -> Column:
-        expected = F.slice("window_words", i + 1, F.col("width"))
-        is_equal = F.slice("words", start + i + 1, F.col("width")) == expected
-        return ((F.col("width") + i <= F.col("length")) & is_equal).cast("int")
-
-    contained = F.when(fits, reduce(add, map(is_in_place, range(most_shingles))) >= F.col("needed"))
-    index = F.broadcast(index.withColumn("window_words", F.split("window", " ")))
-    matched = corpus.join(index, (F.col("shingle") == F.col("token")) & contained, "left")
+    matched = corpus.join(F.broadcast(index), (F.col("shingle") == F.col("token")) & fits, "left")
+    stretch = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
     return matched.where("window IS NOT NULL OR place = 0").select(
-        "doc_id",
-        "text_hash",
+        *["doc_id", "text_hash", "window", "length", "width", "needed"],
         F.size("words").cast("bigint").alias("n_words"),
-        "window",
+        F.expr("place = 0 AS opens"),
         start.alias("first_word"),
-        (start + F.col("length") - 1).alias("last_word"),
+        # Behind a generator, the comparison cannot be pushed into the join and break up its loop.
+        F.explode_outer(F.array(stretch)).alias("stretch"),
+    )
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """Keep the `window` only where enough of its shingles stand in their places."""
+
+    def is_in_place(place: Column) -> Column:
+        return F.slice("found", place, F.col("width")) == F.slice("sought", place, F.col("width"))
+
+    places = F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)
+    is_contained = F.size(F.filter(places, is_in_place)) >= F.col("needed")
+    sides = {"found": F.split(_ascii_lower("stretch"), " "), "sought": F.split("window", " ")}
+    compared = candidates.withColumns(sides).withColumn("window", F.when(is_contained, F.col("window")))
+    return compared.where("window IS NOT NULL OR opens").selectExpr(
+        "doc_id", "text_hash", "n_words", "window", "first_word", "first_word + length - 1 last_word"
     )
 
 
