@@ -211,7 +211,9 @@ def _tile_links(followers: DataFrame, sequences: DataFrame, threshold: float) ->
         .withColumn("low", F.least("block", "partner"))
         .withColumn("high", F.greatest("block", "partner"))
     )
-    tiles = lookup(placed, sequences, "node", "inner").groupBy("bucket", "low", "high")
+    # Ranges give each task about as many rows, where hashing would let full tiles pile up.
+    tile = ["bucket", "low", "high"]
+    tiles = lookup(placed, sequences, "node", "inner").repartitionByRange(*tile).groupBy(tile)
     return tiles.applyInArrow(connect, "a bigint, b bigint")
 
 
