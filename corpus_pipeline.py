@@ -38,7 +38,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their best segmentations in place of their text."""
     others = [name for name in docs.columns if name != "text"]
-    return encode_pieces(docs, piece_vocabulary(), keep=others)
+    return encode_pieces(docs, piece_vocabulary(), keep=others, packed=True)
 
 
 STAGES = [

@@ -24,8 +24,9 @@ from martwright.llm.texts import TextBytes, annotate, text_or_empty
 CHUNK_BYTES = 2 << 20
 
 ENCODING = """
-    piece_ids array<int>,
+    piece_ids {},
     n_pieces bigint,
+    decodes_exactly boolean,
     log_probability double,
     runners_up array<struct<
         log_probability: double,
@@ -39,13 +40,18 @@ def encode_pieces(
     vocabulary: PieceVocabulary,
     n_best: int = 4,
     keep: Sequence[str] = ("doc_id",),
+    packed: bool = False,
 ) -> DataFrame:
     """For each row, its `keep` columns and the `n_best` segmentations of its whole `text`.
 
     The best is `piece_ids`, with `n_pieces` and `log_probability`. The `runners_up` follow in
     order, fewer if there are no more, as `edits` that replace the pieces from `start` up to `end`
     (from 0); `segmentation` applies them. Of tied paths, the one with the higher last id is best.
-    A character without a piece is spelled in bytes, so every segmentation decodes to the text.
+    A character without a piece is spelled in bytes, so every segmentation decodes to the text;
+    `decodes_exactly` is that check, made on the best.
+
+    With `packed`, `piece_ids` is a buffer of `vocabulary.id_type`, as training loaders read them.
+    Spark moves and writes that many times faster than an array, but `segmentation` needs an array.
 
     A null text gives null ids and the empty text no ids, both with 0 pieces. Texts of any length
     are encoded whole, each on its own: repeated rows give repeated results, and no rows give no
@@ -54,8 +60,9 @@ def encode_pieces(
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     inputs = [text_or_empty(), F.isnull("text")]
-    encode = partial(_encode, vocabulary, n_best)
-    return annotate(documents, inputs, encode, ENCODING, keep, CHUNK_BYTES)
+    encode = partial(_encode, vocabulary, n_best, packed)
+    schema = ENCODING.format("binary" if packed else "array<int>")
+    return annotate(documents, inputs, encode, schema, keep, CHUNK_BYTES)
 
 
 def segmentation(rank: int) -> Column:
@@ -73,7 +80,7 @@ def segmentation(rank: int) -> Column:
 def decode_pieces(
     encoded: DataFrame, vocabulary: PieceVocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row, its `keep` columns and the `text` that its `piece_ids` spell.
+    """For each row, its `keep` columns and the `text` that its `piece_ids`, packed or not, spell.
 
     Null ids give a null text. Control pieces, null elements and ids outside the vocabulary spell
     nothing, and bytes that are not UTF-8 become U+FFFD.
@@ -82,7 +89,9 @@ def decode_pieces(
     return annotate(encoded, [F.col("piece_ids")], decode, "text string", keep)
 
 
-def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array, is_null: pa.Array) -> list:
+def _encode(
+    vocabulary: PieceVocabulary, n_best: int, packed: bool, texts: pa.Array, is_null: pa.Array
+) -> list:
     spans, span_bounds = _spans(vocabulary, texts)
     distinct = spans.dictionary_encode()
     which = distinct.indices.to_numpy().astype(np.int64)
@@ -110,9 +119,15 @@ def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array, is_null:
             found.append(((score - regret) / SCORE_SCALE, edits))
         return found
 
+    bounds = places[span_bounds]
+    if packed:
+        piece_ids = _binary(ids.astype(vocabulary.id_type), bounds * vocabulary.id_type.itemsize)
+    else:
+        piece_ids = pa.LargeListArray.from_arrays(bounds, ids)
     return [
-        pa.LargeListArray.from_arrays(places[span_bounds], ids, mask=pc.and_(is_null, True)),
-        np.diff(places[span_bounds]),
+        pc.if_else(is_null, None, piece_ids),
+        np.diff(bounds),
+        pc.equal(_spell(vocabulary, ids, bounds), texts.cast(pa.large_binary())),
         scores / SCORE_SCALE,
         list(map(runners_up, span_bounds[:-1].tolist(), span_bounds[1:].tolist(), scores.tolist())),
     ]
@@ -128,26 +143,40 @@ def _spans(vocabulary: PieceVocabulary, texts: pa.Array) -> tuple[pa.Array, np.n
     is_cut[1:-1] = ~vocabulary.inner_pairs.take(values[:-1].astype(np.uint16) << 8 | values[1:])
     is_cut[joined.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined.raw)]
-    spans = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return spans, np.searchsorted(cuts, joined.offsets)
+    return _binary(joined.raw, cuts), np.searchsorted(cuts, joined.offsets)
 
 
 def _cheapest(regrets: np.ndarray, n: int) -> np.ndarray:
     """The places of the `n` lowest regrets, in order. Of equals the first are taken."""
-    limit = np.partition(regrets, n - 1)[n - 1] if len(regrets) > n else NO_ALTERNATIVE
-    low = np.flatnonzero(regrets <= min(limit, NO_ALTERNATIVE - 1))
-    return np.sort(low[np.argsort(regrets[low], kind="stable")[:n]])
+    left, places = regrets.copy(), []
+    while len(places) < n and len(left) and left[place := left.argmin()] < NO_ALTERNATIVE:
+        left[place] = NO_ALTERNATIVE
+        places.append(place)
+    return np.array(sorted(places), np.int64)
 
 
-def _decode(vocabulary: PieceVocabulary, id_lists: pa.Array) -> list[list[str | None]]:
+def _decode(vocabulary: PieceVocabulary, piece_ids: pa.Array) -> list[list[str | None]]:
     nothing = len(vocabulary.spellings)
-    ids = id_lists.flatten().fill_null(nothing).to_numpy()
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
-    spelled = TextBytes.of(spellings.take(np.where((0 <= ids) & (ids < nothing), ids, nothing)))
-    lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-    offsets = spelled.offsets[ragged.bounds_of(lengths)].tolist()
-    lead = b" " if vocabulary.leading_space else b""
-    texts = [spelled.raw[a:b].removeprefix(lead) for a, b in zip(offsets, offsets[1:])]
-    present = id_lists.is_valid().to_pylist()
-    return [[text.decode(errors="replace") if has else None for text, has in zip(texts, present)]]
+    if pa.types.is_list(piece_ids.type):
+        ids = piece_ids.flatten().fill_null(nothing).to_numpy()
+        bounds = ragged.bounds_of(pc.list_value_length(piece_ids).fill_null(0).to_numpy())
+    else:
+        buffers = TextBytes.of(piece_ids.fill_null(b""))
+        ids = np.frombuffer(buffers.raw, vocabulary.id_type).astype(np.int64)
+        bounds = buffers.offsets // vocabulary.id_type.itemsize
+    texts = _spell(vocabulary, np.where((0 <= ids) & (ids < nothing), ids, nothing), bounds)
+    present = zip(texts.to_pylist(), piece_ids.is_valid().to_pylist())
+    return [[text.decode(errors="replace") if has_ids else None for text, has_ids in present]]
+
+
+def _spell(vocabulary: PieceVocabulary, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    spelled = TextBytes.of(pa.array([*vocabulary.spellings, b""], pa.large_binary()).take(ids))
+    texts = _binary(spelled.raw, spelled.offsets[bounds])
+    if not vocabulary.leading_space:
+        return texts
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+
+def _binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -7,6 +7,7 @@ path from the end can still gain, so a best-first search backwards completes pat
 
 import heapq
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -59,34 +60,33 @@ class Lattices:
         """The paths through a chain of strings, best first: each one's regret and pieces by string.
 
         The heap holds partial paths by their regret, the score they must end below the best path.
-        Of equals the latest comes first, so that ties are followed to the end one at a time.
+        The Viterbi edge into a node adds no regret, so the path in hand follows it at once.
         """
         starts, ends = self.starts[strings].tolist(), self.ends[strings].tolist()
-        recency = count(0, -1)
-        edges_into: dict[int, list] = {}
-        heap = [(0, next(recency), len(strings) - 1, ends[-1], None)]
+        ways_into, arrival = cache(self._ways_into), count()
+        heap = [(0, next(arrival), len(strings) - 1, ends[-1], None)]
         while heap:
-            regret, _, link, node, suffix = heapq.heappop(heap)
-            if node == starts[link] and link == 0:
-                yield regret, _unwind(suffix, len(strings))
-                continue
-            if node == starts[link]:
-                link, node = link - 1, ends[link - 1]
-            if node not in edges_into:
-                edges_into[node] = self._edges_into(node, starts[link])
-            for loss, source, piece in edges_into[node]:
-                step = (link, piece, suffix)
-                heapq.heappush(heap, (regret + loss, next(recency), link, source, step))
-
-    def _edges_into(self, node: int, start: int) -> list[tuple[int, int, int]]:
-        """What taking each edge loses against the best way to the node, its source and its piece."""
+            regret, _, last_link, node, suffix = heapq.heappop(heap)
+            for link in range(last_link, -1, -1):
+                while node != starts[link]:
+                    node, piece, detours = ways_into(node, starts[link])
+                    for loss, source, other in detours:
+                        step = (link, other, suffix)
+                        heapq.heappush(heap, (regret + loss, next(arrival), link, source, step))
+                    suffix = (link, piece, suffix)
+                node = ends[link - 1]
+            yield regret, _unwind(suffix, len(strings))
+
+    def _ways_into(self, node: int, start: int) -> tuple[int, int, list[tuple[int, int, int]]]:
+        """The source and piece of the Viterbi edge, and loss, source and piece of each other one."""
         ids, raw, forward = self._vocabulary.ids, self._raw, self.forward.item
         sources = range(max(start, node - self._longest), node)
         edges = [(s, ids[spelling]) for s in sources if (spelling := raw[s:node]) in ids]
-        if self._lacks_piece[node - 1]:
+        if self._lacks_piece.item(node - 1):
             edges.append((node - 1, self._vocabulary.byte_ids.item(raw[node - 1])))
-        score = self._vocabulary.scores.item
-        return [(forward(node) - forward(s) - score(piece), s, piece) for s, piece in edges]
+        best, top, score = self.last_piece.item(node), forward(node), self._vocabulary.scores.item
+        detours = [(top - forward(s) - score(piece), s, piece) for s, piece in edges if piece != best]
+        return node - self._piece_lengths.item(best), best, detours
 
     def _edges_by_depth(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The edges that end after one byte of their string, then after two, and so on."""

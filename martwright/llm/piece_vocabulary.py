@@ -36,6 +36,11 @@ class PieceVocabulary:
     parent: np.ndarray
     piece_at: np.ndarray
 
+    @property
+    def id_type(self) -> np.dtype:
+        """How packed ids are stored: little-endian, in 16 bits if they fit and else in 32."""
+        return np.dtype("<u2" if len(self.spellings) <= 1 << 16 else "<u4")
+
     @classmethod
     def load(cls, model_file: str) -> "PieceVocabulary":
         """Read a model with byte fallback. Its normalisation rules, which lose text, are not used.

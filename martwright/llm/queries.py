@@ -12,7 +12,7 @@ from martwright.llm.language_id import identify_languages, train_language_models
 from martwright.llm.license_catalogue import bundled_licenses
 from martwright.llm.licenses import scan_licenses
 from martwright.llm.near_dedup import near_duplicate_classes
-from martwright.llm.piece_encoding import decode_pieces, encode_pieces
+from martwright.llm.piece_encoding import encode_pieces
 from martwright.llm.piece_vocabulary import PieceVocabulary
 from martwright.llm.pivot_search import build_pivot_table, search_top_k
 from martwright.llm.substring_dedup import remove_repeated_passages
@@ -47,12 +47,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """The four best segmentations of every document, and whether the best `decodes_exactly`."""
-    vocabulary = piece_vocabulary(model_file)
-    documents = read_table(spark, data_dir, "documents").withColumn("sent", F.xxhash64("text"))
-    encoded = encode_pieces(documents, vocabulary, keep=["doc_id", "sent"])
-    decoded = decode_pieces(encoded, vocabulary, keep=encoded.columns)
-    checked = decoded.withColumn("decodes_exactly", F.xxhash64("text") == F.col("sent"))
-    return checked.drop("text", "sent")
+    documents = read_table(spark, data_dir, "documents")
+    return encode_pieces(documents, piece_vocabulary(model_file), packed=True)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -106,7 +107,9 @@ def test_the_library_decodes_the_supplied_documents_from_our_ids(spark, small_di
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     encoded = by_id(document_pieces(spark, small_dir))
     originals = read_table(spark, small_dir, "documents").collect()
-    assert all(library.decode(encoded[row.doc_id].piece_ids) == row.text for row in originals)
+    for row in originals:
+        ids = np.frombuffer(encoded[row.doc_id].piece_ids, "<u2")
+        assert library.decode(ids.tolist()) == row.text
     assert all(row.decodes_exactly for row in encoded.values())
     by_merging = sum(len(library.encode(row.text)) for row in originals)
     assert sum(row.n_pieces for row in encoded.values()) == pytest.approx(by_merging, rel=0.03)
