@@ -17,8 +17,8 @@ from martwright.llm.steps import broadcast_if_few, result_of
 from martwright.operators.joins import lookup, union_all
 from martwright.storage.scratch import materialize
 
-# All of ASCII but its letters and digits.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but its digits and lower-case letters.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # What a row of the index takes in memory besides its window's text.
 INDEX_ROW_BYTES = 100
@@ -59,11 +59,14 @@ def find_contamination(
     index_bytes, widths = windows.agg(
         F.sum(row_bytes * F.col("prefix_length")), F.collect_set("width")
     ).first()
-    corpus = _corpus_shingles(documents, sorted(widths) or [1], shingle_words)
+    widths = sorted(widths) or [1]
+    # Rarity decides only how many candidates there are, so counting skips the costly lower-casing.
+    as_written = _corpus_shingles(documents, F.col("text"), widths)
+    corpus = _corpus_shingles(documents, _ascii_lower("text"), widths)
 
     n_parts = max(1, math.ceil((index_bytes or 0) / max_index_bytes))
     parts = [windows.where(F.pmod(F.xxhash64("window"), n_parts) == i) for i in range(n_parts)]
-    indexes = (_prefix_index(part, corpus, shingle_words) for part in parts)
+    indexes = (_prefix_index(part, as_written, max(widths)) for part in parts)
     found = [materialize(_verified(_candidates(corpus, index))) for index in indexes]
     with_items = lookup(union_all(*found), item_windows, "window")
     return _per_document(with_items, min_hit_percent)
@@ -86,14 +89,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
-def _ascii_lower(text: Column | str) -> Column:
+def _ascii_lower(text: str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _shingle(place: Column, width: Column, shingle_words: int) -> Column:
-    """A hash that ignores all case. That is far cheaper than A to Z alone, and loses no match."""
-    words = [F.when(width > i, F.lower(F.get("words", place + i))) for i in range(shingle_words)]
-    return F.xxhash64(*words)
+def _shingle(place: Column, width: Column, widest: int) -> Column:
+    return F.xxhash64(*[F.when(width > i, F.get("words", place + i)) for i in range(widest)])
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -116,38 +117,38 @@ def _distinct_windows(item_windows: DataFrame, shingle_words: int, share: float)
     )
 
 
-def _corpus_shingles(documents: DataFrame, widths: list[int], shingle_words: int) -> DataFrame:
+def _corpus_shingles(documents: DataFrame, text: Column, widths: list[int]) -> DataFrame:
     """A row for each word and shingle width, and for a text without words one at place 0.
 
     All that follows up to the candidates stays in one generated loop, where `words` is a reference
     and not a copy. The outer explode keeps Spark from splitting each text twice.
     """
     texts = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
+        "doc_id", F.xxhash64("text").alias("text_hash"), _words(text).alias("words")
     )
     return (
         texts.select("*", F.posexplode_outer("words").alias("place", "word"))
         .withColumn("place", F.coalesce("place", F.lit(0)))
         .withColumn("shingle_width", F.explode_outer(F.lit(widths)))
-        .withColumn("shingle", _shingle(F.col("place"), F.col("shingle_width"), shingle_words))
+        .withColumn("shingle", _shingle(F.col("place"), F.col("shingle_width"), max(widths)))
         .select("doc_id", "text_hash", "words", "place", "shingle")
     )
 
 
-def _prefix_index(windows: DataFrame, corpus: DataFrame, shingle_words: int) -> DataFrame:
+def _prefix_index(windows: DataFrame, corpus: DataFrame, widest: int) -> DataFrame:
     """Each window under its rarest shingles, by their counts in the whole corpus."""
     offsets = F.sequence(F.lit(0), F.col("length") - F.col("width"))
     shingles = (
         windows.withColumn("words", F.split("window", " "))
         .withColumn("offset", F.explode(offsets))
-        .withColumn("shingle", _shingle(F.col("offset"), F.col("width"), shingle_words))
+        .withColumn("shingle", _shingle(F.col("offset"), F.col("width"), widest))
         .drop("words")
     )
     wanted = F.broadcast(shingles.select("shingle").distinct())
     counts = materialize(corpus.join(wanted, "shingle", "left_semi").groupBy("shingle").count())
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     ranked = lookup(shingles, counts, "shingle").withColumn("rank", F.row_number().over(by_rarity))
-    prefixes = ranked.where("rank <= prefix_length AND count IS NOT NULL")
+    prefixes = ranked.where("rank <= prefix_length")
     return prefixes.selectExpr("shingle AS token", "offset", "window", "length", "width", "needed")
 
 
@@ -175,8 +176,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
     places = F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)
     is_contained = F.size(F.filter(places, is_in_place)) >= F.col("needed")
-    sides = {"found": F.split(_ascii_lower("stretch"), " "), "sought": F.split("window", " ")}
-    compared = candidates.withColumns(sides).withColumn("window", F.when(is_contained, F.col("window")))
+    split = candidates.withColumns({"found": F.split("stretch", " "), "sought": F.split("window", " ")})
+    compared = split.withColumn("window", F.when(is_contained, F.col("window")))
     return compared.where("window IS NOT NULL OR opens").selectExpr(
         "doc_id", "text_hash", "n_words", "window", "first_word", "first_word + length - 1 last_word"
     )

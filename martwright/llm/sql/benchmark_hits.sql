@@ -11,11 +11,14 @@ WITH split AS (
         array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))
     ]) AS passage
     FROM split WHERE item_id IS NOT NULL AND len(words) > 0
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split WHERE doc_id IS NOT NULL
 ), text_windows AS (
-    SELECT doc_id, width, generate_subscripts(words, 1) AS place, unnest([
-        array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) + 1)
-    ]) AS passage
-    FROM split, (SELECT DISTINCT width FROM item_windows) WHERE doc_id IS NOT NULL
+    SELECT doc_id, width, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    ) AS passage
+    FROM placed, (SELECT DISTINCT width FROM item_windows)
 ), hit_words AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit
     FROM text_windows JOIN item_windows USING (width, passage)
