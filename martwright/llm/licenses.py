@@ -15,6 +15,11 @@ from martwright.storage.scratch import materialize
 # Digests of known texts that may be broadcast: about 30 MB.
 MAX_BROADCAST_DIGESTS = 200_000
 
+# The capitals of the Latin, Greek and Cyrillic scripts. Translating them is as fast as `lower`, and
+# spares each executor the many seconds in which that function builds its tables.
+CAPITALS = "".join(c for c in map(chr, range(0x530)) if c != c.lower() and len(c.lower()) == 1)
+SMALL_LETTERS = "".join(map(str.lower, CAPITALS))
+
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment",
@@ -57,7 +62,7 @@ EQUIVALENT_PHRASES = {"copyright owner": "copyright holder"}
 # A line that claims copyright: the word or the sign, then a sign, a year or a placeholder. A line
 # of the terms that happens to begin with "copyright notice" or "(c) you" is none.
 COPYRIGHT_LINE = (
-    r"(?i)^[^\p{L}\p{N}©(]*+"
+    r"^[^\p{L}\p{N}©(]*+"
     r"(?:©|\(c\)\s*(?:\d{4}|copyright)|copyright\s*:?\s*(?:©|\(c\)|\d{4}|[<\[{]))"
 )
 # Such a line is short. A longer one holds more than the claim, and stays.
@@ -101,7 +106,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 def _canonical(rows: DataFrame, key: str) -> DataFrame:
     """The canonical `lines`, `paragraphs` and `whole` of each row's text."""
-    raw_lines = F.split(F.replace(text_or_empty(), F.lit("&"), F.lit(" and ")), r"\n")
+    lowered = F.translate(text_or_empty(), CAPITALS, SMALL_LETTERS)
+    raw_lines = F.split(F.replace(lowered, F.lit("&"), F.lit(" and ")), "\n")
     terms = F.filter(raw_lines, lambda line: ~_claims_copyright(line))
     lined = rows.select(key, F.transform(terms, _canonical_line).alias("lines"))
 
@@ -124,8 +130,7 @@ def _claims_copyright(line: Column) -> Column:
 
 def _canonical_line(line: Column) -> Column:
     usual = F.create_map(*[F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair])
-    # Word by word, most of the lower-casing takes Spark's fast path for ASCII.
-    words = F.transform(F.split(line, r"[^\p{L}\p{M}\p{N}]+"), F.lower)
+    words = F.split(line, r"[^\p{L}\p{M}\p{N}]+")
     equated = F.transform(words, lambda w: F.when(w.isin(*EQUIVALENT_WORDS), usual[w]).otherwise(w))
     return F.trim(F.array_join(equated, " "))
 
