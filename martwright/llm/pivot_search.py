@@ -138,7 +138,8 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    components = F.col("vector").cast("array<double>")
+    squared_length = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
     return rows.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
 
 
