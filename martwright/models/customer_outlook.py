@@ -32,8 +32,7 @@ FEATURES = (
     *[f"visits_{half_life}" for half_life in HALF_LIVES],
 )
 
-# With fewer examples than this, everyone is given the average outcome.
-MIN_EXAMPLES = 30
+# Keeps the weights finite even if the examples are few or separate perfectly.
 RIDGE = 0.005
 
 # A buyer's average order value counts as much as the shop's once they have this many orders.
@@ -107,14 +106,17 @@ def _profiles(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
 
 
 def _fit(examples: DataFrame, outcome: str, family: str) -> Column:
-    """Fit a generalised linear model, and return its prediction as an expression."""
+    """Fit a generalised linear model, and return its prediction as an expression.
+
+    If all examples had the same outcome, nothing tells them apart, and the prediction is constant.
+    """
     inputs = [F.log1p(F.zeroifnull(feature)) for feature in FEATURES]
     labelled = examples.select(
         array_to_vector(F.array(inputs)).alias("features"),
         F.col(outcome).cast("double").alias("label"),
     )
     count, mean, spread = labelled.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if count < MIN_EXAMPLES or not spread:
+    if not spread:
         return F.lit(((mean or 0.0) * count + 0.5) / (count + 1))
 
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(labelled)

@@ -1,10 +1,10 @@
-"""Recommending products from what other customers bought around the same ones.
+"""Recommending products from what is bought together, and from each customer's categories.
 
-The model is a set of rules "buyers of this also buy that". It is learned from purchases that follow
-one another within a customer's category, which takes time linear in the purchases where pairing all
-of a customer's products would not. A product's score is its share of all purchases plus the rules
-that lead to it from what the customer has. The best candidates under that score are found exactly,
-without pairing every customer with every product.
+A product's score for a customer has two parts. One is its share of its category's buyers, times the
+customer's purchases in that category. The other is the sum of the rules "orders with this also hold
+that" which lead to it from what the customer has; they come from exact counts over all orders.
+Every account is treated alike, and the best candidates under that score are found exactly, without
+pairing a customer's products with each other or every customer with every product.
 """
 
 from datetime import date
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.itemsets import frequent_pairs
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.ranking import running_totals
 from martwright.settings import CUTOFF
@@ -21,22 +22,17 @@ from martwright.storage.scratch import materialize
 
 PER_CUSTOMER = 10
 
-# A purchase is evidence about this many of the customer's following ones.
-CONTEXT = 5
-
-# The purchases of a shared account are dealt into runs of about this length before they are sorted.
-RUN_LENGTH = 1_000
-
-# A rule must be seen this often and make up this share of its product's evidence, which is padded
-# so that a rarely bought product is trusted less.
-MIN_SIGHTINGS = 2
+# A rule must hold in this many orders, and in this share of its product's orders. Their number is
+# padded, so that a rarely bought product is trusted less.
+MIN_SHARED_ORDERS = 3
 MIN_CONFIDENCE = 0.01
-EVIDENCE_PADDING = 10
+ORDER_PADDING = 10
+
+# Each customer is credited with this many purchases more, spread as everyone's are.
+PRIOR_PURCHASES = 10
 
-# Rules are averaged over a customer's products, whose number is padded in the same way. The average
-# weighs this many times as much as popularity.
-HISTORY_PADDING = 4
-RULE_WEIGHT = 2
+# No category is empty, so the empty one can name the chart of all products.
+OVERALL = ""
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -48,66 +44,66 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = C
 
 def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
     """Each buyer's best products among those sold to others only, with `position` and `score`."""
-    firsts = sales.groupBy("customer_id", "product_id", "category")
-    purchases = materialize(firsts.agg(F.min("order_date").alias("bought_on")))
+    sales = materialize(sales.select("customer_id", "order_id", "product_id", "category"))
+    owned = materialize(sales.drop("order_id").distinct())
+    products = materialize(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
+    categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
+    tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("owns"))
 
-    # From here on a product goes by its place in the chart of best sellers.
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    most_bought_first = [F.desc("buyers"), "product_id"]
-    chart = materialize(running_totals(buyers, most_bought_first, {"place": F.lit(1)}))
-    sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("owns"))
-    owned = materialize(lookup(lookup(purchases, chart, "product_id"), sizes, "customer_id"))
-
-    suggestions = lookup(_rules(owned), chart.withColumnRenamed("place", "suggested"), "suggested")
+    votes = lookup(owned, _rules(sales), "product_id", "inner")
     signals = union_all(
-        _votes(owned, suggestions),
-        lookup(_best_sellers_on_offer(owned, per_customer), chart, "place", "inner"),
-        owned.withColumn("is_owned", F.lit(True)),
+        votes.selectExpr("customer_id", "suggested AS product_id", "vote"),
+        _best_sellers_on_offer(owned, products, per_customer),
+        owned.selectExpr("customer_id", "product_id", "true AS is_owned"),
     )
-    tallies = signals.groupBy("customer_id", "place", "product_id", "buyers").agg(
+    tallies = signals.groupBy("customer_id", "product_id").agg(
         F.zeroifnull(F.sum("vote")).alias("votes"), F.count("is_owned").alias("times_owned")
     )
-    popularity = F.col("buyers") / chart.agg(F.sum("buyers")).scalar()
-    scored = tallies.where("times_owned = 0").withColumn("score", popularity + F.col("votes"))
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    described = lookup(products, categories, "category")
+    candidates = lookup(tallies.where("times_owned = 0"), described, "product_id")
+    taste = F.zeroifnull("owns") / F.col("category_buyers")
+    prior = PRIOR_PURCHASES / products.agg(F.sum("buyers")).scalar()
+    score = F.col("buyers") * (taste + prior) + F.col("votes")
+    scored = lookup(candidates, tastes, ["customer_id", "category"]).withColumn("score", score)
+
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.withColumn("position", F.row_number().over(best_first))
     best = ranked.where(F.col("position") <= per_customer)
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _rules(owned: DataFrame) -> DataFrame:
-    """Rules from `place` to `suggested`. Confidences add up to below 1, so a product has few."""
-    run = F.pmod(F.xxhash64("place"), F.ceil(F.col("owns") / RUN_LENGTH))
-    in_order = Window.partitionBy("customer_id", "category", run).orderBy("bought_on", "place")
-    following = F.collect_list("place").over(in_order.rowsBetween(1, CONTEXT))
-    neighbours = owned.select("place", following.alias("following"))
-    pairs = neighbours.select("place", F.explode("following").alias("next"))
-    unordered = pairs.groupBy(F.least(*pairs.columns), F.greatest(*pairs.columns)).count()
-    sightings = unordered.toDF("a", "b", "sightings").selectExpr(
-        "stack(2, a, b, b, a) AS (place, suggested)", "sightings"
+def _rules(sales: DataFrame) -> DataFrame:
+    """The `vote` of each `product_id` for a `suggested` one; decimal, so sums ignore their order."""
+    contents = materialize(sales.selectExpr("order_id AS basket", "product_id AS item").distinct())
+    both_ways = "stack(2, item_1, item_2, support_1, item_2, item_1, support_2)"
+    rules = frequent_pairs(contents, MIN_SHARED_ORDERS).selectExpr(
+        f"{both_ways} AS (product_id, suggested, orders)", "baskets"
     )
+    confidence = F.col("baskets") / (F.col("orders") + ORDER_PADDING)
+    sure = rules.where(confidence >= MIN_CONFIDENCE)
+    return sure.select("product_id", "suggested", confidence.cast("decimal(8,7)").alias("vote"))
 
-    evidence = sightings.groupBy("place").agg(F.sum("sightings").alias("evidence"))
-    repeated = lookup(sightings.where(F.col("sightings") >= MIN_SIGHTINGS), evidence, "place")
-    confidence = F.col("sightings") / (F.col("evidence") + EVIDENCE_PADDING)
-    return repeated.withColumn("confidence", confidence).where(confidence >= MIN_CONFIDENCE)
 
+def _best_sellers_on_offer(owned: DataFrame, products: DataFrame, wanted: int) -> DataFrame:
+    """Each customer's first `wanted` unowned products, overall and in each of their categories.
 
-def _votes(owned: DataFrame, rules: DataFrame) -> DataFrame:
-    """What each owned product adds to others' scores; decimal, so sums do not depend on order."""
-    vote = F.col("confidence") * RULE_WEIGHT / (F.col("owns") + HISTORY_PADDING)
-    applied = lookup(owned.select("customer_id", "owns", "place"), rules, "place", "inner")
-    return applied.withColumns({"place": F.col("suggested"), "vote": vote.cast("decimal(8,7)")})
-
-
-def _best_sellers_on_offer(owned: DataFrame, wanted: int) -> DataFrame:
-    """Chart places that include each customer's first `wanted` unowned ones.
-
-    Each of those lies within `wanted` places of the top of the chart or of an owned product, and no
-    further down than the customer's number of products plus `wanted`.
+    No other product can score higher without a vote. In its chart, each of these lies within
+    `wanted` places of the top or of an owned product, and no further down than the number of owned
+    products plus `wanted`.
     """
-    near_top = owned.where(F.col("place") < F.col("owns") + wanted).select("customer_id", "place")
-    top = owned.select("customer_id").distinct().withColumn("place", F.lit(0))
-    next_places = F.sequence(F.col("place") + 1, F.col("place") + wanted)
-    return union_all(near_top, top).withColumn("place", F.explode(next_places))
+
+    def in_both_charts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("category", F.explode(F.array("category", F.lit(OVERALL))))
+
+    most_bought_first, counter = [F.desc("buyers"), "product_id"], {"place": F.lit(1)}
+    charts = running_totals(in_both_charts(products), most_bought_first, counter, ["category"])
+    charts = materialize(charts.select("category", "place", "product_id"))
+
+    entries, chart_of_customer = in_both_charts(owned), ["customer_id", "category"]
+    sizes = entries.groupBy(chart_of_customer).agg(F.count("*").alias("owns"))
+    placed = lookup(lookup(entries, charts, ["category", "product_id"]), sizes, chart_of_customer)
+    near_top = placed.where(F.col("place") < F.col("owns") + wanted)
+    next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + wanted)).alias("place")
+    starts = union_all(near_top, sizes.withColumn("place", F.lit(0)))
+    places = starts.select(*chart_of_customer, next_places)
+    return lookup(places, charts, ["category", "place"], "inner").select("customer_id", "product_id")

@@ -80,9 +80,11 @@ def test_outcomes_cover_ninety_days_from_the_cutoff(spark, tmp_path):
     assert spent == ["a|0.00", "b|5.00", "c|5.00", "d|0.00"]
 
 
-def test_models_fit_without_activity_and_with_a_dominant_account(spark, tmp_path):
+@pytest.mark.parametrize("size", [14, 20])
+def test_models_fit_few_buyers_without_activity_and_with_a_dominant_account(spark, tmp_path, size):
     """Regulars order monthly and the others once, so the examples separate perfectly."""
-    months = {f"regular{n}": range(1, 11) for n in range(20)} | {f"once{n}": [2] for n in range(20)}
+    months = {f"regular{n}": range(1, 11) for n in range(size)}
+    months |= {f"once{n}": [2] for n in range(size)}
     months["guest"] = [*range(1, 11)] * 300
     orders = [f"{c}-{n},{c},2023-{m:02}-15,10" for c in months for n, m in enumerate(months[c])]
     customers = [f"{customer},name,,2020-01-01" for customer in months]
@@ -96,6 +98,14 @@ def test_models_fit_without_activity_and_with_a_dominant_account(spark, tmp_path
     assert spend["guest"] == pytest.approx(9_000, rel=0.5)
 
 
+def test_two_buyers_are_enough_to_learn_from(spark, tmp_path):
+    orders = "1,once,2023-02-15,5;" + ";".join(f"{m},often,2023-{m:02}-15,5" for m in range(2, 11))
+    customers = batch(NOW, "once,name,,2020-01-01;often,name,,2020-01-01")
+    data_dir = write_feeds(tmp_path, {CUSTOMERS: customers, ORDERS: batch(NOW, orders)})
+    churn = dict(churn_prediction(spark, data_dir).drop("churned").collect())
+    assert churn["often"] < 0.5 < churn["once"]
+
+
 def test_segments_are_compact_and_settled(spark, medium_dir):
     buyers = customer_segments(spark, medium_dir).toPandas()
     logs = np.log1p(buyers[["recency_days", "frequency", "monetary"]].astype(float))
@@ -118,8 +128,10 @@ def test_each_of_few_distinct_points_gets_its_own_segment(spark, tmp_path, amoun
     assert sorted(set(segments.collect())) == list(enumerate(sorted(set(amounts))))
 
 
-@pytest.mark.parametrize("folder", ["messy_dir", "medium_dir"])
-def test_recommendations_are_new_complete_and_no_worse_than_best_sellers(spark, request, folder):
+@pytest.mark.parametrize(
+    ("folder", "factor"), [("messy_dir", 1), ("medium_dir", 1), ("large_dir", 1.1)]
+)
+def test_recommendations_are_new_complete_and_beat_best_sellers(spark, request, folder, factor):
     data_dir = request.getfixturevalue(folder)
     past, future = purchases(data_dir)
     buyers = Counter(product for owned in past.values() for product in owned)
@@ -138,20 +150,22 @@ def test_recommendations_are_new_complete_and_no_worse_than_best_sellers(spark,
         hits += not future[customer].isdisjoint(offered)
         baseline_hits += not future[customer].isdisjoint(on_offer[:10])
     assert not advice
-    assert hits >= baseline_hits
+    assert hits >= factor * baseline_hits
 
 
-def test_the_forecast_beats_last_months_average(spark, medium_dir):
-    sales = pd.DataFrame(defined_rows("valid_sales", medium_dir))
+@pytest.mark.parametrize(("folder", "factor"), [("medium_dir", 0.9), ("large_dir", 0.8)])
+def test_the_forecast_beats_last_months_average(spark, request, folder, factor):
+    data_dir = request.getfixturevalue(folder)
+    sales = pd.DataFrame(defined_rows("valid_sales", data_dir))
     recent = sales[sales.order_date.between(date(2023, 12, 4), date(2023, 12, 31))]
     ahead = sales[sales.order_date.between(date(2024, 1, 1), date(2024, 1, 28))]
-    days = category_demand_forecast(spark, medium_dir).toPandas()
+    days = category_demand_forecast(spark, data_dir).toPandas()
     baseline = days.category.map(recent.groupby("category").quantity.sum() / 28).fillna(0)
 
     assert len(days) == 28 * sales[sales.order_date < FORECAST_START].category.nunique()
     assert days.actual_units.sum() == ahead.quantity.sum()
     errors = [(guess - days.actual_units).abs().sum() for guess in (days.forecast_units, baseline)]
-    assert errors[0] < 0.9 * errors[1]
+    assert errors[0] < factor * errors[1]
 
 
 def test_categories_are_learned_from_names(spark, medium_dir):
