@@ -11,6 +11,7 @@ from martwright.operators.validation import accepted
 from martwright.sources.change_logs import read_feeds, stack
 from martwright.sources.feeds import FEEDS, Feed
 from martwright.sources.landing import file_outcomes
+from martwright.storage.scratch import materialize
 
 
 def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,7 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     record = ["feed", "record_id"]
     verdicts = stack(read_feeds(spark, data_dir), row_verdicts).where("record_id IS NOT NULL")
+    verdicts = materialize(verdicts.drop("record_status"))
     rejections = verdicts.where("NOT is_accepted AND NOT is_delete")
     rejected = rejections.groupBy(record).agg(
         F.count("*").alias("rejected_rows"), F.max("place").alias("last_rejected")

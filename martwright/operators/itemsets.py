@@ -7,8 +7,9 @@ basket would be quadratic in a bulk order. Three things avoid that:
 - Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): two items that share `t` baskets still
   meet in one if each skips its `t - 1` largest. Skipped baskets propose no pairs; they are only
   asked about the pairs proposed elsewhere.
-- Larger sets grow from frequent smaller ones that differ in their last item (Zaki's Eclat). Items
-  are ordered rarest first, so a best seller ends sets and is never extended.
+- Larger sets are proposed from the distinct frequent smaller ones and pruned by their subsets
+  (Agrawal and Srikant, 1994), and only those are counted. Items are ordered rarest first, so a best
+  seller ends sets and is never extended.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -34,14 +35,28 @@ def frequent_sets(contents: DataFrame, min_support: int, max_size: int) -> DataF
     frequent, occurrences = _find_pairs(contents, min_support)
     levels = []
     for size in range(2, max_size):
-        items = _items(size)
-        kept = materialize(lookup(occurrences, frequent.select(*items, "baskets"), items, "inner"))
-        levels.append(_as_sets(kept, size).distinct())
-        occurrences = _extend(kept, kept, size, ["basket"])
-        frequent = _count(occurrences, _items(size + 1)).where(F.col("baskets") >= min_support)
+        frequent = materialize(frequent)
+        levels.append(_as_sets(frequent, size))
+        *items, added = larger = _items(size + 1)
+        candidates = _candidates(frequent, size)
+        possible = lookup(occurrences.select("basket", *items), candidates, items, "inner")
+        members = contents.selectExpr("basket", f"item AS {added}")
+        occurrences = materialize(lookup(possible, members, members.columns, "left_semi"))
+        counted = _count(occurrences, [*larger, f"support_{size + 1}"])
+        frequent = counted.where(F.col("baskets") >= min_support)
     return union_all(*levels, _as_sets(frequent, max_size))
 
 
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of one more item whose every subset of `size` items is frequent."""
+    items, larger = _items(size), _items(size + 1)
+    candidates = _extend(frequent, frequent, size, same=[])
+    for left_out in items[:-1]:
+        subset = [item for item in larger if item != left_out]
+        candidates = lookup(candidates, frequent.select(items).toDF(*subset), subset, "left_semi")
+    return candidates
+
+
 def _as_sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.select(F.sort_array(F.array(_items(size))).alias("items"), "baskets")
 
@@ -83,7 +98,7 @@ def _pairs_in_slices(entries: DataFrame) -> DataFrame:
     everywhere = entries.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     sliced = entries.withColumn("slice", F.pmod(F.xxhash64("item_1"), slices))
     # The planner does not see how far the slices multiply the rows, and might broadcast them.
-    return _extend(everywhere, sliced.hint("merge"), 1, ["basket", "slice"])
+    return _extend(everywhere, sliced.hint("merge"), 1, ["basket", "slice"]).drop("slice")
 
 
 def _in_skipped(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ def _in_skipped(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataF
 
 
 def _extend(sets: DataFrame, others: DataFrame, size: int, same: list[str]) -> DataFrame:
-    """Join occurrences of sets that differ in their last item only, the rarer one first."""
+    """Join sets that differ in their last item only, the rarer one first."""
     items = _items(size + 1)
     *prefix, last, added = items
     support, added_support = f"support_{size}", f"support_{size + 1}"
@@ -106,4 +121,4 @@ def _extend(sets: DataFrame, others: DataFrame, size: int, same: list[str]) -> D
     )
     rarer_first = f"({support}, {last}) < ({added_support}, {added})"
     joined = sets.join(additions, [*same, *prefix]).where(rarer_first)
-    return joined.select("basket", *items, support, added_support)
+    return joined.select(*same, *items, support, added_support)
