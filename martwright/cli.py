@@ -8,16 +8,26 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from martwright.jobs.changes import pending_in
+from martwright.jobs.marts import refresh_for_day
+from martwright.jobs.operations import process_available
+from martwright.jobs.validation import replay_all
 from martwright.plans import maintenance
+from martwright.plans.erasure import erase_deleted
 from martwright.plans.marts import refresh_marts
-from martwright.plans.runs import load_star, process_pending, register_views, table_sizes
+from martwright.plans.readers import read_valid_changes
+from martwright.plans.runs import load_pending, register_views, table_sizes
 from martwright.plans.sales_fact import rebuild_sales, repair_sales
 from martwright.session import build_session
-from martwright.sources.change_logs import read_feeds
+from martwright.sources.feeds import FEEDS
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.engagement import start_engagement_status
 from martwright.streaming.hourly_activity import start_hourly_activity
-from martwright.streaming.landing import load_files_to_marts, start_file_load, start_landed_orders
+from martwright.streaming.landing import (
+    load_files_to_marts,
+    start_file_load,
+    start_landed_orders,
+    start_landing_to_marts,
+)
 from martwright.streaming.marts import start_mart_refresh
 from martwright.streaming.order_lines import start_line_matching
 from martwright.streaming.sessions import start_sessions
@@ -30,16 +40,23 @@ STREAMS = {
     "marts": start_mart_refresh,
     "files": start_file_load,
     "landed-orders": start_landed_orders,
+    "landing-to-marts": start_landing_to_marts,
     "hourly-activity": start_hourly_activity,
     "sessions": start_sessions,
     "line-matching": start_line_matching,
     "engagement": start_engagement_status,
 }
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
 ARGUMENTS = {
     "storage": {"help": "where the warehouse is kept"},
     "source": {"help": "the folder of the change logs, or the landing folder of CSV files"},
     "stream": {"choices": STREAMS},
+    "day": {"type": date.fromisoformat, "help": "the date to draw the marts up on"},
+    "feed": {"choices": FEEDS_BY_NAME},
+    "reader": {"help": "the name under which the reader's position is kept"},
+    "output": {"help": "a new folder to write the rows to as Parquet"},
     "statement": {"help": "a SELECT over the warehouse's tables"},
     "query": {"help": "a query's module and name, such as analytics.revenue.sales_cube"},
     "--as-of": {"type": date.fromisoformat, "help": "the marts' date; default: the last batch's"},
@@ -52,9 +69,13 @@ SHOWN_ROWS = 50
 
 
 def process(options: argparse.Namespace) -> None:
-    """Carry the pending batches of the change logs through every layer."""
-    warehouse = _open(options)
-    process_pending(warehouse, read_feeds(warehouse.spark, options.source), options.as_of)
+    """Carry the new files of the change logs through every layer."""
+    process_available(build_session(), options.source, options.storage, options.as_of)
+
+
+def refresh(options: argparse.Namespace) -> None:
+    """Draw the marts up for another day, although no data came."""
+    refresh_for_day(build_session(), options.storage, options.day)
 
 
 def load_files(options: argparse.Namespace) -> None:
@@ -102,9 +123,26 @@ def rebuild(options: argparse.Namespace) -> None:
     _restate(rebuild_sales, options)
 
 
-def compact(options: argparse.Namespace) -> None:
-    """Rewrite tables of several segments as one, and list the folders that may then be deleted."""
-    print(*maintenance.compact(_open(options)), sep="\n")
+def changes(options: argparse.Namespace) -> None:
+    """Write out the net changes of a valid table since the reader's last read."""
+    feed = FEEDS_BY_NAME[options.feed]
+    with read_valid_changes(build_session(), options.storage, feed, options.reader) as rows:
+        rows.write.parquet(options.output)
+
+
+def replay(options: argparse.Namespace) -> None:
+    """Merge the quarantined rows whose number only had a dollar sign or thousands separators."""
+    replay_all(_open(options)).groupBy("feed", "outcome").count().show(SHOWN_ROWS)
+
+
+def erase(options: argparse.Namespace) -> None:
+    """Erase the deleted customers, and list the old folders that must then be deleted."""
+    print(*erase_deleted(_open(options), options.as_of).folders_to_delete, sep="\n")
+
+
+def snapshot(options: argparse.Namespace) -> None:
+    """Write the changed tables whole, and list the folders that may then be deleted."""
+    print(*maintenance.take_snapshots(_open(options)), sep="\n")
 
 
 def reset(options: argparse.Namespace) -> None:
@@ -114,6 +152,7 @@ def reset(options: argparse.Namespace) -> None:
 
 COMMANDS = {
     process: ["storage", "source", "--as-of"],
+    refresh: ["storage", "day"],
     load_files: ["storage", "source", "--load-time"],
     stream: ["stream", "storage", "source", "--drain"],
     pending: ["storage", "source"],
@@ -122,7 +161,10 @@ COMMANDS = {
     report: ["query", "source", "--output"],
     repair: ["storage", "--as-of"],
     rebuild: ["storage", "--as-of"],
-    compact: ["storage"],
+    changes: ["storage", "feed", "reader", "output"],
+    replay: ["storage"],
+    erase: ["storage", "--as-of"],
+    snapshot: ["storage"],
     reset: ["storage"],
 }
 
@@ -146,7 +188,7 @@ def _open(options: argparse.Namespace) -> Warehouse:
 
 def _restate(change_fact: Callable[[Warehouse], object], options: argparse.Namespace) -> None:
     warehouse = _open(options)
-    load_star(warehouse, {})
+    load_pending(warehouse)
     change_fact(warehouse)
     refresh_marts(warehouse, options.as_of)
 

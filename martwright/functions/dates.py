@@ -46,6 +46,12 @@ def month_label(day: Column | str) -> Column:
     return F.substring(F.call_function("string", day), 1, 7)
 
 
+def time_text(at: Column | str) -> Column:
+    """The time as `yyyy-MM-dd HH:mm:ss.SSSSSS`. `date_format` would go by the session's zone."""
+    text = F.call_function("string", at)
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def hour_start(at: Column | str) -> Column:
     """The start of the clock hour. `date_trunc` would shift times that summer time skips."""
     return F.timestamp_add("HOUR", F.hour(at), F.to_date(at).cast("timestamp_ntz"))

@@ -1,6 +1,7 @@
 """Looking at change data: what came, what is pending, and what it did to the tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,18 @@ from martwright.jobs.star import temporary_star
 from martwright.operators.changes import as_upserts, change_sign, change_type, net_changes
 from martwright.operators.joins import union_all
 from martwright.operators.validation import valid_changes
+from martwright.plans.intake import pending_rows
 from martwright.plans.layers import FACT_SALES
-from martwright.plans.validation import pending_rows, validation_progress
+from martwright.plans.readers import read_valid_changes
+from martwright.plans.validation import validate
+from martwright.session import run_together
 from martwright.settings import CUTOFF
 from martwright.sources.change_logs import (
     NUMBERED_FIELDS,
+    fields_as_text,
+    loaded_after,
     number_fields,
+    only_delivery,
     read_feed,
     read_feeds,
     stack,
@@ -30,8 +37,12 @@ from martwright.sources.feeds import (
     SALES_FEEDS,
     USER_ACTIVITY,
     Feed,
+    FeedRows,
 )
+from martwright.storage.progress import mark_of, time_of
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
+from martwright.streaming.runner import receive_new_files
 
 # The feeds whose valid changes give each star load something to look at.
 STAR_TASKS = {
@@ -57,26 +68,41 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The raw rows awaiting a validation whose stored progress ends just before `cutoff`."""
-    warehouse = Warehouse.temporary(spark)
-    for feed in FEEDS:
-        validation_progress(warehouse, feed).advance(midnight(cutoff) - TICK)
-    return pending_in(warehouse, data_dir)
+    """The raw rows awaiting a consumer whose stored progress ends just before `cutoff`."""
+    progress = Warehouse.temporary(spark).bookmark("consumer")
+    progress.advance(mark_of(midnight(cutoff) - TICK))
+    finished = time_of(progress.position())
+    feeds = read_feeds(spark, data_dir)
+    return _as_they_came({feed: loaded_after(rows, finished) for feed, rows in feeds.items()})
 
 
 def pending_in(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The raw rows of all feeds that a warehouse has not validated, just as they came."""
-    feeds = read_feeds(warehouse.spark, data_dir)
-    pending = {feed: pending_rows(warehouse, rows, feed) for feed, rows in feeds.items()}
-    return stack(pending, number_fields).select(
-        "feed", "change_seq", *NUMBERED_FIELDS, "change_action", "is_update", "loaded_at"
-    )
+    """The raw rows that a warehouse has not consumed, of any batch. They stay pending."""
+    receive_new_files(warehouse, data_dir)
+    return _as_they_came(pending_rows(warehouse))
+
+
+def table_changes(spark: SparkSession, data_dir: str, feed: Feed = ORDERS) -> DataFrame:
+    """The change stream of a valid table: net inserts, deletes and update pairs per batch."""
+    changes = valid_changes(read_feed(spark, data_dir, feed), feed)
+    return changes.select("loaded_at", feed.key, "change_action", "is_update", *feed.attributes)
+
 
+def consume_valid_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """What a reader of the five valid tables is handed just before `cutoff`, and at the end."""
+    warehouse, delivery = Warehouse.temporary(spark), only_delivery(spark, data_dir)
 
-def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change stream of the valid orders: net inserts, deletes and update pairs per batch."""
-    changes = valid_changes(read_feed(spark, data_dir, ORDERS), ORDERS)
-    return changes.select("loaded_at", ORDERS.key, "change_action", "is_update", *ORDERS.attributes)
+    def read(feed: Feed, read_no: int) -> DataFrame:
+        with read_valid_changes(spark, warehouse.location, feed, "report") as changes:
+            identity = f"'{feed.name}' AS feed", f"{read_no} AS read_no", "field_1 AS record_id"
+            columns = *identity, "change_action", "is_update", *NUMBERED_FIELDS[1:]
+            return materialize(fields_as_text(changes, feed).selectExpr(*columns))
+
+    reads = []
+    for read_no, so_far in enumerate([delivery.before(cutoff), delivery], start=1):
+        validate(warehouse, so_far)
+        reads += run_together(spark, [partial(read, feed, read_no) for feed in FEEDS])
+    return union_all(*reads)
 
 
 def fact_sales_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -123,3 +149,9 @@ def task_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = stack(read_feeds(spark, data_dir), inputs).groupBy("loaded_at").agg(*counts)
     log = batches.unpivot("loaded_at", list(tasks), "task", "input_count")
     return log.withColumn("has_work", F.col("input_count") > 0)
+
+
+def _as_they_came(feeds: FeedRows) -> DataFrame:
+    return stack(feeds, number_fields).select(
+        "feed", "change_seq", *NUMBERED_FIELDS, "change_action", "is_update", "loaded_at"
+    )

@@ -1,4 +1,4 @@
-"""Publishing one mart from the feeds that it depends on."""
+"""Publishing one mart from the feeds that it depends on, and all of them for a new day."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -14,9 +14,9 @@ from martwright.plans.layers import (
     SALES_SUMMARY,
 )
 from martwright.plans.marts import read_mart, refresh_marts
-from martwright.settings import AS_OF
-from martwright.sources.feeds import ACTIVITY_FEEDS, SALES_FEEDS, Feed
-from martwright.storage.warehouse import TableSpec
+from martwright.settings import AS_OF, LATER_DAY
+from martwright.sources.feeds import ACTIVITY_FEEDS, FEEDS, SALES_FEEDS, Feed
+from martwright.storage.warehouse import TableSpec, Warehouse
 
 
 def sales_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,31 @@ def customer_activity_insights(
     return _publish(spark, data_dir, CUSTOMER_ENGAGEMENT, ACTIVITY_FEEDS, as_of)
 
 
+def refresh_for_day(spark: SparkSession, location: str, day: date) -> Warehouse:
+    """Make the five stored marts right for `day`, from the stored star and changing nothing else."""
+    warehouse = Warehouse(spark, location)
+    refresh_marts(warehouse, day, for_new_day=True)
+    return warehouse
+
+
+def refresh_marts_for_day(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: date = LATER_DAY
+) -> DataFrame:
+    """Each customer's tenure, tier and engagement once marts of `as_of` are redrawn for `day`."""
+    loaded = temporary_star(spark, data_dir, FEEDS)
+    refresh_marts(loaded, as_of)
+    before = loaded[CUSTOMER_ENGAGEMENT].read()
+
+    refreshed = refresh_for_day(spark, loaded.location, day)
+    statuses = refreshed[CUSTOMER_ENGAGEMENT].read().join(
+        before.selectExpr("customer_id", "engagement_status AS previous_status"), "customer_id"
+    )
+    return refreshed[CUSTOMER_VALUE].read().join(statuses, "customer_id", "left").select(
+        *["customer_id", "days_since_signup", "total_spend", "customer_tier"],
+        *["days_since_last_activity", "previous_status", "engagement_status"],
+    )
+
+
 def _publish(
     spark: SparkSession, data_dir: str, mart: TableSpec, feeds: Iterable[Feed], as_of: date = AS_OF
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from martwright.plans.layers import (
 )
 from martwright.plans.runs import load_dimensions, load_star
 from martwright.plans.sales_fact import RESERVED_COLUMNS, rebuild_sales, repair_sales
-from martwright.sources.change_logs import read_feeds
+from martwright.sources.change_logs import only_delivery
 from martwright.sources.feeds import ACTIVITY_FEEDS, CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS, Feed
 from martwright.storage.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ from martwright.storage.warehouse import Warehouse
 def temporary_star(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> Warehouse:
     """A temporary warehouse whose star is loaded from all batches of the given feeds."""
     warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, read_feeds(spark, data_dir, feeds))
+    load_star(warehouse, only_delivery(spark, data_dir, feeds))
     return warehouse
 
 
@@ -70,7 +70,7 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rebuilt from the valid tables, with dropped lines back and stale ones restated."""
     warehouse = Warehouse.temporary(spark)
-    load_dimensions(warehouse, read_feeds(spark, data_dir, SALES_FEEDS))
+    load_dimensions(warehouse, only_delivery(spark, data_dir, SALES_FEEDS))
     rebuild_sales(warehouse)
     links = ["fact_order_key", "order_id", "order_item_id", "customer_id", "product_id"]
     measures = ["order_date", "quantity", "total_amount", "gross_amount"]

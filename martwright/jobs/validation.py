@@ -5,10 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.layers import invalid_table, valid_table
-from martwright.plans.validation import quarantine_rejected, validate_feed
+from martwright.operators.joins import union_all
+from martwright.operators.validation import VALID, passed
+from martwright.plans.intake import consume_pending
+from martwright.plans.layers import checked_table, invalid_table, valid_table
+from martwright.plans.replay import NUMERIC_FEEDS, replay_rejected
+from martwright.plans.validation import check_rows, quarantine_rejected, validate
 from martwright.session import run_together
-from martwright.sources.change_logs import latest_batch, number_fields, read_feed, stack
+from martwright.sources.change_logs import NUMBERED_FIELDS, fields_as_text, only_delivery, stack
 from martwright.sources.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -19,6 +23,7 @@ from martwright.sources.feeds import (
     Feed,
 )
 from martwright.storage.warehouse import Warehouse
+from martwright.streaming.runner import receive_new_files
 
 
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +56,57 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeats and deletes of bad rows are logged too, and a later correction removes nothing.
     """
-    warehouse = Warehouse.temporary(spark)
+    warehouse, delivery = Warehouse.temporary(spark), only_delivery(spark, data_dir)
 
     def quarantine(feed: Feed) -> None:
-        rows = read_feed(spark, data_dir, feed)
-        if through := latest_batch(rows):
-            quarantine_rejected(warehouse, rows, feed, through)
-
-    def as_text(rows: DataFrame, feed: Feed) -> DataFrame:
-        fields = {name: F.col(name).cast("string") for name in feed.columns}
-        return number_fields(rows.withColumns(fields), feed)
+        check_rows(warehouse, delivery, feed)
+        quarantine_rejected(warehouse, feed)
 
     run_together(spark, [partial(quarantine, feed) for feed in FEEDS])
-    return stack({feed: warehouse[invalid_table(feed)].read() for feed in FEEDS}, as_text)
+    return _quarantined(warehouse)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows recovered by dropping `$` and commas, and what merging each one did."""
+    warehouse = Warehouse.temporary(spark)
+    validate(warehouse, only_delivery(spark, data_dir, NUMERIC_FEEDS))
+    return replay_all(warehouse)
+
+
+def replay_all(warehouse: Warehouse) -> DataFrame:
+    """`replay_rejected` for every feed that has a number, under a leading `feed` column."""
+    replays = [partial(replay_rejected, warehouse, feed) for feed in NUMERIC_FEEDS]
+    outcomes = dict(zip(NUMERIC_FEEDS, run_together(warehouse.spark, replays)))
+    return stack(outcomes, lambda rows, _: rows)
+
+
+def validate_available(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Validate the rows of all files not yet consumed, however old, and show the ten tables.
+
+    A valid record has its cleaned fields as text and the batch of its last accepted row.
+    """
+    warehouse = Warehouse(spark, location)
+    receive_new_files(warehouse, data_dir)
+    consume_pending(warehouse, partial(validate, warehouse))
+
+    def with_last_batch(valid: DataFrame, feed: Feed) -> DataFrame:
+        rows = passed(warehouse[checked_table(feed)].read())
+        last_batches = rows.groupBy(feed.key).agg(F.max("loaded_at").alias("loaded_at"))
+        return fields_as_text(valid.join(last_batches, feed.key), feed)
+
+    valid = stack({feed: warehouse[valid_table(feed)].read() for feed in FEEDS}, with_last_batch)
+    renamed = {"error_message": "record_status", "load_timestamp": "loaded_at"}
+    rejected = _quarantined(warehouse).withColumnsRenamed(renamed)
+    both = union_all(valid.withColumn("record_status", F.lit(VALID)), rejected)
+    return both.select("feed", "record_status", *NUMBERED_FIELDS, "loaded_at")
+
+
+def _quarantined(warehouse: Warehouse) -> DataFrame:
+    rows = stack({feed: warehouse[invalid_table(feed)].read() for feed in FEEDS}, fields_as_text)
+    return rows.select("feed", *NUMBERED_FIELDS, "load_timestamp", "error_message")
 
 
 def _valid_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    validate_feed(warehouse, read_feed(spark, data_dir, feed), feed)
+    validate(warehouse, only_delivery(spark, data_dir, [feed]))
     return warehouse[valid_table(feed)].read()

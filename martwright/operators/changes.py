@@ -19,6 +19,9 @@ from martwright.operators.joins import union_all
 
 INSERT, DELETE = "INSERT", "DELETE"
 
+# The columns of a stored change row that are not the table's own.
+BOOKKEEPING = ("version", "loaded_at", "change_action", "is_update")
+
 # What a change row means, by its action and update flag. The old half of an update is skipped.
 CHANGE_TYPES = {
     (INSERT, False): "INSERT",
@@ -111,8 +114,7 @@ def net_changes(log: DataFrame, key: Sequence[str]) -> DataFrame:
     A key's first change shows what was there before if it is a DELETE, and its last one shows what
     is there now if it is an INSERT, so the table itself is not read.
     """
-    bookkeeping = ("version", "loaded_at", "change_action", "is_update")
-    values = F.struct(*[name for name in log.columns if name not in (*key, *bookkeeping)])
+    values = F.struct(*[name for name in log.columns if name not in (*key, *BOOKKEEPING)])
     place = F.struct("version", "loaded_at", ~is_removal())
     ends = log.groupBy(*key).agg(
         F.min_by(F.when(is_removal(), values), place).alias("before"),
@@ -121,26 +123,27 @@ def net_changes(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return pair_up(ends)
 
 
-def surviving_rows(inserts: DataFrame, deletes: DataFrame, key: Sequence[str]) -> DataFrame:
+def surviving_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The logged inserts that no later delete took back: the table as it stands.
 
     This is an anti join rather than a last-row-per-key aggregate, so filters and column pruning
     reach the files, and the inserts are not shuffled while the deletes are few.
     """
-    removals, same_key = _removals(deletes, key)
+    inserts, removals, same_key = _sides(log, key)
     return inserts.join(removals, [*same_key, _log_place() < F.col("removed_at")], "left_anti")
 
 
-def row_periods(inserts: DataFrame, deletes: DataFrame, key: Sequence[str]) -> DataFrame:
+def row_periods(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every logged insert with `valid_from` and `valid_to`, which is null while the row stands."""
-    removals, same_key = _removals(deletes, key)
+    inserts, removals, same_key = _sides(log, key)
     in_order = Window.partitionBy(*[f"removed_{name}" for name in key]).orderBy("removed_at")
     spans = removals.withColumn("removed_before", F.lag("removed_at").over(in_order))
     is_next_removal = (_log_place() < F.col("removed_at")) & (
         F.isnull("removed_before") | (F.col("removed_before") <= _log_place())
     )
-    return inserts.join(spans, [*same_key, is_next_removal], "left").withColumns(
-        {"valid_from": F.col("loaded_at"), "valid_to": F.col("removed_at.loaded_at")}
+    values = [name for name in log.columns if name not in BOOKKEEPING]
+    return inserts.join(spans, [*same_key, is_next_removal], "left").selectExpr(
+        *values, "loaded_at AS valid_from", "removed_at.loaded_at AS valid_to"
     )
 
 
@@ -148,8 +151,8 @@ def _log_place() -> Column:
     return F.struct("version", "loaded_at")
 
 
-def _removals(deletes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[Column]]:
-    """The keys and places of the deletes under names of their own, and how to match the keys."""
+def _sides(log: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, list[Column]]:
+    """The inserts, the deletes' keys and places under names of their own, and how to match keys."""
     renamed = [F.col(name).alias(f"removed_{name}") for name in key]
-    removals = deletes.select(*renamed, _log_place().alias("removed_at"))
-    return removals, [F.expr(f"{name} = removed_{name}") for name in key]
+    removals = log.where(is_removal()).select(*renamed, _log_place().alias("removed_at"))
+    return log.where(~is_removal()), removals, [F.expr(f"{name} = removed_{name}") for name in key]

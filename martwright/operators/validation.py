@@ -1,10 +1,11 @@
 """Checking and cleaning a feed's raw rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import is_removal, merge_changes
-from martwright.sources.change_logs import FEED_ORDER
+from martwright.operators.joins import lookup, union_all
+from martwright.sources.change_logs import FEED_ORDER, ORIGIN_SCHEMA
 from martwright.sources.feeds import Feed
 
 VALID = "VALID"
@@ -39,35 +40,76 @@ def accepted(rows: DataFrame, feed: Feed) -> DataFrame:
     return cleanse(classify(rows, feed).where(F.col("record_status") == VALID), feed)
 
 
-def rejected(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The other rows, each with its batch time and the first rule it failed."""
-    fields = [
-        f"parsed_{name} AS {name}" if name in PARSED_IN_QUARANTINE else name
-        for name in feed.columns
-    ]
-    failed = classify(rows, feed).where(F.col("record_status") != VALID)
-    return failed.selectExpr(
-        *fields, "loaded_at AS load_timestamp", "record_status AS error_message"
-    )
+def judge(rows: DataFrame, feed: Feed) -> DataFrame:
+    """All rows after one parse, with a `verdict`, for `passed` and `failed` to part.
+
+    The fields are cleaned. A rejected row also has them as they came, as `raw_<field>`, and the
+    first rule it failed as `error_message`.
+    """
+    is_rejected = F.col("record_status") != VALID
+    evidence = {f"raw_{name}": name for name in feed.columns} | {"error_message": "record_status"}
+    added = {name: F.when(is_rejected, F.col(source)) for name, source in evidence.items()}
+    added["verdict"] = F.when(is_rejected, "rejected").otherwise("accepted")
+    return cleanse(classify(rows, feed).withColumns(added), feed)
+
+
+def passed(judged: DataFrame) -> DataFrame:
+    """The accepted ones of judged rows."""
+    return judged.where("verdict = 'accepted'")
+
+
+def failed(judged: DataFrame, feed: Feed) -> DataFrame:
+    """The rejected ones of judged rows, as quarantine keeps them."""
+    as_sent = {n: F.col(f"raw_{n}") for n in feed.columns if n not in PARSED_IN_QUARANTINE}
+    rejected = judged.where("verdict = 'rejected'").withColumns(as_sent)
+    return rejected.withColumnRenamed("loaded_at", "load_timestamp")
+
+
+def judged_schema(feed: Feed) -> str:
+    """The columns of judged rows that are worth keeping."""
+    evidence = ", ".join(f"raw_{name} string" for name in feed.columns)
+    judgement = "error_message string, verdict string"
+    return f"{feed.typed_schema}, loaded_at timestamp_ntz, {ORIGIN_SCHEMA}, {evidence}, {judgement}"
 
 
 def quarantine_schema(feed: Feed) -> str:
-    """The columns that `rejected` returns."""
+    """The fields of a rejected row, its batch time and reason, and where in its feed it stood."""
     fields = ", ".join(
         f"{field.name} {field.data_type if field.name in PARSED_IN_QUARANTINE else 'string'}"
         for field in feed.fields
     )
-    return f"{fields}, load_timestamp timestamp_ntz, error_message string"
+    return f"{fields}, load_timestamp timestamp_ntz, error_message string, {ORIGIN_SCHEMA}"
+
+
+def batch_upserts(cleaned: DataFrame, feed: Feed) -> DataFrame:
+    """What each batch of accepted rows asks of the valid table: its last row per business id."""
+    return _last_rows(cleaned, feed, per=[feed.key, "loaded_at"])
 
 
 def accepted_upserts(rows: DataFrame, feed: Feed) -> DataFrame:
-    """What each batch asks of the valid table: the last accepted row per business id."""
-    return _last_accepted(rows, feed, per=[feed.key, "loaded_at"])
+    """`batch_upserts` of raw rows."""
+    return batch_upserts(accepted(rows, feed), feed)
+
+
+def late_upserts(earlier: DataFrame, new: DataFrame, feed: Feed) -> DataFrame:
+    """Upserts that leave each id as if its `earlier` and `new` accepted rows had come in order.
+
+    They begin with the last batch in which the id was seen before, so an older row undoes nothing.
+    It can only show that the record was inserted at another time, its `load_timestamp`.
+    """
+    in_order = Window.partitionBy(feed.key).orderBy("loaded_at")
+    history = batch_upserts(union_all(earlier, new), feed)
+    history = history.withColumn("was_absent", F.lag("is_delete", 1, True).over(in_order))
+    inserted_at = F.max(F.when(F.col("was_absent"), F.col("loaded_at"))).over(in_order)
+    settled = earlier.groupBy(feed.key).agg(F.max("loaded_at").alias("settled_at"))
+    stamped = lookup(history.withColumn("load_timestamp", inserted_at), settled, feed.key)
+    return stamped.where("settled_at IS NULL OR loaded_at >= settled_at")
 
 
 def valid_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The records that stand after all the rows: per id the last accepted one, unless a DELETE."""
-    return _last_accepted(rows, feed, per=[feed.key]).where("NOT is_delete").select(feed.columns)
+    last = _last_rows(accepted(rows, feed), feed, per=[feed.key])
+    return last.where("NOT is_delete").select(feed.columns)
 
 
 def valid_changes(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -76,12 +118,12 @@ def valid_changes(rows: DataFrame, feed: Feed) -> DataFrame:
     return merge_changes(upserts.select(feed.columns).limit(0), upserts, [feed.key])
 
 
-def _last_accepted(rows: DataFrame, feed: Feed, per: list[str]) -> DataFrame:
+def _last_rows(cleaned: DataFrame, feed: Feed, per: list[str]) -> DataFrame:
     """The last accepted row of each group. Lines of one file tie, and the greatest values win.
 
     An aggregate rather than a window, so that the copies of a hot id collapse before the shuffle.
     """
     order = [name for name in FEED_ORDER if name not in per]
     last = F.max(F.struct(*order, *feed.attributes, is_removal().alias("is_delete")))
-    groups = accepted(rows, feed).groupBy(per).agg(last.alias("last"))
+    groups = cleaned.groupBy(per).agg(last.alias("last"))
     return groups.select(*per, *[f"last.{name}" for name in (*feed.attributes, "is_delete")])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
@@ -13,13 +13,13 @@ from martwright.operators.joins import union_all
 OPEN_END = date(9999, 12, 31)
 
 
-def periods(upserts: DataFrame, record_id: str) -> DataFrame:
+def periods(upserts: DataFrame, record_id: str, *tie_breakers: Column) -> DataFrame:
     """One row per upsert that is no delete, standing until the record's next upsert.
 
     Adds `valid_from`, `valid_to` (null while the row stands) and `is_first`. Every upsert must be a
     real change to its record.
     """
-    in_order = Window.partitionBy(record_id).orderBy("loaded_at")
+    in_order = Window.partitionBy(record_id).orderBy("loaded_at", *tie_breakers)
     validity = {
         "valid_from": F.col("loaded_at"),
         "valid_to": F.lead("loaded_at").over(in_order),
@@ -31,13 +31,14 @@ def periods(upserts: DataFrame, record_id: str) -> DataFrame:
 def version_changes(stored: DataFrame, upserts: DataFrame, record_id: str) -> DataFrame:
     """The changes that close the versions which the upserts supersede, and open the new ones.
 
-    Closing and opening come out of one window, so they are written together or not at all.
+    Closing and opening come out of one window, so they are written together or not at all. A
+    version that a later piece of its own batch supersedes ends when it began.
     """
     values = F.struct(*[name for name in stored.columns if name != record_id])
     still_open = stored.where("is_current").withColumns(
         {"loaded_at": F.col("effective_from"), "is_delete": F.lit(False), "before": values}
     )
-    versions = periods(union_all(still_open, upserts), record_id).withColumns(
+    versions = periods(union_all(still_open, upserts), record_id, F.isnull("before")).withColumns(
         {
             "effective_from": F.col("valid_from"),
             "effective_to": F.coalesce("valid_to", moment(OPEN_END)),

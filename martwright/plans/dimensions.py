@@ -21,9 +21,10 @@ from martwright.plans.layers import (
     DIM_USER_ACTIVITY,
     valid_table,
 )
-from martwright.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, USER_ACTIVITY
+from martwright.plans.validation import unread_changes
+from martwright.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
+from martwright.storage.keyed_tables import ids_to_look_up
 from martwright.storage.progress import START
-from martwright.storage.tables import ids_to_look_up
 from martwright.storage.warehouse import TableSpec, Warehouse
 
 # Which upserts need a new key: those that add a record, or those that open a version of one.
@@ -36,7 +37,7 @@ def load_customers(warehouse: Warehouse) -> None:
     valid, dimension = warehouse[valid_table(CUSTOMERS)], warehouse[DIM_CUSTOMERS]
     if dimension.mark >= valid.version:
         return
-    upserts = _keyed_upserts(warehouse, valid_table(CUSTOMERS), DIM_CUSTOMERS, OPENS_VERSION)
+    upserts = _keyed_upserts(warehouse, CUSTOMERS, DIM_CUSTOMERS, OPENS_VERSION)
     close_and_open = partial(version_changes, record_id=CUSTOMERS.key)
     dimension.update(upserts, close_and_open, valid.version, match_on=[CUSTOMERS.key])
 
@@ -46,7 +47,7 @@ def load_products(warehouse: Warehouse) -> None:
     valid, dimension = warehouse[valid_table(PRODUCTS)], warehouse[DIM_PRODUCTS]
     if dimension.mark >= valid.version:
         return
-    upserts = _keyed_upserts(warehouse, valid_table(PRODUCTS), DIM_PRODUCTS, ADDS_RECORD)
+    upserts = _keyed_upserts(warehouse, PRODUCTS, DIM_PRODUCTS, ADDS_RECORD)
     stamped = upserts.selectExpr("*", "loaded_at AS created_at", "loaded_at AS updated_at")
     dimension.merge(stamped, valid.version, set_once=["product_key", "created_at"])
 
@@ -69,7 +70,7 @@ def load_activity(warehouse: Warehouse) -> None:
     valid, dimension = warehouse[valid_table(USER_ACTIVITY)], warehouse[DIM_USER_ACTIVITY]
     if dimension.mark >= valid.version:
         return
-    upserts = _keyed_upserts(warehouse, valid_table(USER_ACTIVITY), DIM_USER_ACTIVITY, ADDS_RECORD)
+    upserts = _keyed_upserts(warehouse, USER_ACTIVITY, DIM_USER_ACTIVITY, ADDS_RECORD)
     named = ids_to_look_up(valid.changes(dimension.mark), "customer_id", dimension.mark > START)
     tied = tie_to_customer(upserts, warehouse[DIM_CUSTOMERS].read(matching=named))
     dimension.merge(tied, valid.version, set_once=["activity_key"])
@@ -108,27 +109,27 @@ def tie_to_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def key_ledger(dimension: TableSpec) -> TableSpec:
-    """The blocks of keys that a dimension has used up, one row per batch."""
+    """The blocks of keys that a dimension has reserved, one row per load and batch."""
     schema = "loaded_at timestamp_ntz, first_key bigint, last_key bigint"
     return TableSpec("control", f"{dimension.name}_keys", schema)
 
 
-def _keyed_upserts(
-    warehouse: Warehouse, source: TableSpec, target: TableSpec, needs_key: str
-) -> DataFrame:
-    """The source's changes that the target has yet to apply, with fresh keys where needed.
+def _keyed_upserts(warehouse: Warehouse, feed: Feed, target: TableSpec, needs_key: str) -> DataFrame:
+    """The feed's valid changes that the target has yet to apply, with fresh keys where needed.
 
     The key is the target's first column. Blocks are entered in the ledger before they are used, so
-    a key is never issued twice, not even after its row is deleted.
+    a key is never issued twice, not even after its row is deleted. Those of a load that failed
+    were never used, and are reserved again.
     """
-    valid, dimension, ledger = warehouse[source], warehouse[target], warehouse[key_ledger(target)]
-    if ledger.mark < valid.version:
+    version = warehouse[valid_table(feed)].version
+    dimension, ledger = warehouse[target], warehouse[key_ledger(target)]
+    upserts = as_upserts(unread_changes(warehouse, feed, dimension.mark))
+    if ledger.mark < version:
+        used = ledger.read(through=ledger.version_at(dimension.mark))
         last_key = F.zeroifnull(F.max("last_key"))
-        used_up_to = ledger.read().agg(last_key).first()[0] if ledger.mark > START else 0
-        unreserved = as_upserts(valid.changes(ledger.mark)).where(needs_key)
-        ledger.append(reserve_blocks(unreserved, used_up_to), valid.version)
+        used_up_to = used.agg(last_key).first()[0] if dimension.mark > START else 0
+        ledger.append(reserve_blocks(upserts.where(needs_key), used_up_to), version)
 
-    [record_id], surrogate_key = valid.key, dimension.columns[0]
-    upserts = as_upserts(valid.changes(dimension.mark))
-    keyed = assign_keys(upserts.where(needs_key), ledger.read(), record_id, surrogate_key)
+    blocks = ledger.appended(after=ledger.version - 1)
+    keyed = assign_keys(upserts.where(needs_key), blocks, feed.key, dimension.columns[0])
     return union_all(keyed, upserts.where(f"NOT ({needs_key})"))

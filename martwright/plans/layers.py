@@ -1,18 +1,23 @@
 """The warehouse's 25 tables, in five layers: raw, validated, invalid, curated and analytics."""
 
 from martwright.functions.money import MONEY, TOTAL
-from martwright.operators.validation import quarantine_schema
-from martwright.sources.change_logs import DELIVERY_SCHEMA, LOG_SCHEMA
+from martwright.operators.validation import judged_schema, quarantine_schema
+from martwright.sources.change_logs import ORIGIN_SCHEMA
 from martwright.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
 from martwright.storage.warehouse import TableSpec
 
 
 def raw_table(feed: Feed) -> TableSpec:
     """Everything that was delivered, as text."""
-    schema = f"{feed.text_schema}, {LOG_SCHEMA}, {DELIVERY_SCHEMA}"
+    schema = f"{feed.text_schema}, loaded_at timestamp_ntz, {ORIGIN_SCHEMA}"
     return TableSpec("raw", f"{feed.name}_raw", schema)
 
 
+def checked_table(feed: Feed) -> TableSpec:
+    """Validation's own record, beside the 25 tables, of every row with its verdict."""
+    return TableSpec("control", f"{feed.name}_checked", judged_schema(feed), split_by="verdict")
+
+
 def valid_table(feed: Feed) -> TableSpec:
     """The cleaned records that stand, each with the time of the batch that inserted it."""
     schema = f"{feed.typed_schema}, load_timestamp timestamp_ntz"
@@ -29,7 +34,7 @@ DIM_CUSTOMERS = TableSpec(
     "dim_customers",
     f"""customer_key bigint, {CUSTOMERS.typed_schema},
         effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean""",
-    key=("customer_key",),
+    key=("customer_id", "customer_key"),
 )
 
 DIM_PRODUCTS = TableSpec(

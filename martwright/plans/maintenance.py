@@ -1,43 +1,12 @@
-"""Delivering to, resetting and tidying a warehouse."""
+"""Resetting and tidying a warehouse."""
 
-from datetime import date, datetime
-from functools import partial
-
-from pyspark.sql import DataFrame
-
-from martwright.functions.dates import moment
-from martwright.plans.dimensions import key_ledger
-from martwright.plans.layers import ALL_TABLES, STAR, raw_table
-from martwright.plans.runs import create_tables, load_star
+from martwright.plans.layers import ALL_TABLES
+from martwright.plans.readers import slowest_reader
+from martwright.plans.runs import create_tables, load_pending
 from martwright.session import run_together
-from martwright.sources.change_logs import latest_batch, loaded_after
-from martwright.sources.feeds import FEEDS, Feed, FeedRows
-from martwright.storage.progress import mark_of, time_of
 from martwright.storage.warehouse import Warehouse
 
-STORED_TABLES = (*ALL_TABLES, *map(key_ledger, STAR))
-
-
-def deliver(warehouse: Warehouse, feeds: FeedRows) -> None:
-    """Copy the feeds' new batches into the warehouse's own raw tables, where they are pending."""
-
-    def copy(feed: Feed, rows: DataFrame) -> None:
-        raw = warehouse[raw_table(feed)]
-        new_rows = loaded_after(rows, time_of(raw.mark))
-        if through := latest_batch(new_rows):
-            raw.append(new_rows, mark_of(through))
-
-    run_together(warehouse.spark, [partial(copy, feed, rows) for feed, rows in feeds.items()])
-
-
-def delivered(warehouse: Warehouse) -> FeedRows:
-    """The feeds as the warehouse's own raw tables hold them."""
-    return {feed: warehouse[raw_table(feed)].read() for feed in FEEDS}
-
-
-def as_one_batch(feeds: FeedRows, at: date | datetime) -> FeedRows:
-    """All rows as a single batch. Their `sent_at` keeps them in their original order."""
-    return {feed: rows.withColumn("loaded_at", moment(at)) for feed, rows in feeds.items()}
+KEYED_TABLES = tuple(table for table in ALL_TABLES if table.key)
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -46,13 +15,16 @@ def reset(warehouse: Warehouse) -> None:
     create_tables(warehouse)
 
 
-def compact(warehouse: Warehouse) -> list[str]:
-    """Rewrite each table of several segments as one; return the folders no longer needed.
+def take_snapshots(warehouse: Warehouse) -> list[str]:
+    """Write each changed valid and curated table whole; return the folders no longer needed.
 
-    The star first consumes any changes left by a stopped run, as those need the valid tables'
-    history. Nothing is removed: delete the returned folders once no reader uses them.
+    The star catches up first, and change rows that a downstream reader has yet to pass are not
+    listed. Nothing is removed: delete the returned folders once no running query uses them.
     """
-    load_star(warehouse, {})
-    tables = [warehouse[table] for table in STORED_TABLES]
-    run_together(warehouse.spark, [table.compact for table in tables])
-    return [folder for table in tables for folder in table.superseded()]
+    load_pending(warehouse)
+    run_together(warehouse.spark, [warehouse[table].take_snapshot for table in KEYED_TABLES])
+    return [
+        folder
+        for table in KEYED_TABLES
+        for folder in warehouse[table].superseded(slowest_reader(warehouse, table))
+    ]

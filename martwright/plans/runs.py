@@ -12,38 +12,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.plans.dimensions import load_activity, load_customers, load_dates, load_products
+from martwright.plans.intake import consume_pending
 from martwright.plans.layers import ALL_TABLES, DERIVED_TABLES
 from martwright.plans.marts import refresh_marts
 from martwright.plans.sales_fact import load_sales
 from martwright.plans.validation import validate_feed
 from martwright.session import run_together
-from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed, FeedRows
+from martwright.sources.change_logs import Delivery
+from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from martwright.storage.progress import START
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.warehouse import TableSpec, Warehouse
 
 # The dimensions that depend on one feed only, and can be loaded as soon as it is validated.
 DIMENSION_LOADS = {CUSTOMERS: load_customers, PRODUCTS: load_products, ORDERS: load_dates}
 
 
-def process_pending(warehouse: Warehouse, feeds: FeedRows, as_of: date | None = None) -> None:
-    """Carry all pending batches through every layer. With none pending, nothing is written."""
-    load_star(warehouse, feeds)
+def process_pending(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Carry all pending rows through every layer. With none pending, nothing is written."""
+    load_pending(warehouse)
     refresh_marts(warehouse, as_of)
     create_tables(warehouse)
 
 
-def load_star(warehouse: Warehouse, feeds: FeedRows) -> None:
-    """Validate the pending batches of the given feeds and bring the whole star up to date."""
-    load_dimensions(warehouse, feeds)
-    loads = (load_sales, load_activity)
-    run_together(warehouse.spark, [partial(load, warehouse) for load in loads])
+def load_pending(warehouse: Warehouse) -> None:
+    """Bring the star up to date with the pending raw rows and with unread valid changes."""
+    consume_pending(warehouse, partial(load_dimensions, warehouse))
+    load_star(warehouse, Delivery(START, {}))
 
 
-def load_dimensions(warehouse: Warehouse, feeds: FeedRows) -> None:
-    """Validate the pending batches of the given feeds; update customers, products and dates."""
+def load_star(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Validate a delivery and bring the whole star up to date."""
+    with scratch_scope():
+        load_dimensions(warehouse, delivery)
+        loads = (load_sales, load_activity)
+        run_together(warehouse.spark, [partial(load, warehouse) for load in loads])
+
+
+def load_dimensions(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Validate a delivery, and update customers, products and dates."""
 
     def load(feed: Feed) -> None:
-        if feed in feeds:
-            validate_feed(warehouse, feeds[feed], feed)
+        if feed in delivery.feeds:
+            validate_feed(warehouse, delivery, feed)
         if feed in DIMENSION_LOADS:
             DIMENSION_LOADS[feed](warehouse)
 

@@ -2,20 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.functions.money import gross_amount
-from martwright.operators.changes import is_removal
+from martwright.operators.changes import diff_states, is_removal, row_periods
 from martwright.operators.joins import lookup, lookup_as_of, union_all
 from martwright.plans.dimensions import tie_to_customer
 from martwright.plans.layers import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, valid_table
-from martwright.plans.validation import batch_clock
+from martwright.plans.validation import batch_clock, unread_changes
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS
+from martwright.storage.keyed_tables import ids_to_look_up
 from martwright.storage.progress import START
 from martwright.storage.scratch import materialize
-from martwright.storage.tables import ids_to_look_up
 from martwright.storage.warehouse import Warehouse
 
 # A fact row for an order line has this record type, and the key ORD-<order id>-<line id>.
@@ -39,7 +39,7 @@ def load_sales(warehouse: Warehouse) -> None:
     lines, fact = warehouse[valid_table(ORDER_ITEMS)], warehouse[FACT_SALES]
     if fact.mark >= lines.version:
         return
-    changes = lines.changes(fact.mark)
+    changes = unread_changes(warehouse, ORDER_ITEMS, fact.mark)
     arrived, identity = changes.where(~is_removal()), [*fact.key, "loaded_at"]
     # The old half of an update removes a row only if the line moved to another order.
     departed = changes.where(is_removal()).join(arrived.where("is_update"), identity, "left_anti")
@@ -59,9 +59,11 @@ def rebuilt_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_sales(warehouse: Warehouse) -> None:
-    """Replace the whole fact with `rebuilt_sales`. Later loads merge into the new one."""
-    lines = warehouse[valid_table(ORDER_ITEMS)]
-    warehouse[FACT_SALES].replace(rebuilt_sales(warehouse), lines.version)
+    """Replace the whole fact with `rebuilt_sales`. Its readers get the difference as changes."""
+    lines, fact = warehouse[valid_table(ORDER_ITEMS)], warehouse[FACT_SALES]
+    changes = diff_states(fact.read(), rebuilt_sales(warehouse), fact.key, batch_clock(warehouse))
+    fact.record(changes, lines.version if lines.version > fact.mark else None)
+    fact.take_snapshot()
 
 
 def repair_sales(warehouse: Warehouse) -> DataFrame:
@@ -83,9 +85,13 @@ def repair_sales(warehouse: Warehouse) -> DataFrame:
 def _fact_rows(warehouse: Warehouse, lines: DataFrame, is_increment: bool) -> DataFrame:
     """Join lines to their order, customer and product as these stood after each line's batch."""
     named = partial(ids_to_look_up, is_increment=is_increment)
-    orders = warehouse[valid_table(ORDERS)].history(matching=named(lines, "order_id"))
+    valid_orders = warehouse[valid_table(ORDERS)]
+    orders = row_periods(valid_orders.changes(matching=named(lines, "order_id")), ["order_id"])
+    if valid_orders.version > 1:
+        orders = materialize(_from_first_insert(orders))
     customers = warehouse[DIM_CUSTOMERS].read(matching=named(orders, "customer_id"))
-    products = warehouse[DIM_PRODUCTS].history(matching=named(lines, "product_id"))
+    product_changes = warehouse[DIM_PRODUCTS].changes(matching=named(lines, "product_id"))
+    products = row_periods(product_changes, ["product_id"])
 
     batch = F.col("loaded_at")
     ordered = lookup_as_of(lines, orders.drop("load_timestamp"), "order_id", batch, "inner")
@@ -103,6 +109,15 @@ def _fact_rows(warehouse: Warehouse, lines: DataFrame, is_increment: bool) -> Da
     return priced.withColumns(derived | reserved).select(*warehouse[FACT_SALES].columns, batch)
 
 
+def _from_first_insert(orders: DataFrame) -> DataFrame:
+    """If an order's insert came after its update, its first period reaches back to that insert."""
+    of_order = Window.partitionBy("order_id")
+    is_first = F.row_number().over(of_order.orderBy("valid_from", F.asc_nulls_last("valid_to"))) == 1
+    inserted_at = F.min("load_timestamp").over(of_order)
+    start = F.when(is_first & (inserted_at < F.col("valid_from")), inserted_at)
+    return orders.withColumn("valid_from", start.otherwise(F.col("valid_from")))
+
+
 def _mend_customer(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Link rows without a customer to the current version of the one their order names now."""
     buyers = warehouse[valid_table(ORDERS)].read().selectExpr("order_id", "customer_id AS buyer")

@@ -1,8 +1,9 @@
 """From raw rows to the valid and quarantine tables.
 
-Each of the two tables records the last batch that it took in, and takes only later ones. So a
-replayed batch changes neither, and a run that stopped between the two writes is completed by the
-next one.
+Rows are parsed and judged once, into the feed's table of checked rows, and both tables are fed from
+that. Each of the three records its own progress, so a replayed delivery changes none, and a run
+that stopped between two writes is completed by the next. The checked rows keep every id's place in
+its feed, for deletes too, which is how a row that comes late takes effect in feed order.
 """
 
 from datetime import datetime
@@ -11,51 +12,96 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.validation import accepted_upserts, rejected
-from martwright.plans.layers import invalid_table, valid_table
+from martwright.functions.dates import moment
+from martwright.operators.changes import net_changes
+from martwright.operators.joins import lookup
+from martwright.operators.validation import (
+    batch_upserts,
+    failed,
+    judge,
+    late_upserts,
+    passed,
+)
+from martwright.plans.layers import checked_table, invalid_table, valid_table
 from martwright.session import run_together
-from martwright.sources.change_logs import latest_batch, loaded_after
+from martwright.sources.change_logs import Delivery, latest_batch, loaded_after
 from martwright.sources.feeds import FEEDS, Feed
-from martwright.storage.progress import Bookmark, mark_of, time_of
+from martwright.storage.progress import Bookmark, delivery_of, mark_of, time_of
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
 
 
 def validation_progress(warehouse: Warehouse, feed: Feed) -> Bookmark:
-    """Up to which batch a feed is fully validated."""
+    """The time of the latest batch of a feed that has been validated."""
     return warehouse.bookmark(f"validate_{feed.name}")
 
 
 def batch_clock(warehouse: Warehouse) -> datetime:
     """The warehouse's own time: that of the latest batch validated in any feed."""
-    return max(validation_progress(warehouse, feed).position() or datetime.min for feed in FEEDS)
+    latest = max(validation_progress(warehouse, feed).position() for feed in FEEDS)
+    return time_of(latest) or datetime.min
 
 
-def pending_rows(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> DataFrame:
-    """The raw rows that validation has not finished yet. Looking at them consumes nothing."""
-    return loaded_after(rows, validation_progress(warehouse, feed).position())
+def validate(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Send every row of a delivery to its valid table or to quarantine, once."""
+    steps = [partial(validate_feed, warehouse, delivery, feed) for feed in delivery.feeds]
+    run_together(warehouse.spark, steps)
 
 
-def validate_feed(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> None:
-    """Send every pending row to the valid table or to quarantine; write nothing if none is."""
-    through = latest_batch(pending_rows(warehouse, rows, feed))
-    if through is None:
+def validate_feed(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> None:
+    """`validate` for one feed. Nothing is written if it has no row that is not done."""
+    route_checked(warehouse, feed)
+    check_rows(warehouse, delivery, feed)
+    route_checked(warehouse, feed)
+
+
+def check_rows(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> None:
+    """Judge the batches of a delivery that the feed's checked rows lack."""
+    checked, rows = warehouse[checked_table(feed)], delivery.feeds[feed]
+    if delivery_of(checked.mark) == delivery.number:
+        rows = loaded_after(rows, time_of(checked.mark))
+    if through := latest_batch(rows):
+        checked.append(judge(rows, feed), mark_of(through, delivery.number))
+
+
+def route_checked(warehouse: Warehouse, feed: Feed) -> None:
+    """Bring the valid table and the quarantine up to date with the checked rows."""
+    if through := time_of(warehouse[checked_table(feed)].mark):
+        steps = (merge_accepted, quarantine_rejected)
+        run_together(warehouse.spark, [partial(step, warehouse, feed) for step in steps])
+        validation_progress(warehouse, feed).advance(mark_of(through))
+
+
+def merge_accepted(warehouse: Warehouse, feed: Feed) -> None:
+    """Merge the newly accepted rows into the valid table."""
+    checked, valid = warehouse[checked_table(feed)], warehouse[valid_table(feed)]
+    if valid.mark >= checked.version:
         return
-    steps = (merge_accepted, quarantine_rejected)
-    run_together(warehouse.spark, [partial(step, warehouse, rows, feed, through) for step in steps])
-    validation_progress(warehouse, feed).advance(through)
+    new = passed(checked.appended(valid.mark))
+    settled = time_of(validation_progress(warehouse, feed).position())
+    if settled and not new.where(F.col("loaded_at") <= moment(settled)).isEmpty():
+        earlier = passed(checked.read(through=valid.mark))
+        of_same_ids = lookup(earlier, new.select(feed.key).distinct(), feed.key, "left_semi")
+        valid.merge(late_upserts(of_same_ids, new, feed), checked.version)
+    else:
+        stamped = batch_upserts(new, feed).withColumn("load_timestamp", F.col("loaded_at"))
+        valid.merge(stamped, checked.version, set_once=["load_timestamp"])
 
 
-def merge_accepted(warehouse: Warehouse, rows: DataFrame, feed: Feed, through: datetime) -> None:
-    """Merge the accepted rows into the valid table. `through` is the time of their last batch."""
-    valid = warehouse[valid_table(feed)]
-    upserts = accepted_upserts(loaded_after(rows, time_of(valid.mark)), feed)
-    stamped = upserts.withColumn("load_timestamp", F.col("loaded_at"))
-    valid.merge(stamped, mark_of(through), set_once=["load_timestamp"])
+def quarantine_rejected(warehouse: Warehouse, feed: Feed) -> None:
+    """Append the newly rejected rows to quarantine."""
+    checked, invalid = warehouse[checked_table(feed)], warehouse[invalid_table(feed)]
+    if invalid.mark < checked.version:
+        invalid.append(failed(checked.appended(invalid.mark), feed), checked.version)
 
 
-def quarantine_rejected(
-    warehouse: Warehouse, rows: DataFrame, feed: Feed, through: datetime
-) -> None:
-    """Append the rejected rows to quarantine. `through` is the time of their last batch."""
-    invalid = warehouse[invalid_table(feed)]
-    invalid.append(rejected(loaded_after(rows, time_of(invalid.mark)), feed), mark_of(through))
+def unread_changes(warehouse: Warehouse, feed: Feed, since: int) -> DataFrame:
+    """How a valid table's business fields changed after a version, at most once per id and batch.
+
+    Later writes may have revised a batch that came in pieces, so those are netted.
+    """
+    valid = warehouse[valid_table(feed)]
+    changes = valid.changes(since).drop("load_timestamp")
+    if valid.version == 1:
+        return changes
+    return materialize(net_changes(changes, [feed.key, "loaded_at"]))

@@ -5,6 +5,9 @@ from datetime import date
 # The day on which reports are drawn up: ages, recency and idle days count up to it.
 AS_OF = date(2024, 2, 1)
 
+# A later day on which the marts are drawn up again although no data came.
+LATER_DAY = date(2024, 4, 1)
+
 # The day that parts the past from what followed: models learn from before it and are judged after
 # it, and the change reports assume a reader who last looked just before it.
 CUTOFF = date(2023, 11, 1)

@@ -9,18 +9,22 @@ Every source yields *raw rows*: the feed's four fields as text, followed by
   in order when several deliveries are loaded as one batch.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import moment
+from martwright.functions.dates import moment, time_text
 from martwright.operators.joins import union_all
 from martwright.sources.feeds import FEEDS, Feed, FeedRows
 
 LOG_SCHEMA = "change_seq bigint, change_action string, is_update boolean, loaded_at timestamp_ntz"
-DELIVERY_SCHEMA = "sent_at timestamp_ntz, file_name string"
+
+# All that a raw row holds besides its fields and its batch time.
+ORIGIN_SCHEMA = """change_seq bigint, change_action string, is_update boolean,
+                   sent_at timestamp_ntz, file_name string"""
 
 # The order in which a feed's rows take effect.
 FEED_ORDER = ("loaded_at", "sent_at", "file_name", "change_seq")
@@ -32,6 +36,23 @@ NUMBERED_FIELDS = ("field_1", "field_2", "field_3", "field_4")
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Raw rows that arrived together, of any batches, old or new.
+
+    Deliveries are numbered from 1 as they arrive, and the rows of a number never change. A delivery
+    may be processed a few batches at a time, in time order, and any number of times.
+    """
+
+    number: int
+    feeds: FeedRows
+
+    def before(self, time: date | datetime) -> "Delivery":
+        """The part of the delivery with the batches before `time`."""
+        is_before = F.col("loaded_at") < moment(time)
+        return Delivery(self.number, {f: rows.where(is_before) for f, rows in self.feeds.items()})
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """All raw rows of one feed."""
     reader = spark.read.schema(f"{feed.text_schema}, {LOG_SCHEMA}")
@@ -43,14 +64,21 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
-def stream_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+def only_delivery(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Delivery:
+    """All rows of the feeds, for a warehouse that will get no others."""
+    return Delivery(1, read_feeds(spark, data_dir, feeds))
+
+
+def stream_feeds(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS, **options: str
+) -> DataFrame:
     """The feeds as one stream of stacked raw rows, so that they share triggers and a checkpoint."""
 
     def stream(feed: Feed) -> DataFrame:
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         reader = spark.readStream.schema(f"{feed.text_schema}, {LOG_SCHEMA}")
-        files = reader.options(**KEEP_OLD_FILES).parquet(f"{data_dir}/{{{feed.name}_raw.parquet}}")
-        return as_raw_rows(files)
+        reader.options(**KEEP_OLD_FILES, **options)
+        return as_raw_rows(reader.parquet(f"{data_dir}/{{{feed.name}_raw.parquet}}"))
 
     return stack({feed: stream(feed) for feed in feeds}, number_fields)
 
@@ -65,6 +93,16 @@ def number_fields(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumnsRenamed(dict(zip(feed.columns, NUMBERED_FIELDS)))
 
 
+def fields_as_text(rows: DataFrame, feed: Feed) -> DataFrame:
+    """`number_fields` for rows whose fields are typed. Times get all six decimals."""
+    types = dict(rows.dtypes)
+    texts = {
+        name: time_text(name) if types[name] == "timestamp_ntz" else F.col(name).cast("string")
+        for name in feed.columns
+    }
+    return number_fields(rows.withColumns(texts), feed)
+
+
 def stack(feeds: FeedRows, shape: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     """Bring each feed's rows into one shape and unite them under a leading `feed` column."""
     tagged = [
@@ -85,9 +123,11 @@ def loaded_after(rows: DataFrame, time: datetime | None) -> DataFrame:
     return rows if time is None else rows.where(F.col("loaded_at") > moment(time))
 
 
-def loaded_before(feeds: FeedRows, time: date | datetime) -> FeedRows:
-    """The feeds as they were just before `time`."""
-    return {feed: rows.where(F.col("loaded_at") < moment(time)) for feed, rows in feeds.items()}
+def batch_times(rows: DataFrame) -> Iterator[datetime]:
+    """The time of each batch, in order. Each is looked up when it is needed."""
+    time = None
+    while time := loaded_after(rows, time).agg(F.min("loaded_at")).first()[0]:
+        yield time
 
 
 def latest_batch(rows: DataFrame) -> datetime | None:

@@ -24,12 +24,16 @@ class Folder:
 
     def record_number(self, number: int) -> None:
         """Keep a number as the name of an empty file, which no failure can leave half written."""
-        self._files.createNewFile(self._child(f"{number:020d}"))
+        self._files.createNewFile(self._child(str(number)))
 
     def highest_number(self) -> int:
         """The highest number recorded in the folder, or 0."""
-        in_name_order = self._files.globStatus(self._child("[0-9]*"))
-        return int(in_name_order[-1].getPath().getName()) if in_name_order else 0
+        return max(map(int, self.find("[0-9]*")), default=0)
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        exists = self._files.exists(self._path)
+        return self._files.getContentSummary(self._path).getLength() if exists else 0
 
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends; return its location."""
@@ -41,7 +45,7 @@ class Folder:
         return f"{self.location}/{name}"
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder. Callers pass only folders that they wrote in this run."""
+        """Remove a file or subfolder. Callers pass only what they wrote in this run."""
         self._files.delete(self._child(name), True)
         self._files.cancelDeleteOnExit(self._child(name))
 

@@ -7,27 +7,40 @@ from martwright.storage.folders import Folder
 # A mark is a whole number that grows with progress. This one means that nothing is done yet.
 START = 0
 
+TIME_DIGITS = 20
 
-def mark_of(time: datetime) -> int:
-    """A batch time as a mark that still reads as a time: 20240131230000000000."""
-    return int(f"{time.year}{time:%m%d%H%M%S%f}")
+
+def mark_of(time: datetime, delivery: int = 0) -> int:
+    """A batch of a delivery as a mark that still reads as both: 7, then 20240131230000000000."""
+    return delivery * 10**TIME_DIGITS + int(f"{time.year}{time:%m%d%H%M%S%f}")
+
+
+def delivery_of(mark: int) -> int:
+    """The number of the delivery behind a mark."""
+    return mark // 10**TIME_DIGITS
 
 
 def time_of(mark: int) -> datetime | None:
     """The batch time behind a mark; None at the start."""
-    return None if mark == START else datetime.strptime(f"{mark:020d}", "%Y%m%d%H%M%S%f")
+    digits = f"{mark:0{TIME_DIGITS}d}"[-TIME_DIGITS:]
+    return None if mark == START else datetime.strptime(digits, "%Y%m%d%H%M%S%f")
 
 
 class Bookmark:
-    """The time up to which a consumer has finished all batches."""
+    """A stored mark that only moves forward."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
-
-    def position(self) -> datetime | None:
-        """The furthest time recorded; None if there is none."""
-        return time_of(self._folder.highest_number())
-
-    def advance(self, time: datetime) -> None:
-        """Record that every batch up to and including `time` is finished."""
-        self._folder.record_number(mark_of(time))
+        self._own_mark: int | None = None
+
+    def position(self) -> int:
+        """The furthest mark recorded."""
+        return self._folder.highest_number()
+
+    def advance(self, mark: int) -> None:
+        """Record a further mark, in place of the one that this very object recorded last."""
+        if mark > self.position():
+            self._folder.record_number(mark)
+            if self._own_mark:
+                self._folder.remove(str(self._own_mark))
+            self._own_mark = mark

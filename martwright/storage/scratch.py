@@ -58,10 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows at hand for several readers, with their true size known to the planner."""
+    """Keep the rows at hand for several readers, from the first that reads them all."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,56 +1,57 @@
-"""Tables as Parquet folders that grow by one subfolder per write.
+"""A table as a folder of plain Parquet, with one subfolder per write.
 
-Every write goes to a new subfolder, a *segment*, and counts once Spark has put its `_SUCCESS` file
-there. The segment's name holds the table's *mark*: how far into its source it then is. Rows and
-progress therefore appear together or not at all, a failed write is never seen, and a replayed one
-is skipped. A table has one writer at a time.
+A write counts once Spark has put its `_SUCCESS` file there. Its name holds the table's *mark*: how
+far into its source the table then is. So rows and progress appear together or not at all, a failed
+write is never read, and a replayed one is skipped. A table has one writer at a time.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.changes import DELETE, INSERT, merge_changes, row_periods, surviving_rows
+from martwright.operators.joins import union_all
 from martwright.storage.folders import Folder
 from martwright.storage.progress import START
-from martwright.storage.scratch import materialize, scratch_scope
 
-# The kinds of write. All but an append hold the whole table, and supersede the writes before them.
-CREATE, APPEND, REPLACE, COMPACT = "create", "append", "replace", "compact"
+CREATE, APPEND, REPLACE = "create", "append", "replace"
 
 COMMITTED = "_SUCCESS"
 
-# What a keyed table stores with each changed row, besides the action that names its folder.
-LOG_TYPES = {"loaded_at": "timestamp_ntz", "is_update": "boolean", "version": "bigint"}
-
 
 @dataclass(frozen=True, order=True)
-class Segment:
-    """A finished subfolder `<number>-<kind>-<mark>-<prior version>-<attempt>`."""
+class Write:
+    """A finished subfolder `<number>-<kind>-<mark>-<attempt>`, with its partitions' values."""
 
     number: int
     kind: str
     mark: int
-    prior_version: int
     name: str
-    actions: frozenset[str]
+    parts: frozenset[str]
 
 
 class Table:
-    """A table with a fixed schema that is appended to, or replaced whole."""
+    """A table that is appended to or replaced whole, and may be partitioned by one text column."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        split_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        self.folder = Folder(spark, location)
         self._spark = spark
         self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
-        self._folder = Folder(spark, location)
-        self._segments = self._find_segments("*")
-        self._own_editions: list[Segment] = []
+        self._split_by = [split_by] if split_by else []
+        self._sort_by = sort_by
+        self._writes = self._find_writes("*")
+        self._own_writes: list[Write] = []
 
     @property
     def columns(self) -> list[str]:
@@ -60,200 +61,113 @@ class Table:
     @property
     def mark(self) -> int:
         """How far into its source the table is."""
-        return self._segments[-1].mark if self._segments else START
+        return self._writes[-1].mark if self._writes else START
+
+    @property
+    def numbers(self) -> range:
+        """The numbers from the oldest write that is still there to the latest."""
+        present = [write.number for write in self._writes]
+        return range(min(present, default=START + 1), max(present, default=START) + 1)
 
     @property
     def version(self) -> int:
-        """The number of the last write that changed rows. Tables fed by this one use it as mark."""
-        if not self._segments:
-            return START
-        last = self._segments[-1]
-        return last.number if self._changed_rows(last) else last.prior_version
+        """The number of the last append not known to be empty. Readers use it as their mark."""
+        appends = [w for w in self._writes if w.kind == APPEND and (w.parts or not self._split_by)]
+        return appends[-1].number if appends else START
+
+    def version_at(self, mark: int) -> int:
+        """The number of the last write that took the table no further than `mark`."""
+        return max((w.number for w in self._writes if w.mark <= mark), default=START)
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._scan([segment.name for segment in self._live()], self._types)
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table's rows; with `through`, without those appended after that version."""
+        whole = [write for write in self._writes if write.kind == REPLACE][-1:]
+        return self._scan(whole + self._appends(whole[0].number if whole else START, through))
+
+    def appended(self, after: int, through: int | None = None) -> DataFrame:
+        """The rows appended after one version, and up to another."""
+        return self._scan(self._appends(after, through))
 
     def create(self) -> None:
         """Store the table's schema, with no rows, unless the table exists."""
-        if not self._segments:
-            self._commit(self.read().write, CREATE, START)
+        if not self._writes:
+            self._commit(self.read(), CREATE, START)
 
-    def append(self, rows: DataFrame, mark: int) -> None:
-        """Add rows, unless the table has reached `mark` already."""
-        if mark > self.mark:
-            self._write(rows, APPEND, mark)
+    def append(self, rows: DataFrame, mark: int | None) -> None:
+        """Add rows, unless the table has reached `mark` already. Without one, the mark stays."""
+        if mark is None or mark > self.mark:
+            self._commit(rows, APPEND, mark or self.mark)
 
     def replace(self, rows: DataFrame, mark: int = START) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
-        self._write(rows, REPLACE, mark)
-        self._own_editions.append(self._segments[-1])
-
-    def compact(self, max_segments: int = 1) -> None:
-        """Rewrite the table as one segment, in files of even size, if it has too many."""
-        if len(self._live()) > max_segments:
-            self._write(self.read().hint("rebalance"), COMPACT, self.mark)
-
-    def superseded(self) -> list[str]:
-        """The locations of older writes, finished or not, that the rows no longer depend on."""
-        first_needed = min((segment.number for segment in self._live()), default=START)
-        old = [name for name in self._folder.find("[0-9]*") if name < f"{first_needed:08d}"]
-        return [f"{self._folder.location}/{name}" for name in old]
-
-    def drop_old_editions(self, keep: int) -> None:
-        """Remove the replacements that this very object wrote, but for the latest `keep`."""
-        while len(self._own_editions) > keep:
-            edition = self._own_editions.pop(0)
-            self._segments.remove(edition)
-            self._folder.remove(edition.name)
-
-    def _changed_rows(self, segment: Segment) -> bool:
-        return segment.kind in (APPEND, REPLACE)
-
-    def _next_number(self) -> int:
-        return self._segments[-1].number + 1 if self._segments else 1
-
-    def _live(self) -> list[Segment]:
-        start = max((s.number for s in self._segments if s.kind != APPEND), default=START)
-        return [s for s in self._segments if s.number >= start and s.kind != CREATE]
-
-    def _write(self, rows: DataFrame, kind: str, mark: int) -> None:
-        self._commit(_typed(rows, self._types).write, kind, mark)
-
-    def _commit(self, writer: DataFrameWriter, kind: str, mark: int) -> None:
-        number = f"{self._next_number():08d}"
-        if self._find_segments(f"{number}-*"):
-            raise RuntimeError(f"{self._folder.location} was written to since it was opened")
-        name = f"{number}-{kind}-{mark}-{self.version}-{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder.location}/{name}")
-        [segment] = self._find_segments(name)
-        self._segments.append(segment)
-
-    def _find_segments(self, pattern: str) -> list[Segment]:
+        self._commit(rows, REPLACE, mark)
+
+    def folders_before(self, number: int) -> list[str]:
+        """The locations of the writes, finished or not, with a lower number."""
+        names = [name for name in self.folder.find("[0-9]*") if int(name.split("-")[0]) < number]
+        return [f"{self.folder.location}/{name}" for name in names]
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The locations of the writes before the latest `keep` replacements."""
+        kept = [write.number for write in self._writes if write.kind == REPLACE][-keep:]
+        return self.folders_before(kept[0]) if len(kept) == keep else []
+
+    def remove_own(self, locations: Iterable[str]) -> list[str]:
+        """Remove those of the folders that this very object wrote, and return the others."""
+        others = list(locations)
+        for write in list(self._own_writes):
+            if (location := f"{self.folder.location}/{write.name}") in others:
+                self.folder.remove(write.name)
+                self._writes.remove(write)
+                self._own_writes.remove(write)
+                others.remove(location)
+        return others
+
+    def _appends(self, after: int, through: int | None) -> list[Write]:
+        wanted = range(after + 1, self.numbers.stop if through is None else through + 1)
+        return [write for write in self._writes if write.kind == APPEND and write.number in wanted]
+
+    def _commit(self, rows: DataFrame, kind: str, mark: int) -> None:
+        name = f"{self.numbers.stop:08d}-{kind}-{mark}-{uuid.uuid4().hex[:8]}"
+        rows = rows.selectExpr(*[f"CAST({c} AS {to}) AS {c}" for c, to in self._types.items()])
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._split_by, *self._sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self._split_by).parquet(f"{self.folder.location}/{name}")
+        [write] = self._find_writes(name)
+        self._writes.append(write)
+        self._own_writes.append(write)
+
+    def _find_writes(self, pattern: str) -> list[Write]:
         contents = defaultdict(set)
-        for path in self._folder.find(f"{pattern}/{{{COMMITTED},change_action=*}}"):
+        for path in self.folder.find(f"{pattern}/{{{COMMITTED},*=*}}"):
             name, entry = path.split("/")
-            contents[name].add(entry.removeprefix("change_action="))
-        segments = []
+            contents[name].add(entry.rpartition("=")[2])
+        writes = []
         for name, entries in contents.items():
             if COMMITTED in entries:
-                number, kind, mark, prior, _ = name.split("-")
-                actions = frozenset(entries - {COMMITTED})
-                segments.append(Segment(int(number), kind, int(mark), int(prior), name, actions))
-        return sorted(segments)
-
-    def _scan(self, subfolders: list[str], types: dict[str, str]) -> DataFrame:
+                number, kind, mark, _ = name.split("-")
+                parts = frozenset(entries - {COMMITTED})
+                writes.append(Write(int(number), kind, int(mark), name, parts))
+        return sorted(writes)
+
+    def _scan(self, writes: list[Write]) -> DataFrame:
+        """One scan per partition value, so that the planner knows the size of each."""
+        if not self._split_by:
+            return self._files([write.name for write in writes])
+        [column] = self._split_by
+        scans = [
+            self._files([f"{w.name}/{column}={part}" for w in writes if part in w.parts])
+            .withColumn(column, F.lit(part))
+            for part in sorted(set().union(*(write.parts for write in writes)))
+        ]
+        return union_all(*scans) if scans else self._files([])
+
+    def _files(self, subfolders: list[str]) -> DataFrame:
         if not subfolders:
             # A frame that the optimizer knows to be empty, so it drops joins and unions with it.
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+            nulls = ", ".join(f"CAST(NULL AS {to}) AS {name}" for name, to in self._types.items())
             return self._spark.sql(f"SELECT {nulls} LIMIT 0")
-        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        locations = [f"{self._folder.location}/{name}" for name in subfolders]
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
+        locations = [f"{self.folder.location}/{name}" for name in subfolders]
         return self._spark.read.schema(schema).parquet(*locations)
-
-
-class KeyedTable(Table):
-    """A table with one row per key, stored as the log of its changes.
-
-    A merge writes only the rows that it changes, and what it writes is also the change stream that
-    the next layer consumes.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, location, schema)
-        self.key = list(key)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `matching`, those equal to one of its rows in its columns."""
-        if not self._has_data():
-            return self._scan([], self._types)
-        return surviving_rows(*self._inserts_and_deletes(matching), self.key).select(self.columns)
-
-    def history(self, matching: DataFrame | None = None) -> DataFrame:
-        """Every row held since the table was last written whole, with the period it stood for."""
-        periods = row_periods(*self._inserts_and_deletes(matching), self.key)
-        return periods.select(*self.columns, "valid_from", "valid_to")
-
-    def log(self) -> DataFrame:
-        """The changes that add up to the table. Rows written whole are inserts without a time."""
-        return self._changes_in(self._live())
-
-    def changes(self, since_version: int = START) -> DataFrame:
-        """The changes made after a version, each with the `version` that it is part of."""
-        appends = {segment.number: segment for segment in self._segments if segment.kind == APPEND}
-        unread, version = [], self.version
-        while version > since_version:
-            if version not in appends:
-                location = self._folder.location
-                raise LookupError(f"version {version} of {location} replaced it or was deleted")
-            unread.append(appends[version])
-            version = appends[version].prior_version
-        return self._changes_in(unread)
-
-    def merge(self, upserts: DataFrame, mark: int | None, set_once: Sequence[str] = ()) -> None:
-        """Insert, overwrite and delete rows as the upserts say."""
-        self.update(upserts, partial(merge_changes, key=self.key, set_once=set_once), mark)
-
-    def update(
-        self,
-        incoming: DataFrame,
-        work_out: Callable[[DataFrame, DataFrame], DataFrame],
-        mark: int | None,
-        match_on: Sequence[str] = (),
-    ) -> None:
-        """Store the changes `work_out(stored, incoming)`, unless the table has reached `mark`.
-
-        `stored` holds only the rows that the incoming ones match, by key or by `match_on`. The
-        incoming rows are written out first, so that Spark knows their size: a small batch filters
-        the table where it lies, and only the rows it touches are shuffled. Without a mark,
-        progress stays as it is.
-        """
-        if mark is not None and mark <= self.mark:
-            return
-        with scratch_scope():
-            if self._has_data():
-                incoming = materialize(incoming)
-            stored = self.read(matching=incoming.select(*(match_on or self.key)))
-            self._write(work_out(stored, incoming), APPEND, mark or self.mark)
-
-    def _changed_rows(self, segment: Segment) -> bool:
-        return segment.kind == REPLACE or (segment.kind == APPEND and bool(segment.actions))
-
-    def _has_data(self) -> bool:
-        return any(segment.actions for segment in self._live())
-
-    def _write(self, rows: DataFrame, kind: str, mark: int) -> None:
-        constants = {"version": self._next_number()}
-        if kind != APPEND:
-            constants |= {"change_action": INSERT, "is_update": False, "loaded_at": None}
-        logged = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-        typed = _typed(logged, self._types | LOG_TYPES | {"change_action": "string"})
-        self._commit(typed.write.partitionBy("change_action"), kind, mark)
-
-    def _inserts_and_deletes(self, matching: DataFrame | None) -> list[DataFrame]:
-        entries = [self._entries(self._live(), action) for action in (INSERT, DELETE)]
-        if matching is None:
-            return entries
-        return [rows.join(matching, matching.columns, "left_semi") for rows in entries]
-
-    def _changes_in(self, segments: list[Segment]) -> DataFrame:
-        return self._entries(segments, INSERT).unionByName(self._entries(segments, DELETE))
-
-    def _entries(self, segments: list[Segment], action: str) -> DataFrame:
-        subfolders = [f"{s.name}/change_action={action}" for s in segments if action in s.actions]
-        entries = self._scan(subfolders, self._types | LOG_TYPES)
-        return entries.withColumn("change_action", F.lit(action))
-
-
-def ids_to_look_up(rows: DataFrame, column: str, is_increment: bool) -> DataFrame | None:
-    """What to match when reading a table in which the rows' `column` is to be looked up.
-
-    An increment names few ids. Their true size is made known, so that they filter the table before
-    any shuffle. A full load needs nearly all of the table, and gets no filter.
-    """
-    return materialize(rows.select(column).distinct()) if is_increment else None
-
-
-def _typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])

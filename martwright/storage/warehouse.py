@@ -1,4 +1,4 @@
-"""A storage location with its tables, bookmarks and stream checkpoints."""
+"""A storage location with its tables, bookmarks and stream checkpoint."""
 
 from dataclasses import dataclass
 from threading import Lock
@@ -6,9 +6,10 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 from martwright.storage.folders import Folder
+from martwright.storage.keyed_tables import KeyedTable
 from martwright.storage.progress import Bookmark
 from martwright.storage.scratch import scratch_folder
-from martwright.storage.tables import KeyedTable, Table
+from martwright.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class TableSpec:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    split_by: str | None = None
 
 
 class Warehouse:
@@ -33,7 +35,8 @@ class Warehouse:
         self.location = location
         self._resets = Folder(spark, f"{location}/resets")
         self._generation = self._resets.highest_number()
-        self._tables: dict[TableSpec, Table] = {}
+        self._tables: dict[TableSpec, Table | KeyedTable] = {}
+        self._bookmarks: dict[str, Bookmark] = {}
         self._lock = Lock()
 
     @classmethod
@@ -46,22 +49,31 @@ class Warehouse:
         with self._lock:
             if spec not in self._tables:
                 arguments = (self.spark, self._locate(spec.layer, spec.name), spec.schema)
-                table = KeyedTable(*arguments, spec.key) if spec.key else Table(*arguments)
-                self._tables[spec] = table
+                kind, layout = (KeyedTable, spec.key) if spec.key else (Table, spec.split_by)
+                self._tables[spec] = kind(*arguments, layout)
             return self._tables[spec]
 
-    def tables_in_use(self) -> list[Table]:
-        """The tables that this instance has been asked for."""
-        with self._lock:
-            return list(self._tables.values())
-
     def bookmark(self, consumer: str) -> Bookmark:
         """The stored progress of a named consumer."""
-        return Bookmark(Folder(self.spark, self._locate("progress", consumer)))
+        with self._lock:
+            if consumer not in self._bookmarks:
+                folder = Folder(self.spark, self._locate("progress", consumer))
+                self._bookmarks[consumer] = Bookmark(folder)
+            return self._bookmarks[consumer]
+
+    def bookmarks(self, group: str) -> list[Bookmark]:
+        """The stored progress of all consumers named `<group>/<something>`."""
+        names = Folder(self.spark, self._locate("progress", group)).find("*")
+        return [self.bookmark(f"{group}/{name}") for name in names]
+
+    @property
+    def checkpoint_location(self) -> str:
+        """Where the stream that fills the raw tables records which files it has read."""
+        return self._locate("progress", "files")
 
-    def checkpoint_location(self, stream: str) -> str:
-        """Where a named stream keeps its checkpoint."""
-        return self._locate("checkpoints", stream)
+    def annex(self, name: str) -> "Warehouse":
+        """A warehouse inside this one, for a job that follows the feeds at its own pace."""
+        return Warehouse(self.spark, self._locate("annexes", name))
 
     def start_over(self) -> None:
         """Empty all tables and forget all progress in one step, by opening a new generation.
@@ -72,6 +84,7 @@ class Warehouse:
             self._resets.record_number(self._generation + 1)
             self._generation += 1
             self._tables.clear()
+            self._bookmarks.clear()
 
     def _locate(self, area: str, name: str) -> str:
         return f"{self.location}/generation-{self._generation}/{area}/{name}"

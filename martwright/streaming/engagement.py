@@ -11,10 +11,11 @@ from martwright.functions.grades import ENGAGEMENT_LIMITS, engagement_status
 from martwright.operators.changes import is_removal, merge_changes
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.validation import accepted
-from martwright.sources.feeds import USER_ACTIVITY, FeedRows
-from martwright.storage.progress import mark_of
+from martwright.sources.change_logs import Delivery, latest_batch
+from martwright.sources.feeds import USER_ACTIVITY
+from martwright.storage.keyed_tables import KeyedTable
+from martwright.storage.progress import delivery_of, mark_of, time_of
 from martwright.storage.scratch import materialize
-from martwright.storage.tables import KeyedTable
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
@@ -36,14 +37,20 @@ STATUS_EVENTS = TableSpec(
 def start_engagement_status(
     warehouse: Warehouse, data_dir: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Keep each customer's status up to date, and append an event whenever it changes."""
+    """Keep each customer's status up to date, and append an event whenever it changes.
+
+    Events are never taken back, so activity that comes late counts from the last batch reviewed.
+    """
     customers, events = warehouse[ENGAGEMENT], warehouse[STATUS_EVENTS]
 
-    def apply(feeds: FeedRows, through: datetime) -> None:
-        _update_statuses(customers, feeds[USER_ACTIVITY], through)
+    def apply(delivery: Delivery) -> None:
+        if delivery_of(customers.mark) < delivery.number:
+            review = F.greatest("loaded_at", moment(time_of(customers.mark) or datetime.min))
+            rows = delivery.feeds[USER_ACTIVITY].withColumn("loaded_at", review)
+            _update_statuses(customers, rows, delivery.number)
         events.append(_status_events(customers.changes(events.mark)), customers.version)
 
-    return start_feed_stream(warehouse, "engagement", data_dir, apply, every, [USER_ACTIVITY])
+    return start_feed_stream(warehouse.annex("engagement"), data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_engagement_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +58,10 @@ def stream_engagement_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained(spark, start_engagement_status, data_dir)[STATUS_EVENTS].read()
 
 
-def _update_statuses(customers: KeyedTable, rows: DataFrame, through: datetime) -> None:
+def _update_statuses(customers: KeyedTable, rows: DataFrame, delivery: int) -> None:
     """Review the customers who were active in these batches, or whose status has run out."""
     next_batches = materialize(_next_batches(rows))
-    first_batch = next_batches.agg(F.min("due_at")).first()[0]
+    first_batch, through = next_batches.agg(F.min("due_at")).first()[0], latest_batch(rows)
 
     def recalled(stored: DataFrame) -> DataFrame:
         return stored.drop("engagement_status").withColumn("loaded_at", moment(first_batch))
@@ -71,7 +78,7 @@ def _update_statuses(customers: KeyedTable, rows: DataFrame, through: datetime)
         F.max("activity_time").alias("last_activity_time")
     )
     lapsed = customers.read().where(_status_at(moment(through)) != F.col("engagement_status"))
-    customers.update(union_all(seen, recalled(lapsed)), review, mark_of(through))
+    customers.update(union_all(seen, recalled(lapsed)), review, mark_of(through, delivery))
 
 
 def _status_at(time: Column) -> Column:

@@ -5,18 +5,19 @@ activities per hour and type. A customer leaves an hour when their row there dis
 """
 
 from collections.abc import Mapping
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import hour_start
-from martwright.operators.changes import change_sign, diff_states
+from martwright.operators.changes import change_sign, merge_changes
+from martwright.operators.joins import union_all
 from martwright.plans.layers import valid_table
-from martwright.plans.validation import validate_feed
-from martwright.sources.feeds import USER_ACTIVITY, FeedRows
-from martwright.storage.tables import KeyedTable
+from martwright.plans.validation import validate
+from martwright.sources.change_logs import Delivery
+from martwright.sources.feeds import USER_ACTIVITY
+from martwright.storage.keyed_tables import KeyedTable
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
@@ -38,21 +39,21 @@ HOURLY_ACTIVITY = TableSpec(
 def start_hourly_activity(
     warehouse: Warehouse, data_dir: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Validate new activity and add its net effect to the stored counts."""
-    valid = warehouse[valid_table(USER_ACTIVITY)]
-    by_customer, by_hour = warehouse[CUSTOMER_HOURS], warehouse[HOURLY_ACTIVITY]
+    """Validate new activity, and store the counts as each batch leaves them."""
+    own, by_hour = warehouse.annex("hourly_activity"), warehouse[HOURLY_ACTIVITY]
+    valid, by_customer = own[valid_table(USER_ACTIVITY)], own[CUSTOMER_HOURS]
 
-    def apply(feeds: FeedRows, through: datetime) -> None:
-        validate_feed(warehouse, feeds[USER_ACTIVITY], USER_ACTIVITY)
+    def apply(delivery: Delivery) -> None:
+        validate(own, delivery)
 
         events = valid.changes(by_customer.mark)
         hours = events.withColumn("hour_start", hour_start("activity_time"))
-        _add_up(by_customer, hours, {"activities": F.lit(1)}, valid.version, through)
+        _add_up(by_customer, hours, {"activities": F.lit(1)}, valid.version)
 
         weights = {"activities": F.col("activities"), "customers": F.lit(1)}
-        _add_up(by_hour, by_customer.changes(by_hour.mark), weights, by_customer.version, through)
+        _add_up(by_hour, by_customer.changes(by_hour.mark), weights, by_customer.version)
 
-    return start_feed_stream(warehouse, "hourly_activity", data_dir, apply, every, [USER_ACTIVITY])
+    return start_feed_stream(own, data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +61,14 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained(spark, start_hourly_activity, data_dir)[HOURLY_ACTIVITY].read()
 
 
-def _add_up(
-    table: KeyedTable, changes: DataFrame, weights: Mapping[str, Column], mark: int, at: datetime
-) -> None:
-    """Add the signed weights of the changes to the table's counts, and drop emptied groups."""
+def _add_up(table: KeyedTable, changes: DataFrame, weights: Mapping[str, Column], mark: int) -> None:
+    """Add the signed weights of each batch's changes to the counts, and drop emptied groups."""
 
     def recount(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in weights]
-        counts = stored.unionByName(deltas).groupBy(table.key).agg(*sums)
-        return diff_states(stored, counts.where("activities > 0"), table.key, at)
+        so_far = Window.partitionBy(table.key).orderBy(F.asc_nulls_first("loaded_at"))
+        counts = union_all(stored, deltas).withColumns({n: F.sum(n).over(so_far) for n in weights})
+        upserts = counts.where("loaded_at IS NOT NULL").selectExpr("*", "activities = 0 AS is_delete")
+        return merge_changes(stored, upserts, table.key)
 
     signed = [F.sum(change_sign() * weight).alias(name) for name, weight in weights.items()]
-    table.update(changes.groupBy(table.key).agg(*signed), recount, mark)
+    table.update(changes.groupBy(*table.key, "loaded_at").agg(*signed), recount, mark)

@@ -1,7 +1,7 @@
 """Matching order lines with their orders, whichever comes first.
 
 The fact drops a line that precedes its order. Here such a line waits in the table, for as long as
-it takes. The table's change log holds each match once, in the micro-batch that made it.
+it takes. The table's change rows hold each match once, from the delivery that made it.
 """
 
 from datetime import datetime
@@ -11,24 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.dates import moment
 from martwright.functions.money import MONEY
-from martwright.operators.changes import diff_states, insert_unseen, is_removal
+from martwright.operators.changes import diff_states, is_removal
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.validation import accepted
-from martwright.sources.change_logs import FEED_ORDER
-from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed, FeedRows
-from martwright.storage.progress import START, mark_of
-from martwright.storage.tables import ids_to_look_up
+from martwright.session import run_together
+from martwright.sources.change_logs import Delivery, latest_batch
+from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed
+from martwright.storage.keyed_tables import KeyedTable, ids_to_look_up
+from martwright.storage.progress import START
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
-FIRST_ORDERS = TableSpec(
-    "live",
-    "first_orders",
-    f"order_id string, order_date date, total_amount {MONEY}, order_loaded_at timestamp_ntz",
-    key=("order_id",),
-)
-
 LINE_MATCHES = TableSpec(
     "live",
     "line_matches",
@@ -37,32 +32,32 @@ LINE_MATCHES = TableSpec(
     key=("order_item_id",),
 )
 
-LINE_COLUMNS = ["order_item_id", "order_id", "quantity", "line_loaded_at"]
-
 
 def start_line_matching(
     warehouse: Warehouse, data_dir: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Match new and waiting lines with the orders seen so far."""
-    orders, matches = warehouse[FIRST_ORDERS], warehouse[LINE_MATCHES]
+    """Match the new lines, and the lines of the new orders, with the orders seen so far."""
+    own, matches = warehouse.annex("line_matching"), warehouse[LINE_MATCHES]
+    orders, lines = own[_first_rows(ORDERS)], own[_first_rows(ORDER_ITEMS)]
 
-    def apply(feeds: FeedRows, through: datetime) -> None:
-        sent_orders = _first_sent(feeds[ORDERS], ORDERS, "order_loaded_at")
-        orders.update(sent_orders, partial(insert_unseen, key=orders.key), mark_of(through))
+    def new_in(table: KeyedTable) -> DataFrame:
+        changes = table.changes(table.change_rows.version_at(matches.mark))
+        return changes.where(~is_removal()).select(table.columns)
 
-        def match(stored: DataFrame, lines: DataFrame) -> DataFrame:
-            new = lines.join(stored, matches.key, "left_anti")
-            waiting = lines.where("is_waiting")
-            named = ids_to_look_up(lines, "order_id", is_increment=matches.mark > START)
-            tried = _with_order(union_all(new, waiting), orders.read(matching=named))
-            return diff_states(waiting.select(matches.columns), tried, matches.key, through)
+    def apply(delivery: Delivery) -> None:
+        now = latest_batch(union_all(*delivery.feeds.values()))
+        steps = [partial(_keep_first_rows, own, delivery, feed, now) for feed in delivery.feeds]
+        run_together(warehouse.spark, steps)
 
-        sent_lines = _first_sent(feeds[ORDER_ITEMS], ORDER_ITEMS, "line_loaded_at")
-        unmatched = matches.read().where("matched_at IS NULL").withColumn("is_waiting", F.lit(True))
-        matches.update(union_all(sent_lines, unmatched), match, mark_of(through))
+        named = partial(ids_to_look_up, column="order_id", is_increment=matches.mark > START)
+        due = new_in(lines)
+        if matches.mark > START:
+            due = union_all(due, lines.read(matching=named(new_in(orders)))).distinct()
+        tried = _with_order(due, orders.read(matching=named(due)))
+        request = {"loaded_at": moment(now), "is_delete": F.lit(False)}
+        matches.merge(tried.withColumns(request), delivery.number)
 
-    sources = [ORDERS, ORDER_ITEMS]
-    return start_feed_stream(warehouse, "line_matching", data_dir, apply, every, sources)
+    return start_feed_stream(own, data_dir, apply, every, [ORDERS, ORDER_ITEMS])
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +65,28 @@ def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained(spark, start_line_matching, data_dir)[LINE_MATCHES].read()
 
 
-def _first_sent(rows: DataFrame, feed: Feed, arrival: str) -> DataFrame:
-    """Each id's first accepted row that is no delete, with its batch time also named `arrival`."""
-    sent = accepted(rows.where(~is_removal()), feed)
-    first = F.min(F.struct(*FEED_ORDER, *feed.attributes))
-    records = sent.groupBy(feed.key).agg(first.alias("first"))
-    return records.selectExpr(feed.key, "first.*", f"first.loaded_at AS {arrival}")
+def _first_rows(feed: Feed) -> TableSpec:
+    schema = f"{feed.typed_schema}, first_loaded_at timestamp_ntz, change_seq bigint"
+    return TableSpec("live", f"first_{feed.name}", schema, key=(feed.key,))
+
+
+def _keep_first_rows(warehouse: Warehouse, delivery: Delivery, feed: Feed, now: datetime) -> None:
+    """Keep each id's first accepted row that is no delete: first in feed order, not to arrive."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_loaded_at", "change_seq", *feed.attributes))
+        return rows.groupBy(feed.key).agg(first.alias("first")).select(feed.key, "first.*")
+
+    def keep_earlier(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return diff_states(stored, earliest(union_all(stored, new)), [feed.key], now)
+
+    sent = accepted(delivery.feeds[feed].where(~is_removal()), feed)
+    firsts = earliest(sent.withColumnRenamed("loaded_at", "first_loaded_at"))
+    warehouse[_first_rows(feed)].update(firsts, keep_earlier, delivery.number)
 
 
 def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    waited = F.col("order_loaded_at") > F.col("line_loaded_at")
-    met_at = F.when(F.isnotnull(waited), F.greatest("order_loaded_at", "line_loaded_at"))
-    found = lookup(lines.select(LINE_COLUMNS), orders, "order_id")
-    return found.withColumns({"matched_at": met_at, "waited": waited})
+    waited = F.col("first_loaded_at") > F.col("line_loaded_at")
+    met_at = F.when(F.isnotnull(waited), F.greatest("first_loaded_at", "line_loaded_at"))
+    lines = lines.drop("change_seq").withColumnRenamed("first_loaded_at", "line_loaded_at")
+    return lookup(lines, orders, "order_id").withColumns({"matched_at": met_at, "waited": waited})

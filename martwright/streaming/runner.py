@@ -1,76 +1,83 @@
-"""Exactly-once micro-batches on top of `foreachBatch`, which by itself is at-least-once."""
+"""File streams that fill the raw tables, each file once, and then let a job consume the new rows."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import TICK, moment
-from martwright.sources.change_logs import latest_batch, stream_feeds, unstack
-from martwright.sources.feeds import FEEDS, Feed, FeedRows
+from martwright.plans.intake import consume_pending, receive
+from martwright.sources.change_logs import Delivery, stream_feeds, unstack
+from martwright.sources.feeds import FEEDS, Feed
 from martwright.storage.scratch import cached, scratch_scope
 from martwright.storage.warehouse import Warehouse
 
 EVERY_MINUTE = "1 minute"
 EVERY_TWO_MINUTES = "2 minutes"
 
-# Each micro-batch adds a segment to the tables it changes; beyond this many, they are compacted.
-MAX_SEGMENTS = 100
+# The session setting that bounds how much of a backlog one trigger takes from each feed.
+TRIGGER_BYTES_SETTING = "spark.martwright.maxBytesPerTrigger"
+TRIGGER_BYTES = 32 << 30
 
 
 def start_stream(
     warehouse: Warehouse,
-    name: str,
-    source: DataFrame,
-    apply: Callable[[DataFrame, datetime], None],
+    source: Callable[..., DataFrame],
+    take: Callable[[DataFrame, int], None],
+    settle: Callable[[], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Call `apply(rows, through)` for the new rows of each trigger, which may span many batches.
+    """Catch up with `source(**options)`, then follow it at an interval unless `every` is None.
 
-    `through` is the time of their last batch. It grows from call to call, and is recorded before
-    the call so that a replay gets the same one: a table written with it as its mark takes each
-    micro-batch once. Rows of a batch that is already finished are not dropped, but become a batch
-    of their own, one tick after the last.
+    `take(rows, number)` stores a micro-batch; a replay gets the same number. `settle()` works
+    through what is stored. The backlog is taken in triggers of bounded size and settled once they
+    are all in, before this returns, so where a trigger happens to end changes no result.
     """
 
-    def on_micro_batch(rows: DataFrame, epoch: int) -> None:
-        finished = warehouse.bookmark(f"{name}/{epoch - 1}").position() or datetime.min
-        earliest, latest = finished + TICK, latest_batch(rows)
-        bookmark = warehouse.bookmark(f"{name}/{epoch}")
-        through = bookmark.position() or (max(latest, earliest) if latest else finished)
-        bookmark.advance(through)
-        if latest:
-            clamped = F.least(F.greatest("loaded_at", moment(earliest)), moment(through))
+    def start(options: dict[str, str], then: Callable[[], None], **trigger) -> StreamingQuery:
+        def on_micro_batch(rows: DataFrame, epoch: int) -> None:
             with scratch_scope():
-                apply(rows.withColumn("loaded_at", clamped), through)
-        for table in warehouse.tables_in_use():
-            table.compact(MAX_SEGMENTS)
+                take(rows, epoch + 1)
+                then()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(on_micro_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", warehouse.checkpoint_location(name)).start()
+        writer = source(**options).writeStream.foreachBatch(on_micro_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", warehouse.checkpoint_location).start()
+
+    limit = warehouse.spark.conf.get(TRIGGER_BYTES_SETTING, str(TRIGGER_BYTES))
+    backlog = start({"maxBytesPerTrigger": limit}, lambda: None, availableNow=True)
+    backlog.awaitTermination()
+    with scratch_scope():
+        settle()
+    return start({}, settle, processingTime=every) if every else backlog
 
 
 def start_feed_stream(
     warehouse: Warehouse,
-    name: str,
     data_dir: str,
-    apply: Callable[[FeedRows, datetime], None],
+    apply: Callable[[Delivery], None] | None,
     every: str | None,
     feeds: Sequence[Feed] = FEEDS,
 ) -> StreamingQuery:
-    """`start_stream` over the change logs in a folder, with the new rows handed over by feed."""
+    """`start_stream` over the change logs in a folder. Without `apply`, the rows stay pending."""
+
+    def take(rows: DataFrame, number: int) -> None:
+        # No filter reaches the files of a micro-batch, so each feed's writer would scan all feeds.
+        with cached(rows):
+            present = {row.feed for row in rows.select("feed").distinct().collect()}
+            if new := {feed: unstack(rows, feed) for feed in feeds if feed.name in present}:
+                receive(warehouse, Delivery(number, new))
+
+    def settle() -> None:
+        if apply:
+            consume_pending(warehouse, apply)
+
+    source = partial(stream_feeds, warehouse.spark, data_dir, feeds)
+    return start_stream(warehouse, source, take, settle, every)
 
-    def apply_by_feed(rows: DataFrame, through: datetime) -> None:
-        # No filter reaches the files of a micro-batch, so each feed's readers would scan all feeds.
-        with cached(rows) if len(feeds) > 1 else nullcontext():
-            apply({feed: unstack(rows, feed) for feed in feeds}, through)
 
-    source = stream_feeds(warehouse.spark, data_dir, feeds)
-    return start_stream(warehouse, name, source, apply_by_feed, every)
+def receive_new_files(warehouse: Warehouse, data_dir: str) -> None:
+    """Make the rows of all change log files that the warehouse has not seen pending in it."""
+    start_feed_stream(warehouse, data_dir, apply=None, every=None)
 
 
 def drained(spark: SparkSession, start: Callable[..., StreamingQuery], source: str) -> Warehouse:

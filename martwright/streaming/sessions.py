@@ -1,17 +1,16 @@
 """Grouping each customer's activity into visits that end after thirty idle minutes."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import moment
 from martwright.operators.changes import change_type, diff_states, insert_unseen
+from martwright.operators.joins import lookup
 from martwright.operators.validation import accepted
-from martwright.sources.feeds import USER_ACTIVITY, FeedRows
-from martwright.storage.progress import mark_of
+from martwright.sources.change_logs import Delivery, latest_batch
+from martwright.sources.feeds import USER_ACTIVITY
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
@@ -33,23 +32,25 @@ SESSIONS = TableSpec(
 def start_sessions(
     warehouse: Warehouse, data_dir: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Fold events not seen before into their customers' stored sessions."""
-    seen, sessions = warehouse[SEEN_EVENTS], warehouse[SESSIONS]
+    """Fold events not seen before into the stored sessions around them."""
+    own, sessions = warehouse.annex("sessions"), warehouse[SESSIONS]
+    seen = own[SEEN_EVENTS]
 
-    def apply(feeds: FeedRows, through: datetime) -> None:
-        inserts = feeds[USER_ACTIVITY].where(change_type() == "INSERT")
-        events = accepted(inserts, USER_ACTIVITY).select(seen.key).distinct()
-        stamped = events.withColumn("loaded_at", moment(through))
-        seen.update(stamped, partial(insert_unseen, key=seen.key), mark_of(through))
+    def apply(delivery: Delivery) -> None:
+        rows = delivery.feeds[USER_ACTIVITY]
+        inserts = accepted(rows.where(change_type() == "INSERT"), USER_ACTIVITY)
+        events = inserts.groupBy(seen.key).agg(F.min("loaded_at").alias("loaded_at"))
+        seen.update(events, partial(insert_unseen, key=seen.key), delivery.number)
 
         def extend(stored: DataFrame, new_spells: DataFrame) -> DataFrame:
-            joined = join_spells(stored.unionByName(new_spells))
-            return diff_states(stored, joined, sessions.key, through)
+            nearby = _near(stored, new_spells)
+            joined = join_spells(nearby.unionByName(new_spells))
+            return diff_states(nearby, joined, sessions.key, latest_batch(rows))
 
         spells = spells_of(seen.changes(sessions.mark))
         sessions.update(spells, extend, seen.version, match_on=["customer_id"])
 
-    return start_feed_stream(warehouse, "sessions", data_dir, apply, every, [USER_ACTIVITY])
+    return start_feed_stream(own, data_dir, apply, every, [USER_ACTIVITY])
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,18 @@ def join_spells(spells: DataFrame) -> DataFrame:
     return _combine(marked, F.count_if("timed_out").over(in_order))
 
 
+def _near(sessions: DataFrame, spells: DataFrame) -> DataFrame:
+    """The sessions that share a calendar day with a spell, or with the idle time around one."""
+
+    def by_day(rows: DataFrame, minutes: int) -> DataFrame:
+        margin = F.expr(f"INTERVAL {minutes} MINUTES")
+        ends = F.col("session_start") - margin, F.col("session_end") + margin
+        return rows.withColumn("day", F.explode(F.sequence(*map(F.to_date, ends))))
+
+    touched = by_day(spells, IDLE_MINUTES).select("customer_id", "day")
+    return lookup(by_day(sessions, 0), touched, touched.columns, "left_semi").drop("day").distinct()
+
+
 def _combine(spells: DataFrame, group: Column) -> DataFrame:
     groups = spells.withColumn("group", group).groupBy("customer_id", "group")
     return groups.agg(

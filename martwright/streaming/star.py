@@ -1,6 +1,6 @@
 """Keeping the star schema up to date as the feeds arrive."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.joins import lookup
 from martwright.plans.layers import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_SALES
 from martwright.plans.runs import load_star
-from martwright.sources.feeds import FeedRows
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
@@ -17,11 +16,7 @@ def start_curation(
     warehouse: Warehouse, data_dir: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
     """Validate new rows and apply their changes to the four dimensions and the fact."""
-
-    def apply(feeds: FeedRows, _through: datetime) -> None:
-        load_star(warehouse, feeds)
-
-    return start_feed_stream(warehouse, "curation", data_dir, apply, every)
+    return start_feed_stream(warehouse, data_dir, partial(load_star, warehouse), every)
 
 
 def sales_through_keys(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,6 @@
 """Validating all five feeds as they arrive, with a log of what each batch did."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,22 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.changes import change_type
 from martwright.operators.joins import union_all
-from martwright.plans.layers import invalid_table, valid_table
-from martwright.plans.validation import validate_feed
-from martwright.session import run_together
-from martwright.sources.change_logs import loaded_after, stack
-from martwright.sources.feeds import Feed, FeedRows
-from martwright.storage.progress import mark_of, time_of
+from martwright.plans.layers import checked_table, valid_table
+from martwright.plans.validation import validate
+from martwright.sources.change_logs import Delivery
+from martwright.sources.feeds import Feed
+from martwright.storage.progress import mark_of
 from martwright.storage.warehouse import TableSpec, Warehouse
 from martwright.streaming.runner import EVERY_MINUTE, drained, start_feed_stream
 
-# Each count in the log, and the event that it counts.
+# Each count in the log, and the events that it counts.
 LOGGED_EVENTS = {
-    "rows_read": "READ",
-    "rows_rejected": "REJECT",
-    "inserted": "INSERT",
-    "updated": "UPDATE",
-    "deleted": "DELETE",
+    "rows_read": ["accepted", "rejected"],
+    "rows_rejected": ["rejected"],
+    "inserted": ["INSERT"],
+    "updated": ["UPDATE"],
+    "deleted": ["DELETE"],
 }
 
 VALIDATION_LOG = TableSpec(
@@ -39,24 +37,23 @@ def start_validation(
 ) -> StreamingQuery:
     """Keep the valid and quarantine tables up to date. A feed without new rows is left alone."""
 
-    def apply(feeds: FeedRows, through: datetime) -> None:
-        steps = [partial(validate_feed, warehouse, rows, feed) for feed, rows in feeds.items()]
-        run_together(warehouse.spark, steps)
+    def apply(delivery: Delivery) -> None:
+        validate(warehouse, delivery)
+        events = union_all(*[_events(warehouse, delivery, feed) for feed in delivery.feeds])
+        counts = [F.count_if(F.col("event").isin(e)).alias(n) for n, e in LOGGED_EVENTS.items()]
+        entries = events.groupBy("feed", "loaded_at").agg(*counts)
+        warehouse[VALIDATION_LOG].append(entries, delivery.number)
 
-        log = warehouse[VALIDATION_LOG]
-        events = stack(feeds, partial(_events, warehouse))
-        counts = [F.count_if(F.col("event") == e).alias(name) for name, e in LOGGED_EVENTS.items()]
-        entries = loaded_after(events, time_of(log.mark)).groupBy("feed", "loaded_at").agg(*counts)
-        log.append(entries, mark_of(through))
-
-    return start_feed_stream(warehouse, "validation", data_dir, apply, every)
+    return start_feed_stream(warehouse, data_dir, apply, every)
 
 
 def validation_log(warehouse: Warehouse) -> DataFrame:
-    """The stored log, with `valid_rows`: the size of the feed's valid table after each batch."""
+    """The log, summed over the pieces of each batch, with the `valid_rows` after that batch."""
+    pieces = warehouse[VALIDATION_LOG].read().groupBy("feed", "loaded_at")
+    batches = pieces.agg(*[F.sum(name).alias(name) for name in LOGGED_EVENTS])
     growth = F.col("inserted") - F.col("deleted")
     so_far = Window.partitionBy("feed").orderBy("loaded_at")
-    return warehouse[VALIDATION_LOG].read().withColumn("valid_rows", F.sum(growth).over(so_far))
+    return batches.withColumn("valid_rows", F.sum(growth).over(so_far))
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +61,13 @@ def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_log(drained(spark, start_validation, data_dir))
 
 
-def _events(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> DataFrame:
-    """One event per row read, per quarantined row and per change to the valid table."""
-    rejects, changes = warehouse[invalid_table(feed)].read(), warehouse[valid_table(feed)].log()
-    return union_all(
-        rows.selectExpr("loaded_at", "'READ' AS event"),
-        rejects.selectExpr("load_timestamp AS loaded_at", "'REJECT' AS event"),
+def _events(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> DataFrame:
+    """One event per verdict on a row of the delivery, and per change it made to the valid table."""
+    checked, valid = warehouse[checked_table(feed)], warehouse[valid_table(feed)]
+    before = checked.version_at(mark_of(datetime.max, delivery.number - 1))
+    changes = valid.changes(valid.change_rows.version_at(before))
+    events = union_all(
+        checked.appended(before).selectExpr("loaded_at", "verdict AS event"),
         changes.select("loaded_at", change_type().alias("event")),
     )
+    return events.withColumn("feed", F.lit(feed.name))
