@@ -10,6 +10,12 @@ from tests.samples import messy_feeds, write_feeds
 pytest.register_assert_rewrite("tests.support")
 
 
+def supplied_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -27,12 +33,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

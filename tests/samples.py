@@ -25,6 +25,7 @@ class Change(NamedTuple):
     loaded_at: datetime
     action: str = "INSERT"
     is_update: bool = False
+    place: int | None = None
 
 
 # Two batches on one day, one exactly at the cutoff, one with a fraction and one after the reports.
@@ -62,7 +63,7 @@ def _as_table(feed: Feed, changes: list[Change]) -> pa.Table:
     numbers = {}
     for place, change in enumerate(changes):
         minutes_left = (datetime(2030, 1, 1) - change.loaded_at) // timedelta(minutes=1)
-        numbers.setdefault(id(change), minutes_left * 100_000 + place)
+        numbers.setdefault(id(change), minutes_left * 100_000 + (change.place or place))
     columns = {"change_seq": pa.array([numbers[id(c)] for c in changes], pa.int64())}
     for place, name in enumerate(feed.columns):
         columns[name] = pa.array([c.fields[place] for c in changes], pa.string())
@@ -90,6 +91,12 @@ def between(feeds: dict[Feed, list[Change]], first: int, last: int) -> dict[Feed
     return {feed: [c for c in rows if c.loaded_at in times] for feed, rows in feeds.items()}
 
 
+def dealt(feeds: dict[Feed, list[Change]], ways: int) -> list[dict[Feed, list[Change]]]:
+    """The rows dealt out in turn to several deliveries, each keeping its place in its feed."""
+    placed = {f: [c._replace(place=n) for n, c in enumerate(rows, 1)] for f, rows in feeds.items()}
+    return [{feed: rows[turn::ways] for feed, rows in placed.items()} for turn in range(ways)]
+
+
 def messy_feeds(seed: int = 7) -> dict[Feed, list[Change]]:
     """Few records changed over and over: resent, updated, spoiled, deleted and brought back."""
     rng = random.Random(seed)

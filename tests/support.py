@@ -1,6 +1,7 @@
 """Ways to compare results, shared by the tests."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -15,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from martwright.definitions import definition
 from martwright.sources.feeds import FEEDS
+from martwright.storage.keyed_tables import KeyedTable
 from martwright.storage.tables import Table
 from martwright.storage.warehouse import Warehouse
+from tests.result_columns import RESULT_COLUMNS
 
 # Columns whose values are the library's own choice, so that SQL cannot state them.
 SURROGATE_KEYS = {"customer_key", "product_key", "activity_key"}
@@ -51,6 +54,12 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert bag(result.select(columns).collect()) == bag(row.values() for row in expected)
 
 
+def assert_has_its_columns(query: Callable, result: DataFrame) -> None:
+    """The result of a query has the published names and types, in order."""
+    published = StructType.fromDDL(RESULT_COLUMNS[query.__name__])
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in published]
+
+
 def bag(rows) -> Counter:
     """Rows without their order, and with floats cut to ten digits."""
     return Counter(
@@ -80,19 +89,27 @@ def files_in(location: str) -> dict[Path, int]:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def written_part(table: Table | KeyedTable) -> Table:
+    """The plain table that a load writes to."""
+    return table.change_rows if isinstance(table, KeyedTable) else table
 
 
 @contextmanager
-def fails_after_writing(table: Table):
-    """Expect a stream to die just after it has written the table, before Spark records that."""
+def fails_after_writing(table: Table | KeyedTable):
+    """Expect a stream to die just after it has written the table, before it records progress."""
+    table = written_part(table)
     commit = table._commit
 
     def commit_and_fail(*arguments):
@@ -100,7 +117,7 @@ def fails_after_writing(table: Table):
         raise OSError("power cut")
 
     with patch.object(table, "_commit", commit_and_fail):
-        with pytest.raises(StreamingQueryException, match="power cut"):
+        with pytest.raises((OSError, StreamingQueryException), match="power cut"):
             yield
 
 

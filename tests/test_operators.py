@@ -14,6 +14,7 @@ from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup_as_of
 from martwright.operators.keys import assign_keys, reserve_blocks
 from martwright.operators.near_text import one_edit_links
+from martwright.operators.ranges import covering_ranges
 from martwright.operators.ranking import running_totals, standings
 from tests.support import bag, frame, settings, shown
 
@@ -163,3 +164,23 @@ def test_two_huge_baskets_are_never_paired_up(spark):
     contents = items.selectExpr("explode(array(-1, -2, item div 2)) AS basket", "item")
     pairs = itemsets.frequent_pairs(contents, min_support=3)
     assert shown(pairs.groupBy(F.expr("item_2 - item_1"), "baskets").count()) == ["1|3|50000"]
+
+
+def test_overlapping_bulk_orders_count_only_sets_with_frequent_subsets(spark, rng):
+    """Every item is in five of sixteen baskets of about 400, so few sets share all five."""
+    baskets_of = {item: tuple(sorted(rng.sample(range(16), 5))) for item in range(1_280)}
+    baskets_of |= dict.fromkeys(range(5), baskets_of[0])
+    alike = itertools.groupby(sorted(baskets_of, key=baskets_of.get), baskets_of.get)
+    groups = [list(items) for _, items in alike]
+    expected = [s for items in groups for size in (2, 3, 4) for s in itertools.combinations(items, size)]
+
+    rows = [(basket, item) for item, baskets in baskets_of.items() for basket in baskets]
+    found = itemsets.frequent_sets(frame(spark, rows, "basket int, item int"), 5, max_size=4)
+    assert sorted(tuple(row["items"]) for row in found.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("value", ["id - 500", "string(id * id)", "date_from_unix_date(int(id))"])
+def test_covering_ranges_let_every_value_through(spark, value):
+    values = spark.range(1_000).selectExpr(f"{value} AS value")
+    assert values.where(covering_ranges(values, "value")).count() == 1_000
+    assert values.where(covering_ranges(values.limit(0), "value")).isEmpty()

@@ -13,8 +13,9 @@ from martwright.operators.joins import lookup
 from martwright.operators.validation import accepted, accepted_upserts
 from martwright.sources.change_logs import read_feed
 from martwright.sources.feeds import ORDERS
+from martwright.storage import keyed_tables
 from martwright.storage.warehouse import TableSpec
-from tests.support import settings
+from tests.support import frame, settings
 
 # Thresholds scaled down so that a small table behaves as a huge one would.
 AS_IF_HUGE = {
@@ -84,6 +85,20 @@ def test_a_small_batch_does_not_shuffle_the_table_it_is_merged_into(spark, wareh
     assert "EqualTo(value,5)" in filtered and "hashpartitioning" not in filtered
 
 
+def test_a_small_batch_reads_a_small_part_of_its_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "SKIP_BY_RANGE_FROM_BYTES", 0)
+    table = warehouse[TableSpec("test", "ids", "id string, value int", key=("id",))]
+    inserts = ["string(id)", "1 value", "NULL loaded_at", "false is_update", "'INSERT' change_action"]
+    table.record(spark.range(0, 2_000_000, numPartitions=2).selectExpr(*inserts), mark=1)
+
+    ids = ["7", "345678", *map(str, range(1_999_000, 2_001_000))]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = table.read(matching=frame(spark, zip(ids), "id string"))
+        assert {row.id for row in stored.collect()} == set(ids[:1002])
+    scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1002 <= scan.metrics().apply("numOutputRows").value() < 200_000
+
+
 def test_best_sellers_are_cut_down_before_they_are_shuffled(spark, small_dir, plan_of):
     plan = plan_of(products.top_products_by_month(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

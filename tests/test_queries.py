@@ -16,7 +16,7 @@ from martwright.streaming.order_lines import stream_order_line_match
 from martwright.streaming.sessions import stream_activity_sessions
 from martwright.streaming.star import stream_curate
 from martwright.streaming.validation import stream_validate
-from tests.support import assert_matches_definition
+from tests.support import assert_has_its_columns, assert_matches_definition
 
 # Queries that load a warehouse. The messy feeds put these through far more than supplied ones do.
 LOADS = {
@@ -41,6 +41,9 @@ LOADS = {
     marts.customer_activity_insights: "customer_engagement",
     operations.process_available: "table_sizes",
     operations.resume_after_stop: "rows_by_batch",
+    operations.erase_deleted_customers: "erased_customers",
+    marts.refresh_marts_for_day: "customers_on_later_day",
+    changes.consume_valid_changes: "changes_by_read",
     changes.fact_sales_changes: "fact_changes_since_cutoff",
     star_audits.fact_drift_audit: "fact_drift",
     star_audits.star_key_audit: "key_violations",
@@ -105,7 +108,9 @@ def comparisons(spark, request):
     """The selected cases, run a few at a time because each alone leaves most cores idle."""
 
     def compare(query, name, data_dir):
-        assert_matches_definition(query(spark, data_dir), name, data_dir)
+        result = query(spark, data_dir)
+        assert_has_its_columns(query, result)
+        assert_matches_definition(result, name, data_dir)
 
     selected = " ".join(item.name for item in request.session.items)
     pool = ThreadPoolExecutor(max_workers=4)

@@ -6,26 +6,35 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from martwright.jobs.operations import reset_and_reload
+from martwright.jobs.operations import process_available, reset_and_reload
 from martwright.plans import layers, maintenance
+from martwright.plans.intake import receive
+from martwright.plans.marts import refresh_marts
 from martwright.plans.runs import load_star, process_pending, table_sizes
-from martwright.settings import AS_OF
-from martwright.sources.change_logs import loaded_before, read_feeds
+from martwright.settings import AS_OF, LATER_DAY
+from martwright.sources.change_logs import only_delivery
 from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from martwright.storage.warehouse import Warehouse
 from tests.samples import MESSY_BATCHES, batch, between, messy_feeds, write_feeds
-from tests.support import assert_matches_definition, bag, defined_rows, files_in, reopened
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    defined_rows,
+    files_in,
+    reopened,
+    written_part,
+)
 
 
 @pytest.fixture(scope="module")
 def feeds(spark, messy_dir):
-    return read_feeds(spark, messy_dir)
+    return only_delivery(spark, messy_dir)
 
 
 @pytest.fixture(scope="module")
-def loaded_at_once(spark, feeds):
+def loaded_at_once(spark, messy_dir):
     warehouse = Warehouse.temporary(spark)
-    process_pending(warehouse, feeds, AS_OF)
+    process_available(spark, messy_dir, warehouse.location)
     return warehouse
 
 
@@ -38,15 +47,15 @@ def contents(warehouse):
     return {table.name: bag(warehouse[table].read().collect()) for table in layers.DERIVED_TABLES}
 
 
-def test_a_load_in_steps_with_compaction_equals_one_at_once(warehouse, feeds, expected):
-    for step in (1, 3, 5):
-        load_star(reopened(warehouse), loaded_before(feeds, MESSY_BATCHES[step]))
-        if step == 3:
-            superseded = maintenance.compact(reopened(warehouse))
+def test_deliveries_with_a_snapshot_between_equal_one_load(spark, warehouse, tmp_path, expected):
+    for first, last in [(0, 0), (1, 3), (4, 7)]:
+        data_dir = write_feeds(tmp_path / "feeds", between(messy_feeds(), first, last))
+        process_available(spark, data_dir, warehouse.location)
+        if last == 3:
+            superseded = maintenance.take_snapshots(reopened(warehouse))
             assert superseded
             for folder in superseded:
                 shutil.rmtree(folder)
-    process_pending(reopened(warehouse), feeds, AS_OF)
     assert contents(warehouse) == expected
 
 
@@ -61,27 +70,29 @@ def test_runs_that_fail_in_each_layer_are_completed_by_the_next(
         4: [layers.FACT_SALES],
         6: [layers.SALES_SUMMARY, layers.PRODUCT_PERFORMANCE],
     }
+    receive(reopened(warehouse), feeds)
     for step, tables in failures.items():
         doomed = reopened(warehouse)
         for table in tables:
-            monkeypatch.setattr(doomed[table], "_commit", lose_storage)
+            monkeypatch.setattr(written_part(doomed[table]), "_commit", lose_storage)
         with pytest.raises(OSError, match="storage lost"):
-            process_pending(doomed, loaded_before(feeds, MESSY_BATCHES[step]), AS_OF)
+            load_star(doomed, feeds.before(MESSY_BATCHES[step]))
+            refresh_marts(doomed, AS_OF)
 
-    process_pending(reopened(warehouse), feeds, AS_OF)
+    process_pending(reopened(warehouse), AS_OF)
     assert contents(warehouse) == expected
 
 
-def test_a_replay_writes_nothing(loaded_at_once, feeds):
+def test_a_replay_writes_nothing(spark, loaded_at_once, messy_dir):
     before = files_in(loaded_at_once.location)
-    process_pending(reopened(loaded_at_once), feeds, AS_OF)
+    process_available(spark, messy_dir, loaded_at_once.location, LATER_DAY)
     assert before and files_in(loaded_at_once.location) == before
 
 
 def test_resends_and_rejects_leave_the_star_and_marts_untouched(spark, warehouse, tmp_path):
     def deliver(number, rows):
         folder = write_feeds(tmp_path / "feeds", {CUSTOMERS: batch(MESSY_BATCHES[number], rows)})
-        process_pending(warehouse, read_feeds(spark, folder))
+        process_available(spark, folder, warehouse.location)
         stored = files_in(warehouse.location).items()
         return {file for file in stored if {"curated", "analytics"} & set(file[0].parts)}
 
@@ -96,13 +107,14 @@ def test_a_mart_is_stored_in_its_published_order(loaded_at_once):
     assert known and spends == [None] * spends.count(None) + known
 
 
-def test_reset_keeps_schemas_and_forgets_everything_else(warehouse, feeds):
-    maintenance.deliver(warehouse, {CUSTOMERS: feeds[CUSTOMERS]})
-    load_star(warehouse, loaded_before(maintenance.delivered(warehouse), MESSY_BATCHES[2]))
+def test_reset_keeps_schemas_and_forgets_everything_else(spark, warehouse, messy_dir):
+    customers = only_delivery(spark, messy_dir, [CUSTOMERS])
+    receive(warehouse, customers)
+    load_star(warehouse, customers.before(MESSY_BATCHES[2]))
     maintenance.reset(warehouse)
 
     afresh = reopened(warehouse)
-    process_pending(afresh, maintenance.delivered(afresh))
+    process_pending(afresh)
     assert {row.row_count for row in table_sizes(afresh, layers.ALL_TABLES).collect()} == {0}
     for table in layers.ALL_TABLES:
         [file] = Path(warehouse.location, "generation-1").glob(f"*/{table.name}/*/*.parquet")
@@ -127,7 +139,7 @@ def test_a_reload_equals_a_first_load_of_one_batch(spark, messy_dir, tmp_path):
 
 
 def test_a_full_run_on_the_supplied_feeds(spark, warehouse, medium_dir):
-    process_pending(warehouse, read_feeds(spark, medium_dir), AS_OF)
+    process_available(spark, medium_dir, warehouse.location)
     valid = ["valid_customers", "valid_products", "valid_orders", "valid_lines", "valid_activities"]
     definitions = dict(zip(map(layers.valid_table, FEEDS), valid)) | {
         layers.DIM_PRODUCTS: "product_dimension",

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.changes import row_periods
 from martwright.session import run_together
-from martwright.storage.progress import mark_of, time_of
+from martwright.storage.progress import delivery_of, mark_of, time_of
 from martwright.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from martwright.storage.warehouse import TableSpec
 from tests.support import files_in, frame, reopened, shown
@@ -53,7 +54,7 @@ def test_a_merge_stores_only_what_changed(warehouse, upserts):
 
     assert shown(reopened(warehouse)[PRICES].read()) == ["a|2", "c|1", "d|1", "e|1"]
     assert first_files.items() <= files_in(warehouse.location).items()
-    changes = shown(prices.changes(since_version=1), "id", "price", "change_action", "is_update")
+    changes = shown(prices.changes(since=1), "id", "price", "change_action", "is_update")
     assert changes == ["a|1|DELETE|True", "a|2|INSERT|True", "b|1|DELETE|False", "e|1|INSERT|False"]
 
     prices.merge(upserts(3, a=2), mark=3)
@@ -64,17 +65,18 @@ def test_history_gives_each_row_its_period(warehouse, upserts):
     steps = [upserts(1, a=1), upserts(2, a=2), upserts(3, a=None), upserts(4, a=1)]
     warehouse[PRICES].merge(steps[0].union(steps[1]), mark=1)
     warehouse[PRICES].merge(steps[2].union(steps[3]), mark=2)
-    periods = warehouse[PRICES].history().select(F.day("valid_from"), F.day("valid_to"), "price")
+    history = row_periods(warehouse[PRICES].changes(), ["id"])
+    periods = history.select(F.day("valid_from"), F.day("valid_to"), "price")
     assert shown(periods) == ["1|2|1", "2|3|2", "4|-|1"]
 
 
-def test_compaction_keeps_rows_progress_and_unread_changes(warehouse, upserts):
+def test_a_snapshot_keeps_rows_progress_and_all_changes(warehouse, upserts):
     prices = warehouse[PRICES]
     prices.merge(upserts(1, a=1, b=1), mark=1)
     prices.merge(upserts(2, a=2, b=None), mark=2)
-    prices.compact()
-    assert (prices.mark, prices.version, len(prices.superseded())) == (2, 2, 2)
-    assert prices.changes(since_version=1).count() == 3
+    prices.take_snapshot()
+    assert (prices.mark, prices.version, prices.changes().count()) == (2, 2, 5)
+    assert [len(prices.superseded(reader)) for reader in (0, 1, None)] == [0, 1, 2]
 
     prices.merge(upserts(3, a=3), mark=3)
     assert shown(prices.read()) == ["a|3"]
@@ -85,48 +87,36 @@ def test_compaction_keeps_rows_progress_and_unread_changes(warehouse, upserts):
 def test_superseded_folders_may_be_deleted_once_their_changes_are_read(warehouse, upserts):
     for day, price in enumerate([1, 2, 2], start=1):
         warehouse[PRICES].merge(upserts(day, a=price), mark=day)
-    warehouse[PRICES].compact()
+    warehouse[PRICES].take_snapshot()
     for folder in warehouse[PRICES].superseded():
         shutil.rmtree(folder)
 
     prices = reopened(warehouse)[PRICES]
     assert (prices.mark, prices.version) == (3, 2)
     prices.merge(upserts(4, b=1), mark=4)
-    assert shown(prices.changes(since_version=2), "id") == ["b"]
+    assert shown(prices.changes(since=2), "id") == ["b"]
+    assert shown(prices.changes(), "id", "price") == ["a|2", "b|1"]
     with pytest.raises(LookupError, match="deleted"):
-        prices.changes(since_version=1)
-
-
-def test_a_writer_that_is_out_of_date_is_refused(spark, warehouse):
-    out_of_date = reopened(warehouse)[NOTES]
-    warehouse[NOTES].append(spark.range(1), mark=1)
-    with pytest.raises(RuntimeError, match="since it was opened"):
-        out_of_date.append(spark.range(1), mark=1)
-
-
-def test_a_reader_of_changes_is_told_of_a_replacement(warehouse, upserts):
-    warehouse[PRICES].merge(upserts(1, a=1), mark=1)
-    warehouse[PRICES].replace(upserts(2, b=2), mark=1)
-    assert shown(warehouse[PRICES].read()) == ["b|2"]
-    with pytest.raises(LookupError, match="replaced"):
-        warehouse[PRICES].changes(since_version=1)
+        prices.changes(since=1)
 
 
 def test_only_editions_of_this_run_are_ever_removed(spark, warehouse):
     reopened(warehouse)[NOTES].replace(spark.range(1), mark=1)
     for mark in (2, 3, 4):
         warehouse[NOTES].replace(spark.range(mark), mark)
-    warehouse[NOTES].drop_old_editions(keep=2)
+    assert len(warehouse[NOTES].remove_own(warehouse[NOTES].superseded(keep=2))) == 1
     left = sorted(Path(warehouse.location).glob("*/test/notes/*"))
     assert [int(folder.name[:8]) for folder in left] == [1, 3, 4]
 
 
 def test_a_bookmark_never_moves_back(warehouse):
-    assert warehouse.bookmark("reader").position() is None
-    for time in (datetime(999, 1, 1), datetime(2024, 1, 2, 3, 4, 5, 6), datetime(2023, 1, 1)):
-        assert time_of(mark_of(time)) == time
-        warehouse.bookmark("reader").advance(time)
-    assert reopened(warehouse).bookmark("reader").position() == datetime(2024, 1, 2, 3, 4, 5, 6)
+    assert warehouse.bookmark("reader").position() == 0
+    steps = [(datetime(2024, 1, 2, 3, 4, 5, 6), 0), (datetime(999, 1, 1), 10), (datetime.max, 9)]
+    for step in steps:
+        assert (time_of(mark_of(*step)), delivery_of(mark_of(*step))) == step
+        warehouse.bookmark("reader").advance(mark_of(*step))
+    assert reopened(warehouse).bookmark("reader").position() == mark_of(*steps[1])
+    assert len(list(Path(warehouse.location).glob("*/progress/reader/[0-9]*"))) == 1
 
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):

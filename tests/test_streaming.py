@@ -4,15 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from martwright.plans.layers import DIM_CUSTOMERS, valid_table
-from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
+from martwright.plans.layers import DIM_CUSTOMERS, MARTS, REVENUE_TRENDS, valid_table
+from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, USER_ACTIVITY
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import engagement, hourly_activity, marts, order_lines, sessions, star
 from martwright.streaming.validation import VALIDATION_LOG, start_validation, validation_log
 from tests.samples import batch, between, messy_feeds, write_feeds
 from tests.support import assert_matches_definition, fails_after_writing, shown
 
-MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
+MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
 
 # Each stream by the definition of its result: how to start it, and the last table that it writes.
 STREAMS = {
@@ -26,7 +26,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_replays_and_compaction_change_no_result(spark, tmp_path, monkeypatch, name):
+def test_restarts_and_replays_change_no_result(spark, tmp_path, name):
     start, table = STREAMS[name]
     location, history = str(tmp_path / "warehouse"), messy_feeds()
 
@@ -39,7 +39,6 @@ def test_restarts_replays_and_compaction_change_no_result(spark, tmp_path, monke
         start(doomed, data_dir, every=None).awaitTermination()
 
     write_feeds(tmp_path / "feeds", between(history, 5, 7))
-    monkeypatch.setattr("martwright.streaming.runner.MAX_SEGMENTS", 1)
     warehouse = Warehouse(spark, location)
     start(warehouse, data_dir, every=None).awaitTermination()
 
@@ -59,17 +58,16 @@ def test_a_running_stream_takes_new_files_and_drops_no_straggler(warehouse, tmp_
         stream.stop()
     assert shown(warehouse[DIM_CUSTOMERS].read(), "name", "effective_from") == [
         "Ann|2024-01-02 00:00:00",
-        "Bo|2024-01-02 00:00:00.000001",
+        "Bo|2024-01-01 00:00:00",
     ]
     assert warehouse[valid_table(ORDERS)].mark == 0
 
 
 def test_a_line_waits_for_its_order_and_is_matched_once(warehouse, tmp_path):
-    wednesday = datetime(2024, 1, 3)
     deliveries = [
         {ORDER_ITEMS: batch(MONDAY, "early,o,p,1;alone,never,p,1")},
         {ORDERS: batch(TUESDAY, "o,c,2024-01-01,5"), ORDER_ITEMS: batch(TUESDAY, "early,o,p,9")},
-        {ORDERS: batch(wednesday, "o,c,2024-01-01,6"), ORDER_ITEMS: batch(wednesday, "late,o,p,2")},
+        {ORDERS: batch(WEDNESDAY, "o,c,2024-01-01,6"), ORDER_ITEMS: batch(WEDNESDAY, "late,o,p,2")},
     ]
     for delivery in deliveries:
         data_dir = write_feeds(tmp_path / "feeds", delivery)
@@ -78,9 +76,40 @@ def test_a_line_waits_for_its_order_and_is_matched_once(warehouse, tmp_path):
     columns = ["order_item_id", "quantity", "total_amount", "waited"]
     assert shown(emitted, *columns) == ["early|1|5.00|True", "late|2|5.00|False"]
 
+    write_feeds(tmp_path / "feeds", {ORDERS: batch(MONDAY, "o,c,2024-01-01,4")})
+    order_lines.start_line_matching(warehouse, data_dir, every=None)
+    matches = warehouse[order_lines.LINE_MATCHES].read().where("order_item_id = 'early'")
+    assert shown(matches, *columns, "matched_at") == ["early|1|4.00|False|2024-01-01 00:00:00"]
+
 
 def test_a_stream_may_start_before_there_is_any_row(warehouse, tmp_path):
     for delivery in ({}, {ORDERS: batch(MONDAY, "1,c,2020-01-01,5;2,c,,5")}):
         data_dir = write_feeds(tmp_path / "feeds", delivery)
         start_validation(warehouse, data_dir, every=None).awaitTermination()
     assert shown(validation_log(warehouse)) == ["orders|2024-01-01 00:00:00|2|1|1|0|0|1"]
+
+
+def test_all_marts_are_replaced_once_per_batch_that_changed_the_star(warehouse, tmp_path):
+    feeds = {
+        ORDERS: batch(MONDAY, "o,c,2024-01-01,5") + batch(TUESDAY, "o,c,2024-01-01,5.00"),
+        ORDER_ITEMS: batch(MONDAY, "1,o,p,1;2,o,p,1"),
+        CUSTOMERS: batch(WEDNESDAY, "c,ann,oslo,2020-01-01"),
+    }
+    marts.start_mart_refresh(warehouse, write_feeds(tmp_path / "feeds", feeds), every=None)
+    assert [len(warehouse[mart].numbers) for mart in MARTS] == [2] * 5
+    editions = warehouse[marts.TREND_EDITIONS].read()
+    assert shown(editions) == ["2024-01-01 00:00:00|2024|1|1|10.00|10.00"]
+    columns = editions.columns[1:]
+    assert shown(editions, *columns) == shown(warehouse[REVENUE_TRENDS].read(), *columns)
+
+
+def test_hourly_counts_are_stored_per_batch_and_an_older_file_undoes_none(warehouse, tmp_path):
+    newer = batch(TUESDAY, "~a1,c,view,2024-01-01;a2,c,purchase,2024-01-01")
+    newer += batch(WEDNESDAY, "a3,d,purchase,2024-01-01")
+    for rows in (newer, batch(MONDAY, "a1,c,view,2024-01-01;a2,c,view,2024-01-01")):
+        data_dir = write_feeds(tmp_path / "feeds", {USER_ACTIVITY: rows})
+        hourly_activity.start_hourly_activity(warehouse, data_dir, every=None)
+    counts = warehouse[hourly_activity.HOURLY_ACTIVITY]
+    assert shown(counts.read().drop("hour_start")) == ["purchase|2|2"]
+    stored = counts.changes().where("change_action = 'INSERT'")
+    assert shown(stored.selectExpr("day(loaded_at)", "activities")) == ["2|1", "3|2"]

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from martwright.operators.validation import accepted, rejected, valid_rows
+from martwright.operators.validation import accepted, failed, judge, valid_rows
 from martwright.sources.change_logs import read_feed
 from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from tests.samples import batch, write_feeds
@@ -50,13 +50,13 @@ def test_the_first_failed_rule_is_the_reason(spark, tmp_path, feed):
     cases = FIRST_FAILURES[feed]
     rows = read_feed(spark, write_feeds(tmp_path, {feed: batch(MONDAY, ";".join(cases))}), feed)
     expected = [f"{row[0]}|{reason}" for row, reason in cases.items()]
-    assert shown(rejected(rows, feed), feed.key, "error_message") == expected
+    assert shown(failed(judge(rows, feed), feed), feed.key, "error_message") == expected
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_every_row_is_either_accepted_or_rejected(spark, small_dir, feed):
     rows = read_feed(spark, small_dir, feed)
-    assert accepted(rows, feed).count() + rejected(rows, feed).count() == rows.count()
+    assert accepted(rows, feed).count() + failed(judge(rows, feed), feed).count() == rows.count()
 
 
 def test_the_last_accepted_row_stands(spark, tmp_path):

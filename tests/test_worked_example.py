@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import layers
-from martwright.plans.marts import read_mart
-from martwright.plans.runs import load_star, process_pending
+from martwright.plans.marts import read_mart, refresh_marts
+from martwright.plans.runs import load_star
 from martwright.plans.sales_fact import rebuild_sales, repair_sales
-from martwright.sources.change_logs import loaded_before, read_feeds
+from martwright.sources.change_logs import only_delivery
 from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from martwright.storage.warehouse import Warehouse
 from tests.samples import batch, write_feeds
@@ -38,13 +38,14 @@ SALE = ["fact_order_key", "customer_id", "gross_amount"]
 
 @pytest.fixture(scope="module")
 def feeds(spark, tmp_path_factory):
-    return read_feeds(spark, write_feeds(tmp_path_factory.mktemp("shop"), SHOP))
+    return only_delivery(spark, write_feeds(tmp_path_factory.mktemp("shop"), SHOP))
 
 
 @pytest.fixture(scope="module")
 def first_load(spark, feeds):
     warehouse = Warehouse.temporary(spark)
-    process_pending(warehouse, loaded_before(feeds, SECOND), date(2024, 3, 1))
+    load_star(warehouse, feeds.before(SECOND))
+    refresh_marts(warehouse, date(2024, 3, 1))
     return warehouse
 
 
@@ -92,14 +93,14 @@ def test_later_batches_change_dimensions_but_restate_no_sale(warehouse, feeds):
         "c2|-|9999-12-31",
         "c9|Rome|9999-12-31",
     ]
-    keys = warehouse[layers.DIM_PRODUCTS].history().groupBy("product_id")
+    keys = warehouse[layers.DIM_PRODUCTS].changes().groupBy("product_id")
     assert shown(keys.agg(F.count_distinct("product_key"))) == ["p1|1", "p2|2", "p9|1"]
     sales = shown(warehouse[layers.FACT_SALES].read(), *SALE)
     assert sales == ["ORD-o1-i1|c1|20.00", "ORD-o1-i3|c1|12.00", "ORD-o3-i4|-|30.00"]
 
 
 def test_repair_fills_missing_links_once_and_later_loads_build_on_it(warehouse, feeds):
-    load_star(warehouse, loaded_before(feeds, THIRD))
+    load_star(warehouse, feeds.before(THIRD))
     flags = ["order_item_id", "customer_repaired", "product_repaired"]
     assert shown(repair_sales(warehouse), *flags) == ["i2|False|True", "i4|True|False"]
     assert repair_sales(warehouse).isEmpty()
@@ -110,7 +111,7 @@ def test_repair_fills_missing_links_once_and_later_loads_build_on_it(warehouse,
 
 
 def test_rebuild_recovers_early_lines_and_later_loads_build_on_it(warehouse, feeds):
-    load_star(warehouse, loaded_before(feeds, THIRD))
+    load_star(warehouse, feeds.before(THIRD))
     rebuild_sales(warehouse)
     load_star(warehouse, feeds)
     assert shown(warehouse[layers.FACT_SALES].read(), *SALE) == [
