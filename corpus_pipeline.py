@@ -1,7 +1,10 @@
 """From raw documents to piece ids: toxicity, near duplicates, repeats, benchmarks, encoding.
 
 Every stage takes `(spark, docs, sf_dir)`, where the folder holds the tables `documents`, `labels`
-and `benchmark`. All but the last return the columns that they were given.
+and `benchmark`. All but the last return the columns that they were given, whatever their
+names. Null and empty texts pass every filter, though only the first empty one stays, as only one of
+repeated rows does. Texts of any length are processed whole, ties go to the smallest id, and an
+empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +13,9 @@ from martwright.llm.decontamination import drop_contaminated
 from martwright.llm.near_dedup import drop_near_duplicates
 from martwright.llm.piece_encoding import encode_pieces
 from martwright.llm.queries import piece_vocabulary, read_table, toxicity_model
+from martwright.llm.steps import result_of
 from martwright.llm.substring_dedup import without_repeated_passages
 from martwright.llm.toxicity import drop_toxic
-from martwright.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads what the one before wrote as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each reads what the one before wrote as Parquet, which is removed once it has been used.
+    """
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return result_of(spark, lambda: stage(spark, output_of(earlier), sf_dir))
+
     *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return last(spark, output_of(cleaning), sf_dir)
