@@ -26,6 +26,8 @@ ROUNDING_MARGIN = 1e-9
 # Candidates are scored in slices that start at this size and double.
 FIRST_SLICE = 64
 
+BIGINT = np.iinfo(np.int64)
+
 MATCH_SCHEMA = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -54,15 +56,16 @@ class PivotBlock:
         apart = np.abs(gaps, out=gaps).max(axis=0)
         lengths = self.squared_lengths + np.square(vector, dtype=float).sum()
         bounds = (lengths - apart**2) / 2 + ROUNDING_MARGIN * (lengths + distances.max() ** 2)
-        order = np.argsort(-bounds)
+        order = np.argsort(-np.maximum(bounds, BIGINT.min, out=bounds))
         order = order[self.ids[order] != query_id]
 
         ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        multiply = np.matmul if lengths.max() < BIGINT.max else _saturated_products
         done = 0
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             rows = order[done : 2 * done + FIRST_SLICE]
             done += len(rows)
-            products = self.vectors.take(rows, axis=0) @ vector
+            products = multiply(self.vectors.take(rows, axis=0), vector)
             if len(ids) == k:
                 rows, products = rows[products >= scores[-1]], products[products >= scores[-1]]
             ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, products), k)
@@ -77,10 +80,10 @@ def build_pivot_table(
     The pivots are chosen farthest first among at most `sample_rows` rows. They decide only how
     much a search can skip, never what it finds.
     """
-    usable = _usable(vectors)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()
+    share = sample_rows / max(sample_rows, vectors.count())
+    sample = _usable(vectors.sample(share, seed=0)).limit(sample_rows).toArrow()
     pivots = choose_pivots(_matrix(sample["vector"].combine_chunks()), n_pivots)
-    return PivotTable(pivots, materialize(_with_distances(usable, pivots)))
+    return PivotTable(pivots, materialize(_with_distances(_usable(vectors), pivots)))
 
 
 def search_top_k(
@@ -93,10 +96,10 @@ def search_top_k(
     of queries meets each block of the table, so neither has to fit anywhere and copies of a vector
     are spread out.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length does
-    not fit a bigint. Shorter vectors, the empty one too, are filled up with zeros. Rows that share
-    an id count as one, with their best score. If either side has no rows, the result has none.
-    Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. Shorter vectors, the empty
+    one too, are filled up with zeros, and a score beyond a bigint stays at its limit. Rows that
+    share an id count as one, with their best score. If either side has no rows, the result has
+    none. Other columns are ignored.
     """
     asked = materialize(_with_distances(_usable(queries), table.pivots))
     n_query_blocks, n_table_blocks = (
@@ -122,7 +125,7 @@ def search_top_k(
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """The origin, then again and again the row that is farthest from all pivots so far."""
-    pivots = [np.zeros(sample.shape[1], np.int64)]
+    sample, pivots = sample.astype(float), [np.zeros(sample.shape[1])]
     nearest = np.full(len(sample), np.inf)
     while len(pivots) < min(n_pivots, len(sample) + 1):
         nearest = np.minimum(nearest, np.linalg.norm(sample - pivots[-1], axis=1))
@@ -138,9 +141,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    components = F.col("vector").cast("array<double>")
-    squared_length = F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x)
-    return rows.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -166,6 +167,11 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return best.select(["query_id", "vec_id", "score_max"]).rename_columns(MATCH_SCHEMA.names)
 
 
+def _saturated_products(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    exact = vectors.astype(object) @ vector.astype(object)
+    return exact.clip(BIGINT.min, BIGINT.max).astype(np.int64)
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))
     _, first_of_id = np.unique(ids[order], return_index=True)

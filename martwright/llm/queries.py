@@ -1,5 +1,6 @@
 """Each corpus operator applied to its whole table, as a function of `(spark, data_dir)`."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quantise(component: Column) -> Column:
         scaled = QUANTISATION_STEPS * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", F.transform("embedding", quantise).alias("vector")
@@ -123,7 +124,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def piece_vocabulary(model_file: str | None = None) -> PieceVocabulary:
     """The pieces of a model file; by default `PIECE_MODEL` in the folder `$TOKENIZER_DIR`."""
-    return PieceVocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return PieceVocabulary.load(model_file)
 
 
 def _held_out(n_folds: int, fold: int) -> Column:

@@ -23,7 +23,7 @@ def plain_top_k(rows: list[tuple[int, list[int]]], k: int) -> list[tuple]:
         scores = best.setdefault(query_id, {})
         for vec_id, vector in rows:
             if vec_id != query_id:
-                score = sum(a * b for a, b in zip(query, vector))
+                score = min(sum(a * b for a, b in zip(query, vector)), 2**63 - 1)
                 scores[vec_id] = max(score, scores.get(vec_id, score))
     return sorted(
         (query_id, rank, *match)
@@ -47,8 +47,8 @@ def test_blocks_ties_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     usable = [(n, rng.integers(-2, 3, 5).tolist() if n % 3 else [1] * 5) for n in range(-9, 200)]
     usable += [(300, []), (301, [0] * 5), (302, [1] * 9), (4, [2] * 5), usable[0]]
-    usable += [(303, [2**31 + 1, 3]), (304, [2**31 + 1, 4]), (305, [2**31 + 1, 5])]
-    unusable = [(400, None), (401, [1, None]), (None, [9] * 5), (402, [2**40])]
+    usable += [(303, [2**31 + 1, 3]), (304, [2**31 + 1, 4]), (305, [2**31 + 1, 5]), (306, [2**40])]
+    unusable = [(400, None), (401, [1, None]), (None, [9] * 5)]
     rows = documents(spark, usable + unusable, VECTORS)
 
     table = build_pivot_table(rows, n_pivots=6, sample_rows=20)
