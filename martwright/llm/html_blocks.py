@@ -40,11 +40,15 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# After one of these, as in "has-sidebar", such a word describes the element and does not name it.
+QUALIFIERS = frozenset("category has no tag with".split())
 
 TAG_START = re.compile(r"<[A-Za-z/!]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+NO_TRAITS = [], False, False, False
+
 
 @dataclass(eq=False)
 class Element:
@@ -93,6 +97,16 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+def _traits(attrs: list[tuple[str, str | None]]) -> tuple[list[str], bool, bool, bool]:
+    """An element's name in words, and whether it is furniture, hidden and a link."""
+    attributes = {key: value or "" for key, value in attrs}
+    labels = " ".join(attributes.get(key, "") for key in ("role", "class", "id"))
+    words = [word.lower() for word in NAME_WORD.findall(labels)]
+    naming = (word for before, word in zip(["", *words], words) if before not in QUALIFIERS)
+    is_hidden = "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
+    return words, not FURNITURE_WORDS.isdisjoint(naming), is_hidden, "href" in attributes
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -108,19 +122,15 @@ class _BlockReader(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        attributes = {key: value or "" for key, value in attrs}
-        labels = " ".join(attributes.get(key, "") for key in ("role", "class", "id"))
-        words = [word.lower() for word in NAME_WORD.findall(labels)]
-        is_marked = not FURNITURE_WORDS.isdisjoint(words)
-        is_hidden = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))
+        words, is_marked, is_hidden, is_link = _traits(attrs) if attrs else NO_TRAITS
         if tag in BLOCK_TAGS:
             self.end_block()
             self._end_implied(tag)
         outer = self._open[-1]
         element = self._new_element(tag, words, is_marked) if tag in BLOCK_TAGS else outer.element
         is_inline_furniture = is_marked and tag not in BLOCK_TAGS
-        is_unread = outer.is_unread or tag in UNREAD_TAGS or bool(is_hidden) or is_inline_furniture
-        self._open.append(_OpenTag(tag, element, is_unread, outer.is_link or "href" in attributes))
+        is_unread = outer.is_unread or tag in UNREAD_TAGS or is_hidden or is_inline_furniture
+        self._open.append(_OpenTag(tag, element, is_unread, outer.is_link or is_link))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -121,7 +121,7 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _TagPath]:
         label = None
         if element.tag in LAYOUT_TAGS:
             label = place if element in unnamed and element.n_blocks > 1 else element.name
-        # A form or a "with-sidebar" box around the headline and most of the text is only a frame.
+        # A form or a "sidebar-left" box around the headline and most of the text is only a frame.
         frames_page = element.has_headline and element.n_blocks > 1
         frames_page &= 2 * element.n_chars > root.n_chars
         parent = path_of[element.parent]

@@ -20,8 +20,9 @@ LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1>
         </header><div class=body>{BODY}</div><footer>{NOTICE}</footer></article></main>
         <aside><p>{prose(5, 300)}</p></aside><form><p>{NOTICE}</p></form>""",
-    "named boxes": f"""<div class="page has-sidebar"><div id=cookieBar>{NOTICE}</div><div class=post>
-        <h1>Title</h1><div class=text>{BODY}<div class="ad ad-2">{NOTICE}</div></div></div>
+    "named boxes": f"""<div class="page has-sidebar"><div id=cookieBar>{NOTICE}</div>
+        <div class=post><h1>Title</h1><div class=text>{BODY}
+        <div class="ad ad-2">{NOTICE}</div></div></div>
         <div id=comments>{REMARKS * 9}</div></div>""",
     "meaningless names": f"""<div class=qx>{MENU}</div><div class=zt><p>{NOTICE}</p></div>
         <div class=wv><h1>Title</h1>{BODY}{MENU}</div><div class=kj>{REMARKS}</div>""",
