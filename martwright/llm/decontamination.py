@@ -67,9 +67,9 @@ def find_contamination(
     n_parts = max(1, math.ceil((index_bytes or 0) / max_index_bytes))
     parts = [windows.where(F.pmod(F.xxhash64("window"), n_parts) == i) for i in range(n_parts)]
     indexes = (_prefix_index(part, as_written, max(widths)) for part in parts)
-    found = [materialize(_verified(_candidates(corpus, index))) for index in indexes]
-    with_items = lookup(union_all(*found), item_windows, "window")
-    return _per_document(with_items, min_hit_percent)
+    found = union_all(*[materialize(_verified(_candidates(corpus, index))) for index in indexes])
+    hits = lookup(found, item_windows, "window", "inner")
+    return _per_document(union_all(hits, found.where("window IS NULL")), min_hit_percent)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -176,10 +176,12 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
     places = F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)
     is_contained = F.size(F.filter(places, is_in_place)) >= F.col("needed")
-    split = candidates.withColumns({"found": F.split("stretch", " "), "sought": F.split("window", " ")})
-    compared = split.withColumn("window", F.when(is_contained, F.col("window")))
-    return compared.where("window IS NOT NULL OR opens").selectExpr(
-        "doc_id", "text_hash", "n_words", "window", "first_word", "first_word + length - 1 last_word"
+    return (
+        candidates.withColumns({"found": F.split("stretch", " "), "sought": F.split("window", " ")})
+        .withColumn("window", F.when(is_contained, F.col("window")))
+        .withColumn("last_word", F.col("first_word") + F.col("length") - 1)
+        .where("window IS NOT NULL OR opens")
+        .select("doc_id", "text_hash", "n_words", "window", "first_word", "last_word")
     )
 
 

@@ -114,8 +114,8 @@ def train_language_models(
 
     def count_grams(texts: pa.Array, languages: pa.Array) -> list:
         names = languages.unique()
-        per_language = [TextBytes.of(texts.filter(pc.equal(languages, name))) for name in names]
-        grams, counts = zip(*(np.unique(_grams(t, order), return_counts=True) for t in per_language))
+        groups = [TextBytes.of(texts.filter(pc.equal(languages, name))) for name in names]
+        grams, counts = zip(*(np.unique(_grams(g, order), return_counts=True) for g in groups))
         language = names.take(ragged.owners([len(found) for found in grams]))
         return [language, np.concatenate(grams).view(np.int64), np.concatenate(counts)]
 
@@ -140,12 +140,13 @@ def train_language_models(
 def identify_languages(
     documents: DataFrame, models: LanguageModels, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row, its `keep` columns, `lang_pred`, `score` and `code_bits`, from its whole `text`.
+    """For each row, its `keep` columns and the `lang_pred`, `score` and `code_bits` of `text`.
 
     `code_bits` is the length of the shortest code, and `score` that language's probability if all
     are equally likely beforehand. A tie goes to the first name. A null text, a text without a
     letter, and any text if no language was learned, is `und` with score 0 and null `code_bits`.
-    Repeated rows give repeated results, and no rows give no rows. Other columns are ignored.
+    Texts of any length are coded whole, each on its own: repeated rows give repeated results, and
+    no rows give no rows. Columns outside `keep` are ignored.
     """
     names = np.array(list(models.trees), object)
 

@@ -41,7 +41,7 @@ def bundled_licenses(spark: SparkSession) -> DataFrame:
     untitled = [(license_id, text.partition("\n")[2]) for license_id, text in texts]
     names = _names()
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in names]
-    named = [(license_id, name) for license_id in names for name in (license_id, *names[license_id])]
+    named = [(spdx_id, name) for spdx_id, titles in names.items() for name in (spdx_id, *titles)]
 
     leads = [f"{subject} {verb} under " for subject, verb in product(NOTICE_SUBJECTS, NOTICE_VERBS)]
     notices = _table(spark, named).withColumn("lead", F.explode(F.lit(leads)))
@@ -70,4 +70,5 @@ def _names() -> dict[str, list[str]]:
 def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     """The rows as a constant of the plan, which needs no Python on the executors."""
     ids, texts = (F.lit(list(column)) for column in zip(*rows))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(ids, texts))).toDF("license_id", "text")
+    entries = F.inline(F.arrays_zip(ids, texts)).alias("license_id", "text")
+    return spark.range(1, numPartitions=1).select(entries)

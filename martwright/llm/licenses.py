@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical text, in Spark SQL alone.
 
-Copies of a licence differ in case, punctuation, wrapping, comment markers, copyright lines and a few
-spellings, none of which changes its terms. Those are normalised away, what remains is hashed, and
-the hash is looked up among those of known licences. A text with any other change does not match.
+Copies of a licence differ in case, punctuation, wrapping, comment markers, copyright lines and a
+few spellings, none of which changes its terms. Those are normalised away, what remains is hashed,
+and the hash is looked up among those of known licences. A text with any other change is no match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -82,8 +82,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     Texts of any length are read whole. Rows with the same `doc_id`, null included, and the same
     digest give one result row. No documents give no rows, and other columns are ignored.
     """
-    catalogue = _canonical(known.where(F.isnotnull("license_id")), "license_id").where("whole != ''")
-    catalogue = materialize(catalogue.select(_digest("whole").alias("part"), "license_id").distinct())
+    entries = _canonical(known, "license_id").where("license_id IS NOT NULL AND whole != ''")
+    catalogue = materialize(entries.select(_digest("whole").alias("part"), "license_id").distinct())
     if catalogue.count() <= MAX_BROADCAST_DIGESTS:
         catalogue = F.broadcast(catalogue)
 

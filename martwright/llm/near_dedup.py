@@ -46,7 +46,9 @@ class Similarity:
     sample_size: int = 4
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For each `doc_id`, its `class_id` and the `n_rows` that carry the id.
 
     A class is the documents connected by equal or similar `text`, and its id is their smallest
@@ -93,10 +95,9 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             ["doc_id", "digest"],
         )
     )
-    nodes = sketched.where(F.isnotnull("digest")).groupBy("digest")
-    nodes = nodes.agg(
-        F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in ("length", "buckets")]
-    )
+    alike = [F.first(name).alias(name) for name in ("length", "buckets")]
+    by_text = sketched.where(F.isnotnull("digest")).groupBy("digest")
+    nodes = by_text.agg(F.min("doc_id").alias("node"), *alike)
     copies = lookup(sketched, nodes.select("digest", "node"), "digest", "inner")
     copy_links = copies.where("doc_id != node").selectExpr("doc_id AS a", "node AS b")
 

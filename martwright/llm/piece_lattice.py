@@ -2,7 +2,7 @@
 
 A lattice has a node between any two bytes, and an edge for each piece that fits there. The forward
 pass gives every node the score of the best path to it. That is an exact estimate of what a partial
-path from the end can still gain, so a best-first search backwards completes paths in order of score.
+path from the end can still gain, so a best-first search backwards completes paths best first.
 """
 
 import heapq
@@ -12,7 +12,6 @@ from itertools import count
 
 import numpy as np
 
-from martwright.llm import ragged
 from martwright.llm.piece_vocabulary import NO_PIECE, PieceVocabulary, is_continuation
 from martwright.llm.texts import TextBytes
 
@@ -78,14 +77,14 @@ class Lattices:
             yield regret, _unwind(suffix, len(strings))
 
     def _ways_into(self, node: int, start: int) -> tuple[int, int, list[tuple[int, int, int]]]:
-        """The source and piece of the Viterbi edge, and loss, source and piece of each other one."""
+        """The source and piece of the Viterbi edge, and loss, source and piece of the others."""
         ids, raw, forward = self._vocabulary.ids, self._raw, self.forward.item
         sources = range(max(start, node - self._longest), node)
         edges = [(s, ids[spelling]) for s in sources if (spelling := raw[s:node]) in ids]
         if self._lacks_piece.item(node - 1):
             edges.append((node - 1, self._vocabulary.byte_ids.item(raw[node - 1])))
         best, top, score = self.last_piece.item(node), forward(node), self._vocabulary.scores.item
-        detours = [(top - forward(s) - score(piece), s, piece) for s, piece in edges if piece != best]
+        detours = [(top - forward(s) - score(p), s, p) for s, p in edges if p != best]
         return node - self._piece_lengths.item(best), best, detours
 
     def _edges_by_depth(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -144,11 +144,11 @@ def _repeated_runs(suspects: DataFrame, window_words: int) -> DataFrame:
 
 
 def _per_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(DOCUMENT).agg(F.collect_list("run").alias("runs"))
+    return runs.groupBy(DOCUMENT).agg(F.collect_set("run").alias("runs"))
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Both passes join the same columns on null-safe keys, and so share one shuffle of the texts."""
+    """Both passes join the same columns on null-safe keys, to share one shuffle of the texts."""
     matches = [F.col(name).eqNullSafe(F.col(f"its_{name}")) for name in DOCUMENT]
     renamed = runs.withColumnsRenamed({name: f"its_{name}" for name in DOCUMENT})
     return texts.join(renamed, matches, how).select(*texts.columns, "runs")

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 # A chunk holds this much text, plus the text that crosses the limit. A text is never cut.
 CHUNK_BYTES = 1 << 20
 
-# Once it has freed a block this large, glibc reuses the memory of smaller arrays, instead of handing
-# it back to the system and faulting it in again for every chunk.
+# Once it has freed a block this large, glibc reuses the memory of smaller arrays, instead of
+# handing it back to the system and faulting it in again for every chunk.
 REUSED_BYTES = 31 << 20
 
 # Takes the Arrow columns of a chunk, the texts first, and returns one sequence per result column.

@@ -174,7 +174,7 @@ def score_toxicity(
 
     The struct has `score` (the probability of being toxic), `predicted` (1 from `threshold` up),
     `n_words`, and the significant `passages`: `start` and exclusive `end` in characters from 0,
-    `n_hits` (words in the lexicon), `score` and `p_value`. Of tied segments the shorter is reported.
+    `n_hits` (words in the lexicon), `score` and `p_value`. Of tied segments the shorter is taken.
 
     Null and empty texts have no passage and the lowest score. Texts of any length are scanned
     whole, each on its own: repeated rows give repeated results, and no rows give no rows. Columns

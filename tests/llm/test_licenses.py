@@ -48,7 +48,7 @@ def test_only_changes_to_the_terms_spoil_a_match(spark, known):
 
 
 def test_odd_rows_ties_and_empty_tables(spark):
-    entries = [("B", "12 34"), ("A", "12, 34!"), ("A", "12, 34!"), ("C", None), (None, prose(7, 80))]
+    entries = [("B", "12 34"), *[("A", "12, 34!")] * 2, ("C", None), (None, prose(7, 80))]
     catalogue = frame(spark, entries, "license_id string, text string")
     rows = documents(spark, ODD_ROWS)
     found = scan_licenses(rows, catalogue).collect()

@@ -86,7 +86,8 @@ def test_odd_rows_come_back_exactly_and_an_empty_table_is_empty(spark, vocabular
 
 
 def test_texts_without_any_piece_and_a_single_best(spark, vocabulary):
-    encoded = by_id(encode_pieces(documents(spark, [(1, None), (2, ""), (3, "the")]), vocabulary, 1))
+    rows = documents(spark, [(1, None), (2, ""), (3, "the")])
+    encoded = by_id(encode_pieces(rows, vocabulary, n_best=1))
     assert [encoded[n].piece_ids for n in (1, 2, 3)] == [None, [], [vocabulary.ids[b" the"]]]
     assert [row.runners_up for row in encoded.values()] == [[]] * 3
 
