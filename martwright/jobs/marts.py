@@ -47,7 +47,7 @@ def customer_activity_insights(
 
 
 def refresh_for_day(spark: SparkSession, location: str, day: date) -> Warehouse:
-    """Make the five stored marts right for `day`, from the stored star and changing nothing else."""
+    """Make the five stored marts right for `day`, from the stored star. Nothing else changes."""
     warehouse = Warehouse(spark, location)
     refresh_marts(warehouse, day, for_new_day=True)
     return warehouse

@@ -46,7 +46,8 @@ def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
     """Each buyer's best products among those sold to others only, with `position` and `score`."""
     sales = materialize(sales.select("customer_id", "order_id", "product_id", "category"))
     owned = materialize(sales.drop("order_id").distinct())
-    products = materialize(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
+    buyers = F.count("*").alias("buyers")
+    products = materialize(owned.groupBy("product_id", "category").agg(buyers))
     categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
     tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("owns"))
 
@@ -73,7 +74,7 @@ def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
 
 
 def _rules(sales: DataFrame) -> DataFrame:
-    """The `vote` of each `product_id` for a `suggested` one; decimal, so sums ignore their order."""
+    """The `vote` of each `product_id` for a `suggested` one; decimal, so that sums are exact."""
     contents = materialize(sales.selectExpr("order_id AS basket", "product_id AS item").distinct())
     both_ways = "stack(2, item_1, item_2, support_1, item_2, item_1, support_2)"
     rules = frequent_pairs(contents, MIN_SHARED_ORDERS).selectExpr(
@@ -106,4 +107,4 @@ def _best_sellers_on_offer(owned: DataFrame, products: DataFrame, wanted: int) -
     next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + wanted)).alias("place")
     starts = union_all(near_top, sizes.withColumn("place", F.lit(0)))
     places = starts.select(*chart_of_customer, next_places)
-    return lookup(places, charts, ["category", "place"], "inner").select("customer_id", "product_id")
+    return lookup(places, charts, ["category", "place"], "inner").drop("category", "place")

@@ -114,7 +114,9 @@ def key_ledger(dimension: TableSpec) -> TableSpec:
     return TableSpec("control", f"{dimension.name}_keys", schema)
 
 
-def _keyed_upserts(warehouse: Warehouse, feed: Feed, target: TableSpec, needs_key: str) -> DataFrame:
+def _keyed_upserts(
+    warehouse: Warehouse, feed: Feed, target: TableSpec, needs_key: str
+) -> DataFrame:
     """The feed's valid changes that the target has yet to apply, with fresh keys where needed.
 
     The key is the target's first column. Blocks are entered in the ledger before they are used, so

@@ -15,7 +15,7 @@ from martwright.storage.warehouse import Warehouse
 # The feeds whose last field is a number.
 NUMERIC_FEEDS = (PRODUCTS, ORDERS, ORDER_ITEMS)
 
-# A number with a dollar sign or commas between thousands. "18,75" could mean two things and is none.
+# A number with a dollar sign or commas between thousands. "18,75" is ambiguous, and is none.
 DECORATED_NUMBER = r"\A\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
 

@@ -112,7 +112,8 @@ def _fact_rows(warehouse: Warehouse, lines: DataFrame, is_increment: bool) -> Da
 def _from_first_insert(orders: DataFrame) -> DataFrame:
     """If an order's insert came after its update, its first period reaches back to that insert."""
     of_order = Window.partitionBy("order_id")
-    is_first = F.row_number().over(of_order.orderBy("valid_from", F.asc_nulls_last("valid_to"))) == 1
+    in_order = of_order.orderBy("valid_from", F.asc_nulls_last("valid_to"))
+    is_first = F.row_number().over(in_order) == 1
     inserted_at = F.min("load_timestamp").over(of_order)
     start = F.when(is_first & (inserted_at < F.col("valid_from")), inserted_at)
     return orders.withColumn("valid_from", start.otherwise(F.col("valid_from")))

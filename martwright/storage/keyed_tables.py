@@ -52,7 +52,8 @@ class KeyedTable:
         """The table's rows; with `matching`, those equal to one of its rows in its columns."""
         if self.version == START:
             return self.snapshot.read()
-        return surviving_rows(self._narrowed(self._recent(), matching), self.key).select(self.columns)
+        changes = self._narrowed(self._recent(), matching)
+        return surviving_rows(changes, self.key).select(self.columns)
 
     def changes(self, since: int = START, matching: DataFrame | None = None) -> DataFrame:
         """The changes after a version, each with the `version` that it is part of.

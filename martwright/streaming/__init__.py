@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each `start_*` function first catches up with what is there. It then returns a stream that runs at
-an interval or, given `every=None`, one that has stopped. Each `stream_*` query drains the feeds into
-a temporary warehouse and returns the result. State lives in warehouse tables rather than behind a
-watermark, so no row is ever too late.
+an interval or, given `every=None`, one that has stopped. Each `stream_*` query drains the feeds
+into a temporary warehouse and returns the result. State lives in warehouse tables rather than
+behind a watermark, so no row is ever too late.
 """

@@ -61,13 +61,15 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return drained(spark, start_hourly_activity, data_dir)[HOURLY_ACTIVITY].read()
 
 
-def _add_up(table: KeyedTable, changes: DataFrame, weights: Mapping[str, Column], mark: int) -> None:
+def _add_up(
+    table: KeyedTable, changes: DataFrame, weights: Mapping[str, Column], mark: int
+) -> None:
     """Add the signed weights of each batch's changes to the counts, and drop emptied groups."""
 
     def recount(stored: DataFrame, deltas: DataFrame) -> DataFrame:
         so_far = Window.partitionBy(table.key).orderBy(F.asc_nulls_first("loaded_at"))
         counts = union_all(stored, deltas).withColumns({n: F.sum(n).over(so_far) for n in weights})
-        upserts = counts.where("loaded_at IS NOT NULL").selectExpr("*", "activities = 0 AS is_delete")
+        upserts = counts.dropna(subset="loaded_at").selectExpr("*", "activities = 0 AS is_delete")
         return merge_changes(stored, upserts, table.key)
 
     signed = [F.sum(change_sign() * weight).alias(name) for name, weight in weights.items()]

@@ -1,4 +1,4 @@
-"""File streams that fill the raw tables, each file once, and then let a job consume the new rows."""
+"""File streams that fill the raw tables, each file once, and let a job consume the new rows."""
 
 from collections.abc import Callable, Sequence
 from functools import partial

@@ -33,12 +33,13 @@ VALID = ["valid_customers", "valid_products", "valid_orders", "valid_lines", "va
 @pytest.fixture
 def delivery(spark, tmp_path):
     def build(number, feeds):
-        return Delivery(number, read_feeds(spark, write_feeds(tmp_path / str(number), feeds), feeds))
+        data_dir = write_feeds(tmp_path / str(number), feeds)
+        return Delivery(number, read_feeds(spark, data_dir, feeds))
 
     return build
 
 
-def test_split_batches_with_the_oldest_last_give_the_tables_of_whole_ones(spark, warehouse, tmp_path):
+def test_split_and_late_batches_give_the_tables_of_whole_ones(spark, warehouse, tmp_path):
     """A stream and a batch run take turns on one warehouse."""
     history = messy_feeds()
     first_half, second_half = dealt(between(history, 3, 7), ways=2)
@@ -63,7 +64,8 @@ def test_split_batches_with_the_oldest_last_give_the_tables_of_whole_ones(spark,
 
 
 def test_the_star_takes_the_rest_of_a_batch_and_an_older_one(warehouse, delivery):
-    [oslo, rome] = dealt({CUSTOMERS: batch(TUESDAY, "c,ann,oslo,2020-01-01;c,ann,rome,2020-01-01")}, 2)
+    moves = batch(TUESDAY, "c,ann,oslo,2020-01-01;c,ann,rome,2020-01-01")
+    oslo, rome = dealt({CUSTOMERS: moves}, ways=2)
     older = {ORDERS: batch(MONDAY, "o,c,2024-01-01,1"), ORDER_ITEMS: batch(MONDAY, "i,o,p,1")}
     load_star(warehouse, delivery(1, oslo | {ORDERS: batch(TUESDAY, "o,c,2024-01-01,2")}))
     load_star(warehouse, delivery(2, rome | older))

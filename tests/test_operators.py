@@ -172,7 +172,7 @@ def test_overlapping_bulk_orders_count_only_sets_with_frequent_subsets(spark, rn
     baskets_of |= dict.fromkeys(range(5), baskets_of[0])
     alike = itertools.groupby(sorted(baskets_of, key=baskets_of.get), baskets_of.get)
     groups = [list(items) for _, items in alike]
-    expected = [s for items in groups for size in (2, 3, 4) for s in itertools.combinations(items, size)]
+    expected = [s for items in groups for n in (2, 3, 4) for s in itertools.combinations(items, n)]
 
     rows = [(basket, item) for item, baskets in baskets_of.items() for basket in baskets]
     found = itemsets.frequent_sets(frame(spark, rows, "basket int, item int"), 5, max_size=4)

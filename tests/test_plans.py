@@ -88,7 +88,8 @@ def test_a_small_batch_does_not_shuffle_the_table_it_is_merged_into(spark, wareh
 def test_a_small_batch_reads_a_small_part_of_its_table(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_tables, "SKIP_BY_RANGE_FROM_BYTES", 0)
     table = warehouse[TableSpec("test", "ids", "id string, value int", key=("id",))]
-    inserts = ["string(id)", "1 value", "NULL loaded_at", "false is_update", "'INSERT' change_action"]
+    inserts = ["string(id)", "1 AS value", "NULL AS loaded_at", "false AS is_update"]
+    inserts.append("'INSERT' AS change_action")
     table.record(spark.range(0, 2_000_000, numPartitions=2).selectExpr(*inserts), mark=1)
 
     ids = ["7", "345678", *map(str, range(1_999_000, 2_001_000))]
