@@ -1,7 +1,8 @@
 """Ways to compare results, shared by the tests."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -124,3 +125,11 @@ def fails_after_writing(table: Table | KeyedTable):
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same storage as a new process would find it."""
     return Warehouse(warehouse.spark, warehouse.location)
+
+
+def side_by_side(request, cases: dict[str, Callable]) -> Iterator[dict[str, Future]]:
+    """Run a module's selected cases a few at a time, because each alone leaves most cores idle."""
+    selected = " ".join(item.name for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(case) for name, case in cases.items() if f"[{name}]" in selected}
+    pool.shutdown(cancel_futures=True)

@@ -1,6 +1,6 @@
 """Every query whose result is fixed, against its plain SQL definition."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -16,7 +16,7 @@ from martwright.streaming.order_lines import stream_order_line_match
 from martwright.streaming.sessions import stream_activity_sessions
 from martwright.streaming.star import stream_curate
 from martwright.streaming.validation import stream_validate
-from tests.support import assert_has_its_columns, assert_matches_definition
+from tests.support import assert_has_its_columns, assert_matches_definition, side_by_side
 
 # Queries that load a warehouse. The messy feeds put these through far more than supplied ones do.
 LOADS = {
@@ -105,21 +105,16 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected cases, run a few at a time because each alone leaves most cores idle."""
-
     def compare(query, name, data_dir):
         result = query(spark, data_dir)
         assert_has_its_columns(query, result)
         assert_matches_definition(result, name, data_dir)
 
-    selected = " ".join(item.name for item in request.session.items)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        case: pool.submit(compare, query, name, request.getfixturevalue(folder))
+    cases = {
+        case: partial(compare, query, name, request.getfixturevalue(folder))
         for case, (query, name, folder) in CASES.items()
-        if f"[{case}]" in selected
     }
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, cases)
 
 
 @pytest.mark.parametrize("case", CASES)

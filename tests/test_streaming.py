@@ -1,6 +1,7 @@
 """Streams over several deliveries, restarts and failures."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from martwright.storage.warehouse import Warehouse
 from martwright.streaming import engagement, hourly_activity, marts, order_lines, sessions, star
 from martwright.streaming.validation import VALIDATION_LOG, start_validation, validation_log
 from tests.samples import batch, between, messy_feeds, write_feeds
-from tests.support import assert_matches_definition, fails_after_writing, shown
+from tests.support import assert_matches_definition, fails_after_writing, shown, side_by_side
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
 
@@ -25,8 +26,7 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_replays_change_no_result(spark, tmp_path, name):
+def run_with_a_failure_and_compare(spark, tmp_path, name):
     start, table = STREAMS[name]
     location, history = str(tmp_path / "warehouse"), messy_feeds()
 
@@ -46,6 +46,18 @@ def test_restarts_and_replays_change_no_result(spark, tmp_path, name):
     assert_matches_definition(result, name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def drills(spark, request, tmp_path_factory):
+    drill = partial(run_with_a_failure_and_compare, spark)
+    cases = {name: partial(drill, tmp_path_factory.mktemp(name), name) for name in STREAMS}
+    yield from side_by_side(request, cases)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_restarts_and_replays_change_no_result(drills, name):
+    drills[name].result()
+
+
 def test_a_running_stream_takes_new_files_and_drops_no_straggler(warehouse, tmp_path):
     folder = tmp_path / "feeds"
     data_dir = write_feeds(folder, {CUSTOMERS: batch(TUESDAY, "1,ann,oslo,2020-01-01")})
