@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 # A chunk holds this much text, plus the text that crosses the limit. A text is never cut.
 CHUNK_BYTES = 1 << 20
 
+# Spark's default batch of 64 MB is held on both sides of every task. One of this size fits the
+# JVM's pooled buffers. It is set on the session, unless that has a value of its own.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_900_000
+
 # Once it has freed a block this large, glibc reuses the memory of smaller arrays, instead of
 # handing it back to the system and faulting it in again for every chunk.
 REUSED_BYTES = 31 << 20
@@ -71,7 +76,9 @@ def map_chunks(
 ) -> DataFrame:
     """The rows that `work` makes of each chunk. The first column holds texts and no null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(schema)
+    fields, settings = to_arrow_schema(schema), rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.empty(REUSED_BYTES, np.uint8)
