@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -60,8 +61,9 @@ def write_feeds(folder: Path, feeds: dict[Feed, list[Change]]) -> str:
 
 def _as_table(feed: Feed, changes: list[Change]) -> pa.Table:
     """Later batches get lower sequence numbers, and a repeated object repeats its number."""
-    numbers = {}
-    for place, change in enumerate(changes):
+    numbers, batch_sizes = {}, Counter()
+    for change in changes:
+        place = batch_sizes[change.loaded_at] = batch_sizes[change.loaded_at] + 1
         minutes_left = (datetime(2030, 1, 1) - change.loaded_at) // timedelta(minutes=1)
         numbers.setdefault(id(change), minutes_left * 100_000 + (change.place or place))
     columns = {"change_seq": pa.array([numbers[id(c)] for c in changes], pa.int64())}
