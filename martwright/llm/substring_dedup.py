@@ -43,6 +43,11 @@ DOCUMENT = ["doc_id", "text_hash"]
 # A run of consecutive windows travels as one number: its first word, and below it its length.
 RUN_LENGTH_BITS = 32
 
+# As a length, this stands for one window wherever it occurs in its text.
+EVERY_OCCURRENCE = 0
+
+FINGERPRINT_SEEDS = (1, 2)
+
 CUT_COLUMNS = {
     "text": "string",
     "n_words": "bigint",
@@ -172,7 +177,7 @@ def _anchored_runs(window_words: int, texts: pa.Array, ids: pa.Array, tags: pa.A
 def _fingerprinted_windows(
     window_words: int, texts: pa.Array, ids: pa.Array, tags: pa.Array, *others: pa.Array
 ) -> list:
-    """A row per suspect window, with its fingerprint `high` and `low`.
+    """A row per text and distinct suspect window, with its fingerprint `high` and `low`.
 
     Windows that a smaller id holds in this very chunk are settled here, so a hot passage does not
     flood its group. They go on as whole runs, with a null `low` and a `high` that spreads them.
@@ -182,18 +187,25 @@ def _fingerprinted_windows(
     owner, firsts, lengths = _unpack(others[-1])
     starts = np.unique(ragged.ranges(words.bounds[owner] + firsts, lengths))
     owner = np.searchsorted(words.bounds, starts, "right") - 1
-    high, low = (sequence_hashes(hashes, starts, window_words, s).view(np.int64) for s in (1, 2))
+    high, low = _fingerprints(hashes, starts, window_words)
 
     holder = ids.to_numpy()[owner]
-    order = np.argsort(high)
+    order = np.argsort(high, kind="stable")
     group_starts, sizes = ragged.runs(high[order], low[order])
     is_settled = np.zeros(len(starts), bool)
     first_holder = np.repeat(np.minimum.reduceat(holder[order], group_starts), sizes)
     is_settled[order] = holder[order] > first_holder
 
+    first_in_text, sizes = ragged.runs(high[order], low[order], owner[order])
+    n_occurrences = np.zeros(len(starts), np.int64)
+    n_occurrences[order[first_in_text]] = sizes
+
     place = starts - words.bounds[owner]
     index = np.arange(len(starts))
     rows, lengths = ragged.runs(owner, starts - index, np.where(is_settled, -1, index))
+    lengths[~is_settled[rows] & (n_occurrences[rows] > 1)] = EVERY_OCCURRENCE
+    is_sent = is_settled[rows] | (n_occurrences[rows] > 0)
+    rows, lengths = rows[is_sent], lengths[is_sent]
     return [
         np.where(is_settled, high ^ holder, high)[rows],
         pa.array(low[rows], mask=is_settled[rows]),
@@ -205,9 +217,7 @@ def _fingerprinted_windows(
 
 def _cut(window_words: int, texts: pa.Array, runs: pa.Array) -> list:
     words = Words.of(texts, NOT_SPACE)
-    owner, firsts, lengths = _unpack(runs)
-    firsts = firsts + words.bounds[owner]
-    is_removed = _covered(firsts, firsts + lengths + window_words - 1, len(words.starts))
+    is_removed = _removed_words(words, runs, window_words)
 
     owner = ragged.owners(words.counts)
     firsts, lengths = ragged.runs(owner, is_removed)
@@ -232,9 +242,30 @@ def _cut(window_words: int, texts: pa.Array, runs: pa.Array) -> list:
     ]
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    opened, closed = (np.bincount(places, minlength=size + 1) for places in (starts, ends))
-    return np.cumsum(opened - closed)[:size] > 0
+def _removed_words(words: Words, runs: pa.Array, window_words: int) -> np.ndarray:
+    owner, firsts, lengths = _unpack(runs)
+    firsts = firsts + words.bounds[owner]
+    if (recurs := lengths == EVERY_OCCURRENCE).any():
+        found = _occurrences(words, owner[recurs], firsts[recurs], window_words)
+        firsts, lengths = np.append(firsts, found), np.append(lengths, np.ones_like(found))
+    edges, n_words = (firsts, firsts + lengths + window_words - 1), len(words.starts)
+    opened, closed = (np.bincount(places, minlength=n_words + 1) for places in edges)
+    return np.cumsum(opened - closed)[:n_words] > 0
+
+
+def _occurrences(words: Words, owner: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The starts of all windows that equal one of the given ones in the same text."""
+    texts, hashes = np.unique(owner), words.hashes()
+    n_windows = words.counts[texts] - width + 1
+    everywhere = ragged.ranges(words.bounds[texts], n_windows)
+    present = _fingerprints(hashes, everywhere, width) + np.repeat(texts, n_windows)
+    wanted = _fingerprints(hashes, starts, width) + owner
+    return everywhere[np.all(list(map(np.isin, present, wanted)), axis=0)]
+
+
+def _fingerprints(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    halves = [sequence_hashes(hashes, starts, width, seed) for seed in FINGERPRINT_SEEDS]
+    return np.array(halves).view(np.int64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
