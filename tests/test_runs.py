@@ -17,6 +17,7 @@ from martwright.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from martwright.storage.warehouse import Warehouse
 from tests.samples import MESSY_BATCHES, batch, between, messy_feeds, write_feeds
 from tests.support import (
+    assert_has_its_columns,
     assert_matches_definition,
     bag,
     defined_rows,
@@ -132,7 +133,9 @@ def test_a_reload_equals_a_first_load_of_one_batch(spark, messy_dir, tmp_path):
     reloaded = {row["table_name"]: row["row_count"] for row in after}
 
     source_files = files_in(messy_dir)
-    assert bag(reset_and_reload(spark, messy_dir).collect()) == bag(
+    sizes = reset_and_reload(spark, messy_dir)
+    assert_has_its_columns(reset_and_reload, sizes)
+    assert bag(sizes.collect()) == bag(
         (*row.values(), 0, reloaded[row["table_name"]]) for row in before
     )
     assert files_in(messy_dir) == source_files
