@@ -35,7 +35,7 @@ CELLS_PER_RUN = 8
 ANCHOR_SHARE = 0.4
 
 # A window that many documents share leaves each chunk of this size once.
-GROUPING_CHUNK_BYTES = 4 << 20
+GROUPING_CHUNK_BYTES = 2 << 20
 
 # The hash tells apart different texts that came under one id.
 DOCUMENT = ["doc_id", "text_hash"]

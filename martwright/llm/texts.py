@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A chunk holds this much text, plus the text that crosses the limit. A text is never cut.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 400 << 10
 
 # Spark's default batch of 64 MB is held on both sides of every task. One of this size fits the
 # JVM's pooled buffers. It is set on the session, unless that has a value of its own.
