@@ -27,6 +27,7 @@ ROUNDING_MARGIN = 1e-9
 FIRST_SLICE = 64
 
 BIGINT = np.iinfo(np.int64)
+EXACT_IN_FLOAT32 = 1 << 24
 
 MATCH_SCHEMA = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
@@ -44,15 +45,16 @@ class PivotBlock:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids = ids
-        self.vectors = vectors
+        self.vectors, self.as_floats = vectors, vectors.astype(np.float32)
         self.distances = np.ascontiguousarray(distances.T)
+        self._gaps = np.empty_like(self.distances)
         self.squared_lengths = np.square(vectors, dtype=float).sum(axis=1)
 
     def search(
         self, query_id: int, vector: np.ndarray, distances: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the `k` best rows but the query's own, and how many were scored."""
-        gaps = self.distances - distances[:, None]
+        gaps = np.subtract(self.distances, distances[:, None], out=self._gaps)
         apart = np.abs(gaps, out=gaps).max(axis=0)
         lengths = self.squared_lengths + np.square(vector, dtype=float).sum()
         bounds = (lengths - apart**2) / 2 + ROUNDING_MARGIN * (lengths + distances.max() ** 2)
@@ -60,17 +62,26 @@ class PivotBlock:
         order = order[self.ids[order] != query_id]
 
         ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        multiply = np.matmul if lengths.max() < BIGINT.max else _saturated_products
-        done = 0
+        done, magnitude = 0, lengths.max()
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             rows = order[done : 2 * done + FIRST_SLICE]
             done += len(rows)
-            products = multiply(self.vectors.take(rows, axis=0), vector)
+            products = self._products(rows, vector, magnitude)
             if len(ids) == k:
                 rows, products = rows[products >= scores[-1]], products[products >= scores[-1]]
-            ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, products), k)
+            if len(rows):
+                ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, products), k)
         return ids, scores, done
 
+    def _products(self, rows: np.ndarray, vector: np.ndarray, magnitude: float) -> np.ndarray:
+        """Inner products, in the fastest number type that is exact up to `magnitude`."""
+        if magnitude < EXACT_IN_FLOAT32:
+            return (self.as_floats.take(rows, axis=0) @ vector.astype(np.float32)).astype(np.int64)
+        if magnitude < BIGINT.max:
+            return self.vectors.take(rows, axis=0) @ vector
+        exact = self.vectors[rows].astype(object) @ vector.astype(object)
+        return exact.clip(BIGINT.min, BIGINT.max).astype(np.int64)
+
 
 def build_pivot_table(
     vectors: DataFrame, n_pivots: int = 32, sample_rows: int = 4096
@@ -167,11 +178,6 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return best.select(["query_id", "vec_id", "score_max"]).rename_columns(MATCH_SCHEMA.names)
 
 
-def _saturated_products(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    exact = vectors.astype(object) @ vector.astype(object)
-    return exact.clip(BIGINT.min, BIGINT.max).astype(np.int64)
-
-
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))
     _, first_of_id = np.unique(ids[order], return_index=True)
