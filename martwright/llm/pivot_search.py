@@ -179,7 +179,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))
+    order = np.lexsort((ids, ~scores))
     _, first_of_id = np.unique(ids[order], return_index=True)
     chosen = order[np.sort(first_of_id)[:k]]
     return ids[chosen], scores[chosen]
