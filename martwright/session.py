@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The library sets nothing on a session that it is given. It needs adaptive execution with skew
+# The warehouse sets nothing on a session that it is given. It needs adaptive execution with skew
 # joins, both on by default, to spread hot keys; the other settings only save time.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
