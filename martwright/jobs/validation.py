@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import union_all
+from martwright.operators.sieves import sieve_of_repeats, sift
 from martwright.operators.validation import VALID, passed
 from martwright.plans.intake import consume_pending
 from martwright.plans.layers import checked_table, invalid_table, valid_table
@@ -90,9 +91,16 @@ def validate_available(spark: SparkSession, data_dir: str, location: str) -> Dat
     consume_pending(warehouse, partial(validate, warehouse))
 
     def with_last_batch(valid: DataFrame, feed: Feed) -> DataFrame:
-        rows = passed(warehouse[checked_table(feed)].read())
+        checked, parts = warehouse[checked_table(feed)], []
+        rows = passed(checked.read())
+        if checked.is_worth_sifting():
+            # A record with a single row was inserted by its last one.
+            repeats = sieve_of_repeats(rows.select(feed.key))
+            rows, _ = sift(rows, [feed.key], repeats)
+            valid, lone = sift(valid, [feed.key], repeats)
+            parts.append(lone.withColumn("loaded_at", F.col("load_timestamp")))
         last_batches = rows.groupBy(feed.key).agg(F.max("loaded_at").alias("loaded_at"))
-        return fields_as_text(valid.join(last_batches, feed.key), feed)
+        return fields_as_text(union_all(valid.join(last_batches, feed.key), *parts), feed)
 
     valid = stack({feed: warehouse[valid_table(feed)].read() for feed in FEEDS}, with_last_batch)
     renamed = {"error_message": "record_status", "load_timestamp": "loaded_at"}

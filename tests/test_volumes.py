@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
+from martwright.jobs.validation import validate_available
+from martwright.plans import layers
+from martwright.plans.validation import validate
+from martwright.sources.change_logs import Delivery, as_raw_rows
+from martwright.sources.feeds import ORDERS, USER_ACTIVITY
 from martwright.storage import keyed_tables, tables
 from martwright.storage.warehouse import TableSpec
-from tests.support import settings
+from tests.samples import batch, between, messy_feeds, write_feeds
+from tests.support import assert_matches_definition, settings, shown
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
@@ -70,3 +76,35 @@ def test_no_ranges_are_sought_for_a_batch_as_large_as_its_table(spark, notes, mo
     monkeypatch.setattr(keyed_tables, "SKIP_BY_RANGE_FROM_BYTES", 0)
     monkeypatch.setattr(keyed_tables, "covering_ranges", lambda *_: pytest.fail("ranges sought"))
     assert notes.read(matching=spark.range(ROWS)).count() == ROWS - ROWS // 20
+
+
+def raw_rows(spark, feed, day, ids, *attributes):
+    """Inserts of the ids in a range, with the other fields as expressions of `id`."""
+    fields = [f"string({x}) AS {name}" for x, name in zip(["id", *attributes], feed.columns)]
+    log = ["id AS change_seq", "'INSERT' AS change_action", "false AS is_update"]
+    rows = spark.range(ids.start, ids.stop, ids.step, 2).selectExpr(*fields, *log)
+    return {feed: as_raw_rows(rows.withColumn("loaded_at", moment(day)))}
+
+
+def activities(spark, day, ids):
+    return raw_rows(spark, USER_ACTIVITY, day, ids, "id % 1000", NOISE, f"'{day}'")
+
+
+def test_a_late_delivery_shuffles_only_the_ids_with_several_rows(spark, warehouse):
+    with measured(spark) as work:
+        validate(warehouse, Delivery(1, activities(spark, TUESDAY, range(0, ROWS, 100))))
+        validate(warehouse, Delivery(2, activities(spark, MONDAY, range(ROWS))))
+    valid = warehouse[layers.valid_table(USER_ACTIVITY)].read()
+    days = valid.groupBy(F.day("load_timestamp"), F.day("activity_time")).count()
+    assert shown(days) == ["1|1|19800", "1|2|200"]
+    assert work.shuffled < ONE_PASS / 2
+
+
+def test_sifted_late_deliveries_give_the_defined_tables(spark, warehouse, tmp_path):
+    history = {ORDERS: messy_feeds()[ORDERS]}
+    lone = {ORDERS: batch(MONDAY, "lone,c,2024-01-01,1;~unknown,c,2024-01-01,1")}
+    write_feeds(tmp_path / "feeds", lone)
+    for first, last in [(3, 7), (0, 2)]:
+        data_dir = write_feeds(tmp_path / "feeds", between(history, first, last))
+        result = validate_available(spark, data_dir, warehouse.location)
+    assert_matches_definition(result, "valid_and_quarantined_rows", data_dir)
