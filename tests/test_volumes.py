@@ -108,3 +108,10 @@ def test_sifted_late_deliveries_give_the_defined_tables(spark, warehouse, tmp_pa
         data_dir = write_feeds(tmp_path / "feeds", between(history, first, last))
         result = validate_available(spark, data_dir, warehouse.location)
     assert_matches_definition(result, "valid_and_quarantined_rows", data_dir)
+
+
+def test_consecutive_ids_are_stored_in_less_than_a_byte_each(spark, warehouse):
+    table = warehouse[TableSpec("test", "ids", "id bigint, text string")]
+    table.append(spark.range(0, ROWS, 1, 1).selectExpr("id", "string(id) AS text"), mark=1)
+    assert table.read().where("string(id) = text").distinct().count() == ROWS
+    assert table.folder.size() < ROWS
