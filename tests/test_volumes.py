@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.jobs.validation import validate_available
 from martwright.plans import layers
-from martwright.plans.validation import validate
+from martwright.plans.validation import unread_changes, validate
 from martwright.sources.change_logs import Delivery, as_raw_rows
 from martwright.sources.feeds import ORDERS, USER_ACTIVITY
 from martwright.storage import keyed_tables, tables
@@ -115,3 +115,13 @@ def test_consecutive_ids_are_stored_in_less_than_a_byte_each(spark, warehouse):
     table.append(spark.range(0, ROWS, 1, 1).selectExpr("id", "string(id) AS text"), mark=1)
     assert table.read().where("string(id) = text").distinct().count() == ROWS
     assert table.folder.size() < ROWS
+
+
+def test_the_inserts_of_one_write_are_handed_on_without_a_shuffle(spark, warehouse):
+    validate(warehouse, Delivery(1, activities(spark, MONDAY, range(10))))
+    validate(warehouse, Delivery(2, activities(spark, TUESDAY, range(ROWS))))
+    with measured(spark) as work:
+        changes = unread_changes(warehouse, USER_ACTIVITY, since=1)
+        kinds = shown(changes.groupBy("change_action", "is_update").count())
+    assert kinds == ["DELETE|True|10", "INSERT|False|19990", "INSERT|True|10"]
+    assert work.shuffled < ONE_PASS / 10
