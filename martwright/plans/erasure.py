@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.operators.changes import DELETE, change_type
 from martwright.operators.joins import lookup, union_all
+from martwright.operators.sieves import sieve_of, sift
 from martwright.operators.validation import passed
 from martwright.plans.layers import (
     DIM_CUSTOMERS,
@@ -27,6 +28,7 @@ from martwright.session import run_together
 from martwright.sources.change_logs import FEED_ORDER
 from martwright.sources.feeds import ACTIVITY_FEEDS, CUSTOMERS, USER_ACTIVITY, Feed
 from martwright.storage.scratch import materialize
+from martwright.storage.tables import Table
 from martwright.storage.warehouse import TableSpec, Warehouse
 
 KEYED_HOLDERS = (*map(valid_table, ACTIVITY_FEEDS), DIM_CUSTOMERS, DIM_USER_ACTIVITY)
@@ -61,7 +63,8 @@ def erase_deleted(warehouse: Warehouse, as_of: date | None = None) -> Erasure:
     steps += [partial(_keep_only_places, warehouse, feed, ids) for feed in ACTIVITY_FEEDS]
     run_together(warehouse.spark, steps)
     process_pending(warehouse, as_of)
-    run_together(warehouse.spark, [warehouse[table].take_snapshot for table in KEYED_HOLDERS])
+    rewrites = [partial(warehouse[table].take_snapshot, regroup=False) for table in KEYED_HOLDERS]
+    run_together(warehouse.spark, rewrites)
 
     holders = (*KEYED_HOLDERS, *TEXT_HOLDERS, *map(checked_table, ACTIVITY_FEEDS), *MARTS)
     left = [warehouse[table].remove_own(warehouse[table].superseded()) for table in holders]
@@ -104,7 +107,7 @@ def _merge_now(warehouse: Warehouse, table: TableSpec, rows: DataFrame, is_delet
 
 def _drop_rows(warehouse: Warehouse, spec: TableSpec, ids: DataFrame) -> None:
     table = warehouse[spec]
-    theirs, others = _split(table.read(), F.trim("customer_id"), ids)
+    theirs, others = _split(table, F.trim("customer_id"), ids)
     if not theirs.isEmpty():
         table.replace(others, table.mark)
 
@@ -114,12 +117,16 @@ def _keep_only_places(warehouse: Warehouse, feed: Feed, ids: DataFrame) -> None:
     checked, first = warehouse[checked_table(feed)], feed.attributes[0]
     is_blanked = F.isnull(first) & F.isnull("error_message")
     owner = F.when(~is_blanked, F.coalesce("customer_id", F.trim("raw_customer_id")))
-    theirs, others = _split(checked.read(), owner, ids)
+    theirs, others = _split(checked, owner, ids)
     if not theirs.isEmpty():
         places = passed(theirs).drop(*feed.attributes).withColumn("change_action", F.lit(DELETE))
         checked.replace(union_all(others, places), checked.mark)
 
 
-def _split(rows: DataFrame, owner: Column, ids: DataFrame) -> list[DataFrame]:
-    owned = rows.withColumn("owner", owner)
-    return [lookup(owned, ids.toDF("owner"), "owner", how) for how in ("left_semi", "left_anti")]
+def _split(table: Table, owner: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table's rows whose owner is among the ids, and all others."""
+    rows, owners, cleared = table.read().withColumn("owner", owner), ids.toDF("owner"), []
+    if table.is_worth_sifting():
+        rows, *cleared = sift(rows, ["owner"], sieve_of(owners))
+    theirs, others = (lookup(rows, owners, "owner", how) for how in ("left_semi", "left_anti"))
+    return theirs, union_all(others, *cleared)

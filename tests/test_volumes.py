@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import moment
 from martwright.jobs.validation import validate_available
 from martwright.plans import layers
+from martwright.plans.erasure import erase_deleted
+from martwright.plans.intake import receive
+from martwright.plans.runs import load_pending
 from martwright.plans.validation import unread_changes, validate
 from martwright.sources.change_logs import Delivery, as_raw_rows
-from martwright.sources.feeds import ORDERS, USER_ACTIVITY
+from martwright.sources.feeds import CUSTOMERS, ORDERS, USER_ACTIVITY
 from martwright.storage import keyed_tables, tables
 from martwright.storage.warehouse import TableSpec
 from tests.samples import batch, between, messy_feeds, write_feeds
@@ -125,3 +128,15 @@ def test_the_inserts_of_one_write_are_handed_on_without_a_shuffle(spark, warehou
         kinds = shown(changes.groupBy("change_action", "is_update").count())
     assert kinds == ["DELETE|True|10", "INSERT|False|19990", "INSERT|True|10"]
     assert work.shuffled < ONE_PASS / 10
+
+
+def test_erasure_does_not_shuffle_the_activity_of_other_customers(spark, warehouse):
+    [(_, gone)] = raw_rows(spark, CUSTOMERS, MONDAY, range(1), "'a'", "'b'", "'2020-01-01'").items()
+    feeds = {CUSTOMERS: gone.withColumn("change_action", F.lit("DELETE"))}
+    receive(warehouse, Delivery(1, feeds | activities(spark, MONDAY, range(ROWS))))
+    load_pending(warehouse)
+    with measured(spark) as work:
+        assert shown(erase_deleted(warehouse).report, "activities_removed") == ["20"]
+    for table in (layers.raw_table(USER_ACTIVITY), layers.DIM_USER_ACTIVITY):
+        assert warehouse[table].read().count() == ROWS - 20
+    assert work.shuffled < ONE_PASS / 2
