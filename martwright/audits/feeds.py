@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.audits.verdicts import row_verdicts, stands_at_end
 from martwright.functions.text import non_blank
 from martwright.operators.changes import change_type
+from martwright.operators.grouping import aggregate_many_keys
 from martwright.operators.joins import lookup
 from martwright.operators.validation import accepted
 from martwright.sources.change_logs import read_feeds, stack
@@ -36,12 +37,17 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.unpivot([], feed.columns, "column_name", "raw")
 
     field = ["feed", "column_name"]
-    all_cells = stack(read_feeds(spark, data_dir), cells)
-    values = all_cells.groupBy(*field, F.trim("raw").alias("value")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("raw") != F.trim("raw")).alias("padded"),
-        F.max(F.char_length("raw")).alias("length"),
+    feeds = read_feeds(spark, data_dir)
+    all_cells = stack(feeds, cells).selectExpr(
+        *field, "trim(raw) AS value", "octet_length(raw) - octet_length(trim(raw)) AS padding"
     )
+    measures = [
+        F.count("*").alias("rows"),
+        F.count_if(F.col("padding") > 0).alias("padded"),
+        (F.char_length("value") + F.max("padding")).alias("length"),
+    ]
+    cell_count = sum(rows.count() * len(feed.columns) for feed, rows in feeds.items())
+    values = aggregate_many_keys(all_cells, [*field, "value"], measures, cell_count)
     rows, is_filled = F.col("rows"), F.col("value") != ""
     profiles = values.groupBy(field).agg(
         F.sum(rows).alias("row_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.jobs.validation import validate_available
+from martwright.operators import grouping
 from martwright.plans import layers
 from martwright.plans.erasure import erase_deleted
 from martwright.plans.intake import receive
@@ -140,3 +141,12 @@ def test_erasure_does_not_shuffle_the_activity_of_other_customers(spark, warehou
     for table in (layers.raw_table(USER_ACTIVITY), layers.DIM_USER_ACTIVITY):
         assert warehouse[table].read().count() == ROWS - 20
     assert work.shuffled < ONE_PASS / 2
+
+
+def test_more_keys_take_more_tasks_and_common_ones_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 5_000)
+    rows = spark.range(200_000).selectExpr("IF(id % 2 = 0, id, NULL) AS value")
+    counted = grouping.aggregate_many_keys(rows, ["value"], [F.count("*").alias("rows")], 200_000)
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys")).collect()
+    assert max(task.keys for task in tasks) <= 5_000
+    assert shown(counted.groupBy("rows").count()) == ["100000|1", "1|100000"]
