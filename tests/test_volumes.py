@@ -14,7 +14,8 @@ from martwright.operators import grouping
 from martwright.plans import layers
 from martwright.plans.erasure import erase_deleted
 from martwright.plans.intake import receive
-from martwright.plans.runs import load_pending
+from martwright.plans.marts import refresh_marts
+from martwright.plans.runs import load_pending, load_star
 from martwright.plans.validation import unread_changes, validate
 from martwright.sources.change_logs import Delivery, as_raw_rows
 from martwright.sources.feeds import CUSTOMERS, ORDERS, USER_ACTIVITY
@@ -150,3 +151,18 @@ def test_more_keys_take_more_tasks_and_common_ones_stay_exact(spark, monkeypatch
     tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys")).collect()
     assert max(task.keys for task in tasks) <= 5_000
     assert shown(counted.groupBy("rows").count()) == ["100000|1", "1|100000"]
+
+
+def customers(spark):
+    return raw_rows(spark, CUSTOMERS, MONDAY, range(1000), NOISE, "'oslo'", "'2024-01-01'")
+
+
+def test_a_new_day_alone_does_not_read_the_star(spark, warehouse):
+    load_star(warehouse, Delivery(1, customers(spark) | activities(spark, MONDAY, range(ROWS))))
+    mart = layers.CUSTOMER_ENGAGEMENT
+    refresh_marts(warehouse, MONDAY.date(), [mart])
+    with measured(spark) as work:
+        refresh_marts(warehouse, TUESDAY.date(), [mart], for_new_day=True)
+    stored = shown(warehouse[mart].read(), "total_activities", "days_since_last_activity")
+    assert stored == ["20|1"] * 1000
+    assert work.rows_read < ROWS
