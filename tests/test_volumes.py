@@ -16,12 +16,14 @@ from martwright.plans.erasure import erase_deleted
 from martwright.plans.intake import receive
 from martwright.plans.marts import refresh_marts
 from martwright.plans.runs import load_pending, load_star
+from martwright.plans.sales_fact import load_sales
 from martwright.plans.validation import unread_changes, validate
-from martwright.sources.change_logs import Delivery, as_raw_rows
-from martwright.sources.feeds import CUSTOMERS, ORDERS, USER_ACTIVITY
+from martwright.sources.change_logs import Delivery, as_raw_rows, only_delivery
+from martwright.sources.feeds import CUSTOMERS, ORDERS, ORDER_ITEMS, USER_ACTIVITY
 from martwright.storage import keyed_tables, tables
 from martwright.storage.warehouse import TableSpec
-from tests.samples import batch, between, messy_feeds, write_feeds
+from martwright.streaming.star import sales_through_keys
+from tests.samples import MESSY_BATCHES, batch, between, messy_feeds, write_feeds
 from tests.support import assert_matches_definition, settings, shown
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
@@ -166,3 +168,28 @@ def test_a_new_day_alone_does_not_read_the_star(spark, warehouse):
     stored = shown(warehouse[mart].read(), "total_activities", "days_since_last_activity")
     assert stored == ["20|1"] * 1000
     assert work.rows_read < ROWS
+
+
+def sales(spark, order_id="id", customer_id="id % 1000"):
+    """An order for each line, with the ids of its order and customer as expressions of `id`."""
+    feeds = raw_rows(spark, ORDERS, MONDAY, range(ROWS), customer_id, "'2024-01-01'", "5")
+    renamed = feeds[ORDERS].withColumn("id", F.col("change_seq"))
+    feeds[ORDERS] = renamed.withColumn("order_id", F.expr(f"string({order_id})")).drop("id")
+    return feeds | raw_rows(spark, ORDER_ITEMS, MONDAY, range(ROWS), order_id, "id % 1000", "1")
+
+
+def test_new_lines_enter_the_fact_without_a_shuffle_beyond_their_joins(spark, warehouse):
+    validate(warehouse, Delivery(1, sales(spark, order_id=NOISE)))
+    with measured(spark) as work:
+        load_sales(warehouse)
+    assert warehouse[layers.FACT_SALES].read().count() == ROWS
+    assert work.shuffled < 2.8 * ONE_PASS
+
+
+def test_a_sifted_load_in_two_runs_gives_the_defined_star(spark, warehouse, messy_dir):
+    feeds = only_delivery(spark, messy_dir)
+    for part in (feeds.before(MESSY_BATCHES[4]), feeds):
+        load_star(warehouse, part)
+    assert_matches_definition(sales_through_keys(warehouse), "sales_through_keys", messy_dir)
+    activity = warehouse[layers.DIM_USER_ACTIVITY].read()
+    assert_matches_definition(activity, "activity_dimension", messy_dir)
