@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.grouping import dealt_by
 from martwright.operators.itemsets import frequent_pairs
 from martwright.operators.joins import lookup, union_all
 from martwright.operators.ranking import running_totals
@@ -34,6 +35,9 @@ PRIOR_PURCHASES = 10
 # No category is empty, so the empty one can name the chart of all products.
 OVERALL = ""
 
+# What a product's score needs to know about it. Candidates carry this along, to be joined no more.
+DESCRIPTION = ("product_id", "category", "buyers", "category_buyers")
+
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """For each valid customer who bought before `cutoff`, ten products that they had not."""
@@ -49,26 +53,39 @@ def recommend(sales: DataFrame, per_customer: int = PER_CUSTOMER) -> DataFrame:
     buyers = F.count("*").alias("buyers")
     products = materialize(owned.groupBy("product_id", "category").agg(buyers))
     categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("owns"))
+    described = lookup(products, categories, "category")
 
-    votes = lookup(owned, _rules(sales), "product_id", "inner")
+    suggested = described.withColumnRenamed("product_id", "suggested")
+    rules = materialize(lookup(_rules(sales), suggested, "suggested"))
+    votes = lookup(owned.drop("category"), rules, "product_id", "inner")
     signals = union_all(
-        votes.selectExpr("customer_id", "suggested AS product_id", "vote"),
-        _best_sellers_on_offer(owned, products, per_customer),
-        owned.selectExpr("customer_id", "product_id", "true AS is_owned"),
+        votes.drop("product_id").withColumnRenamed("suggested", "product_id"),
+        _best_sellers_on_offer(owned, described, per_customer),
+        owned.withColumn("is_owned", F.lit(True)),
     )
-    tallies = signals.groupBy("customer_id", "product_id").agg(
-        F.zeroifnull(F.sum("vote")).alias("votes"), F.count("is_owned").alias("times_owned")
+    voters = lookup(rules.select("product_id"), products, "product_id")
+    vote_count = voters.agg(F.zeroifnull(F.sum("buyers"))).first()[0]
+    signal_count = vote_count + owned.count() * (per_customer + 1)
+
+    shelf = ["customer_id", "category"]
+    tallies = dealt_by(signals, shelf, signal_count).groupBy(*shelf, "product_id").agg(
+        F.zeroifnull(F.sum("vote")).alias("votes"),
+        F.count("is_owned").alias("times_owned"),
+        *[F.max(name).alias(name) for name in ("buyers", "category_buyers")],
     )
-    described = lookup(products, categories, "category")
-    candidates = lookup(tallies.where("times_owned = 0"), described, "product_id")
-    taste = F.zeroifnull("owns") / F.col("category_buyers")
+    tastes = tallies.withColumn("owns", F.sum("times_owned").over(Window.partitionBy(shelf)))
+    taste = F.col("owns") / F.col("category_buyers")
     prior = PRIOR_PURCHASES / products.agg(F.sum("buyers")).scalar()
     score = F.col("buyers") * (taste + prior) + F.col("votes")
-    scored = lookup(candidates, tastes, ["customer_id", "category"]).withColumn("score", score)
+    scored = tastes.where("times_owned = 0").select(*shelf, "product_id", score.alias("score"))
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("position", F.row_number().over(best_first))
+    def positioned(rows: DataFrame, within: list[str]) -> DataFrame:
+        best_first = Window.partitionBy(within).orderBy(F.desc("score"), "product_id")
+        return rows.withColumn("position", F.row_number().over(best_first))
+
+    # A customer's best products are among the best of their categories.
+    finalists = positioned(scored, shelf).where(F.col("position") <= per_customer)
+    ranked = positioned(dealt_by(finalists, ["customer_id"], signal_count), ["customer_id"])
     best = ranked.where(F.col("position") <= per_customer)
     return best.select("customer_id", "position", "product_id", "score")
 
@@ -90,21 +107,31 @@ def _best_sellers_on_offer(owned: DataFrame, products: DataFrame, wanted: int) -
 
     No other product can score higher without a vote. In its chart, each of these lies within
     `wanted` places of the top or of an owned product, and no further down than the number of owned
-    products plus `wanted`.
+    products plus `wanted`. Charts are looked up by pages of `wanted` places, so that rows multiply
+    only after the join.
     """
 
     def in_both_charts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("category", F.explode(F.array("category", F.lit(OVERALL))))
+        return rows.withColumn("chart", F.explode(F.array("category", F.lit(OVERALL))))
 
     most_bought_first, counter = [F.desc("buyers"), "product_id"], {"place": F.lit(1)}
-    charts = running_totals(in_both_charts(products), most_bought_first, counter, ["category"])
-    charts = materialize(charts.select("category", "place", "product_id"))
+    charts = running_totals(in_both_charts(products), most_bought_first, counter, ["chart"])
+    charts = materialize(charts)
+    size = max(wanted, 1)
+    pages = charts.groupBy("chart", F.expr(f"(place - 1) div {size}").alias("page")).agg(
+        F.collect_list(F.struct("place", *DESCRIPTION)).alias("listed")
+    )
 
-    entries, chart_of_customer = in_both_charts(owned), ["customer_id", "category"]
+    entries, chart_of_customer = in_both_charts(owned), ["customer_id", "chart"]
     sizes = entries.groupBy(chart_of_customer).agg(F.count("*").alias("owns"))
-    placed = lookup(lookup(entries, charts, ["category", "product_id"]), sizes, chart_of_customer)
-    near_top = placed.where(F.col("place") < F.col("owns") + wanted)
-    next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + wanted)).alias("place")
-    starts = union_all(near_top, sizes.withColumn("place", F.lit(0)))
-    places = starts.select(*chart_of_customer, next_places)
-    return lookup(places, charts, ["category", "place"], "inner").drop("category", "place")
+    places = charts.selectExpr("chart", "product_id", "place AS start")
+    placed = lookup(lookup(entries, places, ["chart", "product_id"]), sizes, chart_of_customer)
+    start = F.col("start")
+    near_top = placed.where(start < F.col("owns") + wanted)
+    starts = union_all(near_top, sizes.withColumn("start", F.lit(0)))
+    next_pages = f"explode(sequence(start div {size}, (start + {size - 1}) div {size})) AS page"
+    sought = starts.selectExpr(*chart_of_customer, "start", next_pages)
+    opened = lookup(sought, pages, ["chart", "page"], "inner")
+    offers = opened.select("customer_id", "start", F.inline("listed"))
+    following = offers.where(F.col("place").between(start + 1, start + wanted))
+    return following.select("customer_id", *DESCRIPTION)

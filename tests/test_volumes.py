@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.jobs.validation import validate_available
+from martwright.models.recommendations import recommend
 from martwright.operators import grouping
 from martwright.plans import layers
 from martwright.plans.erasure import erase_deleted
@@ -24,7 +25,7 @@ from martwright.storage import keyed_tables, tables
 from martwright.storage.warehouse import TableSpec
 from martwright.streaming.star import sales_through_keys
 from tests.samples import MESSY_BATCHES, batch, between, messy_feeds, write_feeds
-from tests.support import assert_matches_definition, settings, shown
+from tests.support import assert_matches_definition, bag, settings, shown
 
 MONDAY, TUESDAY = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
@@ -193,3 +194,15 @@ def test_a_sifted_load_in_two_runs_gives_the_defined_star(spark, warehouse, mess
     assert_matches_definition(sales_through_keys(warehouse), "sales_through_keys", messy_dir)
     activity = warehouse[layers.DIM_USER_ACTIVITY].read()
     assert_matches_definition(activity, "activity_dimension", messy_dir)
+
+
+def test_more_buyers_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 400)
+    purchases = spark.range(2_000).selectExpr(
+        "id AS customer_id", "id AS order_id", "id % 20 AS product_id", "'toys' AS category"
+    )
+    advice = recommend(purchases, per_customer=3).withColumn("task", F.spark_partition_id())
+    rows = sorted(advice.collect())
+    expected = [p for n in range(2_000) for p in [p for p in range(4) if p != n % 20][:3]]
+    assert [row.product_id for row in rows] == expected
+    assert max(bag([row.task] for row in rows).values()) <= 500
