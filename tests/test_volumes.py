@@ -13,10 +13,11 @@ from martwright.jobs.validation import validate_available
 from martwright.models.recommendations import recommend
 from martwright.operators import grouping
 from martwright.plans import layers
+from martwright.plans.dimensions import load_activity
 from martwright.plans.erasure import erase_deleted
 from martwright.plans.intake import receive
 from martwright.plans.marts import refresh_marts
-from martwright.plans.runs import load_pending, load_star
+from martwright.plans.runs import load_dimensions, load_pending, load_star
 from martwright.plans.sales_fact import load_sales
 from martwright.plans.validation import unread_changes, validate
 from martwright.sources.change_logs import Delivery, as_raw_rows, only_delivery
@@ -206,3 +207,13 @@ def test_more_buyers_are_ranked_in_more_tasks(spark, monkeypatch):
     expected = [p for n in range(2_000) for p in [p for p in range(4) if p != n % 20][:3]]
     assert [row.product_id for row in rows] == expected
     assert max(bag([row.task] for row in rows).values()) <= 500
+
+
+def test_activity_is_numbered_and_merged_in_one_shuffle(spark, warehouse):
+    feeds = customers(spark) | activities(spark, MONDAY, range(ROWS))
+    load_dimensions(warehouse, Delivery(1, feeds))
+    with measured(spark) as work:
+        load_activity(warehouse)
+    keys = [F.count_distinct(name) for name in ("activity_key", "customer_key")]
+    assert shown(warehouse[layers.DIM_USER_ACTIVITY].read().agg(*keys)) == [f"{ROWS}|1000"]
+    assert work.shuffled < 2.8 * ONE_PASS
