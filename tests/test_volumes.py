@@ -21,7 +21,7 @@ from martwright.plans.runs import load_dimensions, load_pending, load_star
 from martwright.plans.sales_fact import load_sales
 from martwright.plans.validation import unread_changes, validate
 from martwright.sources.change_logs import Delivery, as_raw_rows, only_delivery
-from martwright.sources.feeds import CUSTOMERS, ORDERS, ORDER_ITEMS, USER_ACTIVITY
+from martwright.sources.feeds import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, USER_ACTIVITY
 from martwright.storage import keyed_tables, tables
 from martwright.storage.warehouse import TableSpec
 from martwright.streaming.star import sales_through_keys
@@ -217,3 +217,13 @@ def test_activity_is_numbered_and_merged_in_one_shuffle(spark, warehouse):
     keys = [F.count_distinct(name) for name in ("activity_key", "customer_key")]
     assert shown(warehouse[layers.DIM_USER_ACTIVITY].read().agg(*keys)) == [f"{ROWS}|1000"]
     assert work.shuffled < 2.8 * ONE_PASS
+
+
+def test_the_lines_of_a_customer_are_stored_together(spark, warehouse):
+    products = raw_rows(spark, PRODUCTS, MONDAY, range(1000), NOISE, "'toys'", "2")
+    feeds = customers(spark) | products | sales(spark, customer_id="id div 20")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_star(warehouse, Delivery(1, feeds))
+    stored = warehouse[layers.FACT_SALES].changes()
+    assert len(stored.inputFiles()) > 1
+    assert stored.select("customer_key", F.input_file_name()).distinct().count() == 1000
