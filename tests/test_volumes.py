@@ -227,3 +227,10 @@ def test_the_lines_of_a_customer_are_stored_together(spark, warehouse):
     stored = warehouse[layers.FACT_SALES].changes()
     assert len(stored.inputFiles()) > 1
     assert stored.select("customer_key", F.input_file_name()).distinct().count() == 1000
+
+
+def test_history_shuffles_only_rows_that_were_removed(spark, notes):
+    with measured(spark) as work:
+        ends = sorted((row.id, row.valid_to) for row in notes.history().collect())
+    assert ends == [(n, None if n % 20 else TUESDAY) for n in range(ROWS)]
+    assert work.shuffled < ONE_PASS / 2
