@@ -33,7 +33,8 @@ def connect(data_dir: str):
         """CREATE VIEW landing_lines AS SELECT '' AS file_name, 1 AS line_no, '' AS line_text,
            TIMESTAMP '2000-01-01' AS landed_at WHERE false"""
     )
-    for table in ["landing_lines", *[f"{feed.name}_raw" for feed in FEEDS]]:
+    corpus = ["documents", "benchmark", "embeddings"]
+    for table in ["landing_lines", *corpus, *[f"{feed.name}_raw" for feed in FEEDS]]:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
